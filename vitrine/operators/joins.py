@@ -1,0 +1,30 @@
+"""Joins against lookups whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side up to this many rows is shipped to every task instead of shuffled.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting the lookup only when it is small.
+
+    The lookup's row count is measured first (one cheap aggregate over the
+    lookup alone). Beyond ``row_limit`` the join is left to the planner, which
+    shuffles both sides or, with adaptive execution, picks a broadcast at run
+    time from the measured shuffle size.
+    """
+    n = small.limit(row_limit + 1).count()
+    side = F.broadcast(small) if n <= row_limit else small
+    return big.join(side, on, how)
