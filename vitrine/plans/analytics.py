@@ -20,7 +20,11 @@ from vitrine.functions.rates import money_ratio_half_up
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.sequence import number_rows
 
-REVENUE = F.col("price") + F.col("freight_value")
+
+
+def revenue():
+    """Item revenue: price plus freight (NULL when either is NULL)."""
+    return F.col("price") + F.col("freight_value")
 
 
 def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
         dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
         "purchase_date_id",
     )
-    per_order = dated.groupBy("year", "month", "order_id").agg(F.sum(REVENUE).alias("rev"))
+    per_order = dated.groupBy("year", "month", "order_id").agg(F.sum(revenue()).alias("rev"))
     per_month = per_order.groupBy("year", "month").agg(
         F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("orders")
     )
@@ -58,7 +62,7 @@ def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame, rsd: float =
         "purchase_date_id",
     )
     per_month = dated.groupBy("year", "month").agg(
-        F.sum(REVENUE).alias("rev"), F.approx_count_distinct("order_id", rsd).alias("orders")
+        F.sum(revenue()).alias("rev"), F.approx_count_distinct("order_id", rsd).alias("orders")
     )
     return per_month.select(
         F.col("year").cast("short"),
@@ -73,7 +77,7 @@ def _ranked(df: DataFrame, name: str) -> DataFrame:
 
 def top_categories(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` English categories with most revenue; NULL (untranslated) is one group."""
-    per_product = fact.groupBy("product_sk").agg(F.sum(REVENUE).alias("receita"))
+    per_product = fact.groupBy("product_sk").agg(F.sum(revenue()).alias("receita"))
     joined = per_product.join(dim_product.select("product_sk", "category_name_en"), "product_sk")
     per_category = joined.groupBy("category_name_en").agg(
         F.sum("receita").cast("decimal(38,2)").alias("receita")
@@ -93,7 +97,7 @@ def avg_delivery_days(fact: DataFrame) -> DataFrame:
 
 def seller_revenue(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Revenue per seller, highest first, no limit."""
-    per_sk = fact.groupBy("seller_sk").agg(F.sum(REVENUE).alias("receita"))
+    per_sk = fact.groupBy("seller_sk").agg(F.sum(revenue()).alias("receita"))
     joined = per_sk.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk")
     per_seller = joined.groupBy("seller_id").agg(F.sum("receita").cast("decimal(38,2)").alias("receita"))
     return _ranked(per_seller, "seller_id")

@@ -248,15 +248,18 @@ def validity(feed: Feed) -> DataFrame:
 
 # --------------------------------------------------------------- consistency
 
-DELIVERED = F.col("order_status") == F.lit("delivered")
+
+
+def _delivered() -> Column:
+    return F.col("order_status") == F.lit("delivered")
 
 
 def _order_rules(feed: Feed, which: Sequence[str]) -> DataFrame:
     rules = {
         # Only an exactly 'delivered' order is checked; every other status passes.
-        "delivered_has_date": F.when(DELIVERED, F.col("order_delivered_customer_date").isNotNull()).otherwise(True),
+        "delivered_has_date": F.when(_delivered(), F.col("order_delivered_customer_date").isNotNull()).otherwise(True),
         "delivered_after_purchase": F.when(
-            DELIVERED, F.col("order_delivered_customer_date") >= F.col("order_purchase_timestamp")
+            _delivered(), F.col("order_delivered_customer_date") >= F.col("order_purchase_timestamp")
         ).otherwise(True),
     }
     return _rule_report(feed.raw_orders, {k: rules[k] for k in which})
