@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.rates import money_ratio_half_up
+from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.joins import lookup_join
 from vitrine.operators.sequence import number_rows
 
@@ -51,23 +52,25 @@ def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Monthly ticket with an estimated distinct-order count (HyperLogLog++).
+    """Monthly ticket with an estimated distinct-order count.
 
-    One aggregation with map-side sketches: no shuffle on the order key. The
-    revenue sum stays exact; only the divisor is estimated.
+    Large months get a HyperLogLog++ estimate (map-side sketches, no shuffle
+    on the order key); small months, where a sketch's collision would show,
+    are counted exactly. The revenue sum stays exact; only the divisor is
+    estimated.
     """
     dated = lookup_join(
         fact.select("order_id", "purchase_date_id", "price", "freight_value"),
         dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
         "purchase_date_id",
     )
-    per_month = dated.groupBy("year", "month").agg(
-        F.sum(revenue()).alias("rev"), F.approx_count_distinct("order_id", rsd).alias("orders")
-    )
+    revenue_per_month = dated.groupBy("year", "month").agg(F.sum(revenue()).alias("rev"))
+    orders = distinct_per_group(dated, ["year", "month"], F.col("order_id"), rsd)
+    per_month = revenue_per_month.join(orders, ["year", "month"])
     return per_month.select(
         F.col("year").cast("short"),
         F.col("month").cast("short"),
-        (F.col("rev").cast("double") / F.col("orders")).alias("ticket_medio"),
+        (F.col("rev").cast("double") / F.col("distinct")).alias("ticket_medio"),
     ).orderBy("year", "month")
 
 

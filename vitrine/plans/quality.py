@@ -23,6 +23,7 @@ from vitrine.functions.rates import (
     percent_unrounded,
     round_half_even_2,
 )
+from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.histogram import equal_width_histogram
 from vitrine.plans.warehouse import FIRST, ITEM_KEYS, Warehouse, dimension_rows, item_rows, CUSTOMER, PRODUCT
 from vitrine.schemas import BRAZIL_STATE_CODES, EXTRACT
@@ -175,22 +176,20 @@ def uniqueness(feed: Feed) -> DataFrame:
     return unique_keys(feed).unionByName(unique_composite_keys(feed)).orderBy(E, "entity")
 
 
-def uniqueness_approx(feed: Feed, rsd: float = 0.005) -> DataFrame:
-    """Uniqueness from HyperLogLog++ distinct estimates: one pass, no shuffle on the key."""
+def uniqueness_approx(feed: Feed, rsd: float = 0.01) -> DataFrame:
+    """Uniqueness from distinct estimates: HyperLogLog++ on large batches, no shuffle on the key."""
     parts = []
     for lab, (t, k) in SINGLE_KEYS.items():
         parts.append(_approx_surplus(feed.table(t), F.col(k), lab, rsd))
     for lab, (t, ks) in COMPOSITE_KEYS.items():
-        # NULL members must stay ordinary values: hash the pair as a struct.
+        # NULL members must stay ordinary values: count the pair as a struct.
         parts.append(_approx_surplus(feed.table(t), F.struct(*[F.col(c) for c in ks]), lab, rsd))
     return _union(parts).orderBy(E, "entity")
 
 
 def _approx_surplus(df: DataFrame, key: Column, label: str, rsd: float) -> DataFrame:
-    agg = df.groupBy(E).agg(
-        F.count(F.lit(1)).alias("__rows"), F.approx_count_distinct(key, rsd).alias("__distinct")
-    )
-    dup = F.greatest(F.lit(0), F.least(F.col("__rows"), F.col("__rows") - F.col("__distinct")))
+    agg = distinct_per_group(df, [E], key, rsd)
+    dup = F.greatest(F.lit(0), F.least(F.col("rows"), F.col("rows") - F.col("distinct")))
     return agg.select(E, F.lit(label).alias("entity"), dup.cast("long").alias("duplicates"))
 
 

@@ -16,6 +16,8 @@ ways agree on them too.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
@@ -390,19 +392,75 @@ class Warehouse:
         return getattr(self, name)
 
 
-def build_warehouse(feed: Feed) -> Warehouse:
-    """Rebuild the warehouse from the whole feed, as if every extract had been loaded in order."""
-    dim_customer = build_dimension(CUSTOMER, feed)
-    dim_seller = build_dimension(SELLER, feed)
-    dim_product = build_dimension(PRODUCT, feed)
-    return Warehouse(
-        dim_date=build_dim_date(feed),
-        dim_customer=dim_customer,
-        dim_seller=dim_seller,
-        dim_product=dim_product,
-        fact_order_item=build_fact_order_item(feed, dim_customer, dim_seller, dim_product),
-        fact_payment=build_fact_payment(feed),
-    )
+class RebuiltWarehouse:
+    """The warehouse rebuilt from a whole feed, each table built on first use.
+
+    The three keyed dimensions do not depend on each other, so they are built
+    together from concurrent driver threads; the item fact waits for them.
+    A report pays only for the tables it reads.
+    """
+
+    def __init__(self, feed: Feed):
+        self.feed = feed
+        self._built: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
+
+    def _dimensions(self) -> None:
+        with self._lock:
+            missing = [spec for spec in DIMENSIONS if spec.name not in self._built]
+            if missing:
+                with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                    futures = {spec.name: pool.submit(build_dimension, spec, self.feed) for spec in missing}
+                    for name, f in futures.items():
+                        self._built[name] = f.result()
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            df = build()
+            with self._lock:
+                self._built.setdefault(name, df)
+        return self._built[name]
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._get("dim_date", lambda: build_dim_date(self.feed))
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        self._dimensions()
+        return self._built[CUSTOMER.name]
+
+    @property
+    def dim_seller(self) -> DataFrame:
+        self._dimensions()
+        return self._built[SELLER.name]
+
+    @property
+    def dim_product(self) -> DataFrame:
+        self._dimensions()
+        return self._built[PRODUCT.name]
+
+    @property
+    def fact_order_item(self) -> DataFrame:
+        return self._get(
+            "fact_order_item",
+            lambda: build_fact_order_item(self.feed, self.dim_customer, self.dim_seller, self.dim_product),
+        )
+
+    @property
+    def fact_payment(self) -> DataFrame:
+        return self._get("fact_payment", lambda: build_fact_payment(self.feed))
+
+    def table(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.table(name) for name in WAREHOUSE_SCHEMAS}
+
+
+def build_warehouse(feed: Feed) -> RebuiltWarehouse:
+    """The warehouse as if every extract of the feed had been loaded in order."""
+    return RebuiltWarehouse(feed)
 
 
 def empty_table(spark, name: str) -> DataFrame:

@@ -29,13 +29,17 @@ BATCH = "batch"
 OnLanded = Callable[[str, list], None]
 
 
-def source_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A streaming read of a table's Parquet files with its declared schema."""
-    return (
-        spark.readStream.schema(feed_schema(table))
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+def source_stream(
+    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_trigger: int = 1
+) -> DataFrame:
+    """A streaming read of a table's Parquet files in ``folder`` with its declared schema.
+
+    ``file_glob`` picks the table's files when the folder holds other tables too.
+    """
+    reader = spark.readStream.schema(feed_schema(table)).option("maxFilesPerTrigger", files_per_trigger)
+    if file_glob is not None:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
 
 
 def landing_schema(table: str) -> StructType:
@@ -55,11 +59,12 @@ def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
 
 def land_table(
     spark: SparkSession,
-    source_path: str,
+    source_folder: str,
     table: str,
     landing: str,
     checkpoints: str,
     on_landed: OnLanded | None = None,
+    file_glob: str | None = None,
     files_per_trigger: int = 1,
 ) -> None:
     """Run the table's stream until the input available now is consumed."""
@@ -78,7 +83,7 @@ def land_table(
             on_landed(table, touched)
 
     query = (
-        source_stream(spark, source_path, table, files_per_trigger)
+        source_stream(spark, source_folder, table, file_glob, files_per_trigger)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{checkpoints}/{table}")
         .trigger(availableNow=True)
@@ -87,9 +92,9 @@ def land_table(
     query.awaitTermination()
 
 
-def source_files(root: str, table: str) -> str:
-    """Where a feed folder keeps a table's files."""
-    return f"{root}/{table}.parquet"
+def feed_files(table: str) -> str:
+    """The file pattern of a table inside a feed folder."""
+    return f"{table}.parquet"
 
 
 def land_all(
@@ -102,7 +107,7 @@ def land_all(
 ) -> None:
     """Land every extract table's stream, one table after another."""
     for t in tables:
-        land_table(spark, source_files(feed_root, t), t, landing, checkpoints, on_landed)
+        land_table(spark, feed_root, t, landing, checkpoints, on_landed, file_glob=feed_files(t))
 
 
 def landed_counts(spark: SparkSession, landing: str, tables: Iterable[str] = EXTRACT_TABLES) -> DataFrame:
