@@ -24,20 +24,19 @@ def distinct_per_group(
     rsd: float = 0.01,
     exact_below: int = EXACT_BELOW,
 ) -> DataFrame:
-    """(groups..., rows, distinct) with ``distinct`` the count of distinct non-NULL ``key``."""
+    """(groups..., rows, distinct) with ``distinct`` the count of distinct non-NULL ``key``.
+
+    Meant for few, non-NULL groups (batches, months): the per-group size table
+    has one row per group and is broadcast back to flag each row's group.
+    """
     groups = list(groups)
     sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
-    # One row per group: the small groups are a bounded list.
-    small = [tuple(r[g] for g in groups) for r in sizes.filter(F.col("rows") <= exact_below).collect()]
-    if len(groups) == 1:
-        in_small = F.col(groups[0]).isin(*[s[0] for s in small]) if small else F.lit(False)
-    else:
-        in_small = F.struct(*groups).isin(*[F.struct(*[F.lit(v) for v in s]) for s in small]) if small else F.lit(False)
-    keyed = df.select(*groups, key.alias("__key"))
-    exact = keyed.filter(in_small).groupBy(*groups).agg(
+    flags = sizes.select(*groups, (F.col("rows") <= exact_below).alias("__exact"))
+    keyed = df.select(*groups, key.alias("__key")).join(F.broadcast(flags), groups)
+    exact = keyed.filter(F.col("__exact")).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("__key").alias("distinct")
     )
-    approx = keyed.filter(~in_small).groupBy(*groups).agg(
+    approx = keyed.filter(~F.col("__exact")).groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("__key", rsd).alias("distinct")
     )
     return exact.unionByName(approx)

@@ -34,8 +34,10 @@ def equal_width_histogram(
     index = F.when(
         span > 0, F.least(((offset - offset % span) / span).cast("long"), F.lit(bins - 1))
     ).otherwise(F.lit(bins // 2))
+    # One range row per group (per extract here): bounded by the number of groups, so
+    # it is broadcast and a group holding most of the values is not sent to one task.
     counted = (
-        values.join(ranges, groups)
+        values.join(F.broadcast(ranges), groups)
         .select(*groups, index.cast("int").alias("bin"))
         .groupBy(*groups, "bin")
         .agg(F.count(F.lit(1)).alias("n"))

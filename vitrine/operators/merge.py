@@ -45,18 +45,19 @@ def reduce_batch(
     """Collapse whole-row repeats within each batch, keeping one row per key and batch.
 
     Fails at execution time on a NULL key member or on a key that still has two
-    different rows in one batch. The input is shuffled once, on the key alone,
-    so a following history merge on the same key needs no further exchange.
+    different rows in one batch. Repeats are combined map-side before the
+    shuffle on (key, batch), so a key repeated on many rows never lands whole
+    in one task; what a following fold on the key shuffles is one row per key
+    and batch.
     """
     keys = list(keys)
     attrs = [c for c in df.columns if c not in keys and c != batch_col]
     checked = fail_when(df, any_null(keys), f"{what}: NULL key in a load batch")
     if not attrs:
-        return checked.repartition(*keys).dropDuplicates(keys + [batch_col])
+        return checked.dropDuplicates(keys + [batch_col])
     row = F.struct(*_cols(attrs))
     grouped = (
-        checked.repartition(*keys)
-        .groupBy(*keys, batch_col)
+        checked.groupBy(*keys, batch_col)
         .agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
     )
     grouped = fail_when(

@@ -228,14 +228,13 @@ def _single_use_per_batch(df: DataFrame, keys: tuple[str, ...], what: str) -> Da
 
     Facts keep repeats (no DISTINCT), so even identical rows with one key in a
     batch fail. The check reads the per-batch use count, so the optimizer
-    cannot move it below the joins that decide which rows are used; it shares
-    the exchange of the following fold on the key.
+    cannot move it below the joins that decide which rows are used. Counting
+    is combined map-side before the shuffle on (key, batch).
     """
     keys_l = list(keys)
     attrs = [c for c in df.columns if c not in keys_l and c != E]
     grouped = (
-        df.repartition(*keys_l)
-        .groupBy(*keys_l, E)
+        df.groupBy(*keys_l, E)
         .agg(F.count(F.lit(1)).alias("__uses"), F.first(F.struct(*[F.col(a) for a in attrs])).alias("__row"))
     )
     grouped = fail_when(

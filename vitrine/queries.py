@@ -173,8 +173,7 @@ def order_current_state(spark: SparkSession, root: str) -> DataFrame:
     cols = [c for c in SOURCE_SCHEMAS["raw_orders"].fieldNames() if c != "order_id"]
     row = F.struct(*[F.col(c) for c in cols])
     per_extract = (
-        orders.repartition("order_id")
-        .groupBy("order_id", E)
+        orders.groupBy("order_id", E)
         .agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     )
     latest = per_extract.groupBy("order_id").agg(
