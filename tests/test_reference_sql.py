@@ -13,13 +13,19 @@ from vitrine.plans import analytics, load, quality
 from vitrine.plans import warehouse as wh
 from vitrine.plans.sql import reference_sql
 from vitrine.sources.feed import Feed
+from vitrine.streaming import jobs as streaming
+from vitrine.streaming.sql import reference_sql as streaming_reference_sql
 
 SQL = reference_sql()
+STREAM_SQL = streaming_reference_sql()
 
 FEED_QUERIES = [
     name for name in SQL
-    if name.startswith("dq_") and name != "dq_completeness"
-] + ["date_harvest", "dim_date"]
+    if name.startswith("dq_") and name not in ("dq_completeness", "dq_suite", "dq_findings_below_target")
+] + [
+    "date_harvest", "dim_date", "merge_coalesce", "merge_update_columns", "order_current_state",
+    "surrogate_keys", "check_duplicate_keys", "check_not_null", "metrics_csv_export",
+]
 
 ORDERED = {
     "monthly_avg_ticket", "top_categories", "seller_revenue", "seller_abc_curve",
@@ -55,6 +61,22 @@ WAREHOUSE_REPORTS = {
     "seller_revenue": lambda w: analytics.seller_revenue(w.fact_order_item, w.dim_seller),
     "seller_abc_curve": lambda w: analytics.seller_abc_curve(w.fact_order_item, w.dim_seller),
     "dq_completeness": lambda w: quality.completeness(w),
+    "dq_suite": lambda w: quality.summary(
+        quality.completeness(w),
+        quality.uniqueness(w.feed),
+        quality.validity(w.feed),
+        quality.consistency(w.feed),
+        quality.on_time_metric(w.feed),
+    ),
+    "dq_findings_below_target": lambda w: quality.findings_below_target(
+        quality.summary(
+            quality.completeness(w),
+            quality.uniqueness(w.feed),
+            quality.validity(w.feed),
+            quality.consistency(w.feed),
+            quality.on_time_metric(w.feed),
+        )
+    ),
     "check_foreign_keys": lambda w: load.foreign_keys(w),
 }
 
@@ -68,3 +90,5 @@ def test_warehouse_report_matches_reference(built, feed_dir, name):
 def test_every_reference_file_names_a_query():
     for name in SQL:
         assert hasattr(queries, name), name
+    for name in STREAM_SQL:
+        assert hasattr(streaming, name), name
