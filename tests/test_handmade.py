@@ -196,3 +196,19 @@ def test_composite_key_nulls_are_ordinary_values(spark, scratch):
     feed = handmade_feed(spark, scratch, first_batch=batch)
     dup = {r.entity: r.duplicates for r in quality.unique_composite_keys(feed).collect()}
     assert dup["raw_order_items(order_id,order_item_id)"] == 2
+
+
+def test_rejected_batch_leaves_the_warehouse_as_it_was(spark, scratch):
+    from handmade import SECOND_BATCH, feed_from_extracts, write_extracts
+
+    bad = {t: list(rows) for t, rows in SECOND_BATCH.items()}
+    bad["raw_customers"] = bad["raw_customers"] + ["c1,u1,,recife,"]  # c1 twice, differently
+    write_extracts(f"{scratch}/csv", {FIRST: FIRST_BATCH, SECOND: bad})
+    feed = feed_from_extracts(spark, f"{scratch}/csv")
+    with pytest.raises(Exception, match="dim_customer"):
+        load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage")
+    store = load.WarehouseStore(spark, f"{scratch}/wh")
+    assert store.applied() == {FIRST}
+    first_only = wh.build_warehouse(feed.batch(FIRST))
+    diff = load.compare_states(spark, first_only, load.stored_warehouse(store))
+    assert {r.changed_rows for r in diff.collect()} == {0}

@@ -77,3 +77,48 @@ def test_distinct_counts_are_exact_below_the_bound_and_close_above(spark):
     got = {r.g: (r.rows, r.distinct) for r in distinct_per_group(df, ["g"], F.col("k"), 0.01, exact_below=1000).collect()}
     assert got[1] == (200, 50)
     assert got[2][0] == 30_001 and abs(got[2][1] - 30_000) <= 0.03 * 30_000
+
+
+def _batches(seed: int):
+    rng = random.Random(seed)
+    out = []
+    for batch in range(1, 5):
+        keys = rng.sample(range(12), rng.randint(3, 9))
+        out.append([
+            (f"k{k}", batch, rng.choice([None, "x", "y", ""]), rng.choice([None, 1, 2, 3]))
+            for k in keys
+        ])
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_folding_the_history_equals_merging_batch_by_batch(spark, seed):
+    from vitrine.operators.merge import (
+        fold_coalesce,
+        fold_first,
+        fold_update_columns,
+        merge_coalesce,
+        merge_insert_missing,
+        merge_update_columns,
+    )
+
+    schema = "k string, batch int, a string, b int"
+    batches = [spark.createDataFrame(rows, schema) for rows in _batches(seed)]
+    history = batches[0]
+    for b in batches[1:]:
+        history = history.unionByName(b)
+
+    def as_set(df, cols):
+        return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
+
+    empty = spark.createDataFrame([], "k string, a string, b int")
+    coalesced, updated, inserted = empty, empty, empty
+    for b in batches:
+        rows = b.drop("batch")
+        coalesced = merge_coalesce(coalesced, rows, ["k"], ["a", "b"])
+        updated = merge_update_columns(updated, rows, ["k"], ["b"])
+        inserted = merge_insert_missing(inserted, rows, ["k"])
+    cols = ["k", "a", "b"]
+    assert as_set(coalesced, cols) == as_set(fold_coalesce(history, ["k"], ["a", "b"], "batch"), cols)
+    assert as_set(updated, cols) == as_set(fold_update_columns(history, ["k"], ["a"], ["b"], "batch"), cols)
+    assert as_set(inserted, cols) == as_set(fold_first(history, ["k"], "batch"), cols)

@@ -2,10 +2,11 @@
 
 For each extract, in ascending order: staging is replaced by the batch, then
 dim_date, dim_customer, dim_seller, dim_product, fact_order_item and
-fact_payment are merged and written, each as a new committed version. Each
-table's batch rows are materialized first; that is where a NULL key or a
-repeated key rejects the batch, before the table is written. An extract is
-marked applied only after all six tables are written, and a restart resumes at
+fact_payment are merged and written, each as a new version. The batch rows of
+a table carry in-plan checks (NULL key, repeated key) and are first counted to
+number the new keys, so a bad batch fails before its table is written; a
+write that fails anyway is never committed. An extract is marked applied only
+after all six tables are written, together with them, and a restart resumes at
 the first extract not marked. Re-applying an extract is harmless: every merge
 matches on natural keys and the batch's values are already stored.
 """
@@ -96,14 +97,14 @@ def apply_extract(
 
     def dimension(spec) -> Callable[[], None]:
         def step() -> None:
-            # Materializing the batch rows runs the NULL and repeated key checks.
-            rows = dimension_rows(spec, staged).checkpoint(eager=True)
+            # Counting the new keys runs the NULL and repeated key checks before the write.
+            rows = dimension_rows(spec, staged)
             merged, high = upsert_dimension(spec, tx.read(spec.name), rows, tx.high_water(spec.name))
             write(spec.name, merged, high)
         return step
 
     def items() -> None:
-        rows = item_rows(staged).checkpoint(eager=True)
+        rows = item_rows(staged)
         merged, high = upsert_fact_order_item(
             tx.read("fact_order_item"),
             rows,
@@ -115,7 +116,7 @@ def apply_extract(
         write("fact_order_item", merged, high)
 
     def payments() -> None:
-        rows = payment_rows(staged).checkpoint(eager=True)
+        rows = payment_rows(staged)
         merged, high = upsert_fact_payment(tx.read("fact_payment"), rows, tx.high_water("fact_payment"))
         write("fact_payment", merged, high)
 
