@@ -37,7 +37,7 @@ from vitrine.plans.warehouse import (
 )
 from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
-from vitrine.sources.staging import Staging, extract_dates_of
+from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse_store import WarehouseStore
 
 # Called after each table write with (extract_date, table_name).
@@ -138,6 +138,7 @@ def load_warehouse(
     """
     store = WarehouseStore(spark, store_root)
     staging = Staging(spark, staging_root)
+    staging.create_missing()
     store.create_missing()
     applied = store.applied()
     for e in feed_extract_dates(feed):
@@ -227,13 +228,3 @@ def stop_after_writes(n: int) -> WriteHook:
 
     return hook
 
-
-__all__ = [
-    "apply_extract",
-    "compare_states",
-    "extract_dates_of",
-    "foreign_keys",
-    "load_warehouse",
-    "rerun_latest_extract",
-    "stop_after_writes",
-]

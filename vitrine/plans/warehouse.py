@@ -460,8 +460,3 @@ class RebuiltWarehouse:
 def build_warehouse(feed: Feed) -> RebuiltWarehouse:
     """The warehouse as if every extract of the feed had been loaded in order."""
     return RebuiltWarehouse(feed)
-
-
-def empty_table(spark, name: str) -> DataFrame:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-

@@ -13,6 +13,7 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,14 @@ class Staging:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(feed_schema(table)).parquet(self.path(table))
 
+    def create_missing(self) -> None:
+        """Give every absent staging table an empty typed first state; present ones are untouched."""
+        for table in SOURCE_TABLES:
+            try:
+                self.spark.read.schema(feed_schema(table)).parquet(self.path(table))
+            except AnalysisException:
+                self.spark.createDataFrame([], feed_schema(table)).write.parquet(self.path(table))
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in SOURCE_TABLES}
 
