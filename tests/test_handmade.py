@@ -125,14 +125,18 @@ def test_second_batch_merges_by_policy(spark, scratch):
     assert pay.purchase_date_id == dt.date(2017, 1, 1)
 
 
-def test_incremental_load_equals_rebuild_and_reruns_change_nothing(spark, scratch):
+@pytest.mark.parametrize("segment_keys", [2, 1_000_000])
+def test_incremental_load_equals_rebuild_and_reruns_change_nothing(spark, scratch, segment_keys):
     feed = handmade_feed(spark, f"{scratch}/csv", second=True)
-    counts = load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage")
+    counts = load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", segment_keys=segment_keys)
     assert dict(_rows(counts, "table_name", "row_count"))["fact_order_item"] == 4
-    stored = load.stored_warehouse(load.WarehouseStore(spark, f"{scratch}/wh"))
-    diff = load.compare_states(spark, wh.build_warehouse(feed), stored)
+    store = load.WarehouseStore(spark, f"{scratch}/wh", segment_keys)
+    diff = load.compare_states(spark, wh.build_warehouse(feed), load.stored_warehouse(store))
     assert {r.changed_rows for r in diff.collect()} == {0}
-    rerun = load.rerun_latest_extract(spark, feed, f"{scratch}/wh", f"{scratch}/stage")
+    if segment_keys == 2:
+        # Customers 1..5 live in three segments; the second batch rewrote only those it touched.
+        assert sorted(k for k in store.versions()["dim_customer"].segments if k is not None) == [0, 1, 2]
+    rerun = load.rerun_latest_extract(spark, feed, f"{scratch}/wh", f"{scratch}/stage", segment_keys)
     assert all(r.rows_before == r.rows_after and r.changed_rows == 0 for r in rerun.collect())
 
 

@@ -24,6 +24,8 @@ from vitrine.operators.constraints import foreign_key_report, union_all
 from vitrine.plans.warehouse import (
     CUSTOMER,
     DIMENSIONS,
+    ITEM_KEYS,
+    PAYMENT_KEYS,
     PRODUCT,
     SELLER,
     Warehouse,
@@ -38,7 +40,13 @@ from vitrine.plans.warehouse import (
 from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
 from vitrine.sources.staging import Staging
-from vitrine.sources.warehouse_store import WarehouseStore
+from vitrine.sources.warehouse_store import (
+    SEGMENT_KEYS,
+    SURROGATE_KEYS,
+    Transaction,
+    WarehouseStore,
+    segment_of,
+)
 
 # Called after each table write with (extract_date, table_name).
 WriteHook = Callable[[object, str], None]
@@ -69,6 +77,39 @@ def _in_parallel(steps: list[Callable[[], None]]) -> None:
             f.result()
 
 
+def merge_segments(
+    tx: Transaction,
+    table: str,
+    keys: tuple[str, ...],
+    rows: DataFrame,
+    merge: Callable[[DataFrame, int], tuple[DataFrame, int]],
+    on_write: WriteHook | None,
+    extract_date,
+) -> None:
+    """Merge a batch into the segments it touches and write only those.
+
+    The stored segments holding the batch's keys are found with a narrow join
+    (key and surrogate key columns only); running it also runs the batch's
+    NULL and repeated key checks, before anything is written. ``merge`` gets
+    the rows of those segments and the table's high-water mark and returns the
+    merged rows (new keys included) with the new mark.
+    """
+    sk = SURROGATE_KEYS[table]
+    size = tx.store.segment_keys
+    target = tx.read(table)
+    seg = segment_of(F.col(sk), size)
+    hit = target.select(*keys, seg.alias("__segment")).join(rows.select(*keys), list(keys))
+    # One row per touched segment: a bounded list.
+    touched = sorted(r[0] for r in hit.select("__segment").distinct().collect())
+    part = target.filter(seg.isin(*touched)) if touched else target.filter(F.lit(False))
+    start = tx.high_water(table)
+    merged, high = merge(part, start)
+    fresh = list(range(start // size, (high - 1) // size + 1)) if high > start else []
+    tx.write_segments(table, merged, high, sorted(set(touched) | set(fresh)))
+    if on_write is not None:
+        on_write(extract_date, table)
+
+
 def apply_extract(
     store: WarehouseStore,
     staging: Staging,
@@ -97,28 +138,29 @@ def apply_extract(
 
     def dimension(spec) -> Callable[[], None]:
         def step() -> None:
-            # Counting the new keys runs the NULL and repeated key checks before the write.
             rows = dimension_rows(spec, staged)
-            merged, high = upsert_dimension(spec, tx.read(spec.name), rows, tx.high_water(spec.name))
-            write(spec.name, merged, high)
+            merge_segments(
+                tx, spec.name, (spec.key,), rows,
+                lambda part, start: upsert_dimension(spec, part, rows, start), on_write, extract_date,
+            )
         return step
 
     def items() -> None:
         rows = item_rows(staged)
-        merged, high = upsert_fact_order_item(
-            tx.read("fact_order_item"),
-            rows,
-            tx.read(CUSTOMER.name),
-            tx.read(SELLER.name),
-            tx.read(PRODUCT.name),
-            tx.high_water("fact_order_item"),
+        merge_segments(
+            tx, "fact_order_item", ITEM_KEYS, rows,
+            lambda part, start: upsert_fact_order_item(
+                part, rows, tx.read(CUSTOMER.name), tx.read(SELLER.name), tx.read(PRODUCT.name), start
+            ),
+            on_write, extract_date,
         )
-        write("fact_order_item", merged, high)
 
     def payments() -> None:
         rows = payment_rows(staged)
-        merged, high = upsert_fact_payment(tx.read("fact_payment"), rows, tx.high_water("fact_payment"))
-        write("fact_payment", merged, high)
+        merge_segments(
+            tx, "fact_payment", PAYMENT_KEYS, rows,
+            lambda part, start: upsert_fact_payment(part, rows, start), on_write, extract_date,
+        )
 
     _in_parallel([dim_date, *[dimension(spec) for spec in DIMENSIONS]])
     _in_parallel([items, payments])
@@ -131,12 +173,15 @@ def load_warehouse(
     store_root: str,
     staging_root: str,
     on_write: WriteHook | None = None,
+    segment_keys: int = SEGMENT_KEYS,
 ) -> DataFrame:
     """Apply every extract not yet applied, in order, then check the foreign keys.
 
     Returns one row per warehouse table with its final row count.
+    ``segment_keys`` (surrogate keys per storage segment) must stay the same
+    for the life of a store.
     """
-    store = WarehouseStore(spark, store_root)
+    store = WarehouseStore(spark, store_root, segment_keys)
     staging = Staging(spark, staging_root)
     staging.create_missing()
     store.create_missing()
@@ -201,15 +246,19 @@ def compare_states(
 
 
 def rerun_latest_extract(
-    spark: SparkSession, feed: Feed, store_root: str, staging_root: str
+    spark: SparkSession,
+    feed: Feed,
+    store_root: str,
+    staging_root: str,
+    segment_keys: int = SEGMENT_KEYS,
 ) -> DataFrame:
     """Load everything, then apply the latest extract once more and compare the two states."""
-    load_warehouse(spark, feed, store_root, staging_root)
-    store = WarehouseStore(spark, store_root)
+    load_warehouse(spark, feed, store_root, staging_root, segment_keys=segment_keys)
+    store = WarehouseStore(spark, store_root, segment_keys)
     before = stored_warehouse(store)
     latest = feed_extract_dates(feed)[-1]
     apply_extract(store, Staging(spark, staging_root), feed.batch(latest), latest)
-    after = stored_warehouse(WarehouseStore(spark, store_root))
+    after = stored_warehouse(WarehouseStore(spark, store_root, segment_keys))
     return compare_states(spark, before, after)
 
 

@@ -7,21 +7,27 @@ commit log, after its write job has committed; readers take the newest logged
 version. A half-written table is therefore never exposed, and a failed write
 leaves the previous version current.
 
-A second log records the extracts whose six tables were all written, which is
+The same log records the extracts whose six tables were all written, which is
 where an interrupted load resumes. One writer at a time is assumed.
 
-The item fact is laid out for lookups by purchase month, seller and product:
-partitioned by ``purchase_month`` (NULL purchase dates form a partition of
-their own) and sorted by seller and product within each file.
+Keyed tables are stored in *segments* of consecutive surrogate keys. Keys are
+given in order of first load, so a monthly batch touches few segments: the
+newest ones for its new keys and the old ones holding the keys it re-sends.
+A batch rewrites only those segments; every other segment keeps its files.
+
+``write_fact_items`` / ``read_fact_items`` give the item fact its lookup
+layout: partitioned by ``purchase_month`` (NULL purchase dates form a
+partition of their own) and sorted by seller and product within each file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -71,50 +77,78 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
-@dataclass(frozen=True)
+# Surrogate key of each keyed table, which also decides its storage segment.
+SURROGATE_KEYS = {
+    "dim_customer": "customer_sk",
+    "dim_seller": "seller_sk",
+    "dim_product": "product_sk",
+    "fact_order_item": "fact_id",
+    "fact_payment": "payment_id",
+}
+# Row order inside a segment's files, for min/max pruning of common lookups.
+LAYOUT = {"fact_order_item": ("purchase_date_id", "seller_sk", "product_sk")}
+SEGMENT_KEYS = 1_000_000
+
+
+def segment_of(sk: Column, size: int) -> Column:
+    """Storage segment of a surrogate key: (sk - 1) div size, in exact integers."""
+    k = sk.cast("long") - 1
+    return ((k - k % size) / size).cast("int")
+
+
+@dataclass
 class Version:
-    """A committed table version: its folder and its largest surrogate key."""
+    """A committed table: newest version number, high-water mark and segment folders."""
 
     version: int
-    path: str
     high_water: int
+    segments: dict = field(default_factory=dict)  # segment (None = whole table) -> folder
+
+    def paths(self) -> list[str]:
+        return list(self.segments.values())
 
 
 class WarehouseStore:
     """The six warehouse tables kept as versioned Parquet folders under ``root``.
 
     Writes go through a ``Transaction``; its ``commit`` appends one log file
-    naming every table version it wrote, plus the extract it applied. That
-    single append is the atomic step: before it, none of the new versions is
+    naming every table folder it wrote, plus the extract it applied. That
+    single append is the atomic step: before it, none of the new folders is
     visible and the extract does not count as applied.
     """
 
     COMMITS = "commit_log"
     _LOG_SCHEMA = (
-        "table_name string, version int, path string, high_water bigint, "
+        "table_name string, version int, segment int, path string, high_water bigint, "
         "extract_date date, committed_at timestamp"
     )
     _EXTRACT_MARK = "*"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, segment_keys: int = SEGMENT_KEYS):
         self.spark = spark
         self.root = root
+        self.segment_keys = segment_keys
         self._log: list | None = None
 
     def _entries(self) -> list:
         if self._log is None:
             df = _read_or_none(self.spark, f"{self.root}/{self.COMMITS}", self._LOG_SCHEMA)
-            self._log = [] if df is None else df.collect()
+            self._log = [] if df is None else sorted(df.collect(), key=lambda r: (r.version, r.segment is not None))
         return self._log
 
     def versions(self) -> dict[str, Version]:
-        """Newest committed version of each table."""
+        """Current state of each table; a whole-table entry replaces every segment."""
         current: dict[str, Version] = {}
-        for r in self._entries():
+        for r in sorted(self._entries(), key=lambda r: (r.version, r.segment is not None)):
             if r.table_name == self._EXTRACT_MARK:
                 continue
-            if r.table_name not in current or r.version > current[r.table_name].version:
-                current[r.table_name] = Version(r.version, r.path, r.high_water or 0)
+            v = current.setdefault(r.table_name, Version(0, 0))
+            if r.segment is None:
+                v.segments = {None: r.path}
+            else:
+                v.segments[r.segment] = r.path
+            if r.version >= v.version:
+                v.version, v.high_water = r.version, r.high_water or 0
         return current
 
     def applied(self) -> set:
@@ -125,9 +159,9 @@ class WarehouseStore:
         return table in self.versions()
 
     def read(self, table: str) -> DataFrame:
-        """The table's current version, or an empty table of its schema."""
+        """The table's current rows, or an empty table of its schema."""
         found = self.versions().get(table)
-        return _read_version(self.spark, table, None if found is None else found.path)
+        return _read_paths(self.spark, table, [] if found is None else found.paths())
 
     def high_water(self, table: str) -> int:
         found = self.versions().get(table)
@@ -158,51 +192,82 @@ class WarehouseStore:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _read_version(spark: SparkSession, table: str, path: str | None) -> DataFrame:
-    if path is None:
+def _read_paths(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    if not paths:
         return spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
-    if table == "fact_order_item":
-        return read_fact_items(spark, path)
-    return spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(path)
+    return spark.read.schema(WAREHOUSE_SCHEMAS[table]).parquet(*paths)
 
 
 class Transaction:
-    """Table versions written but not yet published; readable within the transaction."""
+    """Table folders written but not yet published; readable within the transaction."""
 
     def __init__(self, store: WarehouseStore):
         self.store = store
         self.token = uuid.uuid4().hex[:12]
         self.pending: dict[str, Version] = {}
+        self._lock = threading.Lock()
 
-    def read(self, table: str) -> DataFrame:
+    def _state(self, table: str) -> Version | None:
         if table in self.pending:
-            return _read_version(self.store.spark, table, self.pending[table].path)
-        return self.store.read(table)
+            return self.pending[table]
+        return self.store.versions().get(table)
+
+    def read(self, table: str) -> DataFrame:
+        found = self._state(table)
+        return _read_paths(self.store.spark, table, [] if found is None else found.paths())
 
     def high_water(self, table: str) -> int:
-        if table in self.pending:
-            return self.pending[table].high_water
-        return self.store.high_water(table)
+        found = self._state(table)
+        return 0 if found is None else found.high_water
 
-    def write(self, table: str, df: DataFrame, high_water: int) -> None:
-        """Write ``df`` as the next version of ``table`` (unpublished until commit)."""
+    def _next(self, table: str) -> tuple[int, str]:
         found = self.store.versions().get(table)
         version = 1 if found is None else found.version + 1
-        path = f"{self.store.root}/tables/{table}/v{version:06d}-{self.token}"
+        return version, f"{self.store.root}/tables/{table}/v{version:06d}-{self.token}"
+
+    def _rows(self, table: str, df: DataFrame) -> DataFrame:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields])
-        if table == "fact_order_item":
-            write_fact_items(rows, path)
-        else:
-            rows.write.mode("overwrite").parquet(path)
-        self.pending[table] = Version(version, path, high_water)
+        return rows
+
+    def write(self, table: str, df: DataFrame, high_water: int) -> None:
+        """Write ``df`` as the whole next version of ``table`` (unpublished until commit)."""
+        version, path = self._next(table)
+        rows = self._rows(table, df)
+        if table in LAYOUT:
+            rows = rows.sortWithinPartitions(*LAYOUT[table])
+        rows.write.mode("overwrite").parquet(path)
+        with self._lock:
+            self.pending[table] = Version(version, high_water, {None: path})
+
+    def write_segments(self, table: str, df: DataFrame, high_water: int, segments: list[int]) -> None:
+        """Write the rows of ``segments`` (and nothing else) as their next version.
+
+        One task per segment: a segment holds at most ``segment_keys`` rows.
+        """
+        version, path = self._next(table)
+        size = self.store.segment_keys
+        seg = segment_of(F.col(SURROGATE_KEYS[table]), size)
+        rows = self._rows(table, df).withColumn("__segment", seg).repartition("__segment")
+        rows = rows.sortWithinPartitions(*(LAYOUT.get(table) or (SURROGATE_KEYS[table],)))
+        rows.write.mode("overwrite").partitionBy("__segment").parquet(path)
+        base = self._state(table)
+        merged = dict(base.segments) if base is not None else {}
+        for s in segments:
+            merged[s] = f"{path}/__segment={s}"
+        with self._lock:
+            self.pending[table] = Version(version, high_water, merged)
 
     def commit(self, extract_date=None) -> None:
-        """Publish every pending version, and mark ``extract_date`` applied, in one append."""
+        """Publish every pending folder, and mark ``extract_date`` applied, in one append."""
         now = dt.datetime.now()
-        rows = [
-            (t, v.version, v.path, v.high_water, extract_date, now) for t, v in self.pending.items()
-        ]
+        rows = []
+        for t, v in self.pending.items():
+            base = self.store.versions().get(t)
+            for segment, path in v.segments.items():
+                # Only folders this transaction wrote; a whole-table entry replaces all segments.
+                if base is None or base.segments.get(segment) != path:
+                    rows.append((t, v.version, segment, path, v.high_water, extract_date, now))
         if extract_date is not None:
-            rows.append((self.store._EXTRACT_MARK, 0, "", 0, extract_date, now))
+            rows.append((self.store._EXTRACT_MARK, 0, None, "", 0, extract_date, now))
         self.store._publish(rows)
         self.pending = {}
