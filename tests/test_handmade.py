@@ -125,7 +125,7 @@ def test_second_batch_merges_by_policy(spark, scratch):
     assert pay.purchase_date_id == dt.date(2017, 1, 1)
 
 
-@pytest.mark.parametrize("segment_keys", [2, 1_000_000])
+@pytest.mark.parametrize("segment_keys", [2, 3, 1_000_000])
 def test_incremental_load_equals_rebuild_and_reruns_change_nothing(spark, scratch, segment_keys):
     feed = handmade_feed(spark, f"{scratch}/csv", second=True)
     counts = load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", segment_keys=segment_keys)
@@ -133,8 +133,10 @@ def test_incremental_load_equals_rebuild_and_reruns_change_nothing(spark, scratc
     store = load.WarehouseStore(spark, f"{scratch}/wh", segment_keys)
     diff = load.compare_states(spark, wh.build_warehouse(feed), load.stored_warehouse(store))
     assert {r.changed_rows for r in diff.collect()} == {0}
+    customers = load.stored_warehouse(store).dim_customer
+    assert sorted(r.customer_sk for r in customers.collect()) == [1, 2, 3, 4, 5]
     if segment_keys == 2:
-        # Customers 1..5 live in three segments; the second batch rewrote only those it touched.
+        # Customers 1..5 live in three segments of two keys.
         assert sorted(k for k in store.versions()["dim_customer"].segments if k is not None) == [0, 1, 2]
     rerun = load.rerun_latest_extract(spark, feed, f"{scratch}/wh", f"{scratch}/stage", segment_keys)
     assert all(r.rows_before == r.rows_after and r.changed_rows == 0 for r in rerun.collect())

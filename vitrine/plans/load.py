@@ -100,12 +100,15 @@ def merge_segments(
     seg = segment_of(F.col(sk), size)
     hit = target.select(*keys, seg.alias("__segment")).join(rows.select(*keys), list(keys))
     # One row per touched segment: a bounded list.
-    touched = sorted(r[0] for r in hit.select("__segment").distinct().collect())
-    part = target.filter(seg.isin(*touched)) if touched else target.filter(F.lit(False))
+    touched = {r[0] for r in hit.select("__segment").distinct().collect()}
     start = tx.high_water(table)
+    if start % size:
+        # New keys continue the last, partly filled segment: it is rewritten whole.
+        touched.add(start // size)
+    part = target.filter(seg.isin(*sorted(touched))) if touched else target.filter(F.lit(False))
     merged, high = merge(part, start)
-    fresh = list(range(start // size, (high - 1) // size + 1)) if high > start else []
-    tx.write_segments(table, merged, high, sorted(set(touched) | set(fresh)))
+    fresh = set(range(start // size, (high - 1) // size + 1)) if high > start else set()
+    tx.write_segments(table, merged, high, sorted(touched | fresh))
     if on_write is not None:
         on_write(extract_date, table)
 
