@@ -41,6 +41,8 @@ LAYOUT_SORT = ("seller_sk", "product_sk")
 def write_fact_items(df: DataFrame, path: str) -> None:
     """Write item-fact rows partitioned by purchase month, sorted by seller and product.
 
+    ``path`` must not exist yet; nothing is ever written over.
+
     Rows are range-partitioned on (month, seller, product) so that a month
     holding a large share of the rows is split across many writer tasks.
     """
@@ -50,7 +52,7 @@ def write_fact_items(df: DataFrame, path: str) -> None:
         df.withColumn(PURCHASE_MONTH, month)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(PURCHASE_MONTH)
         .parquet(path)
     )
@@ -235,7 +237,7 @@ class Transaction:
         rows = self._rows(table, df)
         if table in LAYOUT:
             rows = rows.sortWithinPartitions(*LAYOUT[table])
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("errorifexists").parquet(path)
         with self._lock:
             self.pending[table] = Version(version, high_water, {None: path})
 
@@ -249,7 +251,7 @@ class Transaction:
         seg = segment_of(F.col(SURROGATE_KEYS[table]), size)
         rows = self._rows(table, df).withColumn("__segment", seg).repartition("__segment")
         rows = rows.sortWithinPartitions(*(LAYOUT.get(table) or (SURROGATE_KEYS[table],)))
-        rows.write.mode("overwrite").partitionBy("__segment").parquet(path)
+        rows.write.mode("errorifexists").partitionBy("__segment").parquet(path)
         base = self._state(table)
         merged = dict(base.segments) if base is not None else {}
         for s in segments:
