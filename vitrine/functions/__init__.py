@@ -1,0 +1 @@
+"""Column expressions: exact percentages, calendar attributes and in-plan guards."""

@@ -1,0 +1 @@
+"""DataFrame operators: keyed merges, numbering, constraint reports, histograms, distinct counts."""

@@ -1,0 +1 @@
+"""Warehouse builders, incremental loads, business queries and quality reports."""

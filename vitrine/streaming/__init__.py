@@ -1,0 +1 @@
+"""Streaming jobs: ingest, a warehouse following the stream, a live quality monitor."""
