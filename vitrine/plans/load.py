@@ -82,31 +82,35 @@ def merge_segments(
     table: str,
     keys: tuple[str, ...],
     rows: DataFrame,
-    merge: Callable[[DataFrame, int], tuple[DataFrame, int]],
+    merge: Callable[[DataFrame, int, int], tuple[DataFrame, int]],
     on_write: WriteHook | None,
     extract_date,
 ) -> None:
     """Merge a batch into the segments it touches and write only those.
 
-    The stored segments holding the batch's keys are found with a narrow join
-    (key and surrogate key columns only); running it also runs the batch's
-    NULL and repeated key checks, before anything is written. ``merge`` gets
-    the rows of those segments and the table's high-water mark and returns the
-    merged rows (new keys included) with the new mark.
+    One probe joins the batch's keys to the stored key and surrogate-key
+    columns, and yields both the touched segments (a set bounded by the
+    number of segments) and the number of new keys. Running it also runs the
+    batch's NULL and repeated key checks, before anything is written.
+    ``merge`` gets the rows of those segments, the high-water mark and the
+    new-key count, and returns the merged rows with the new mark.
     """
     sk = SURROGATE_KEYS[table]
     size = tx.store.segment_keys
     target = tx.read(table)
     seg = segment_of(F.col(sk), size)
-    hit = target.select(*keys, seg.alias("__segment")).join(rows.select(*keys), list(keys))
-    # One row per touched segment: a bounded list.
-    touched = {r[0] for r in hit.select("__segment").distinct().collect()}
+    probe = rows.select(*keys).join(target.select(*keys, seg.alias("__segment")), list(keys), "left")
+    found = probe.agg(
+        F.collect_set("__segment").alias("touched"),
+        F.count_if(F.col("__segment").isNull()).alias("new_keys"),
+    ).first()
+    touched = set(found.touched)
     start = tx.high_water(table)
     if start % size:
         # New keys continue the last, partly filled segment: it is rewritten whole.
         touched.add(start // size)
     part = target.filter(seg.isin(*sorted(touched))) if touched else target.filter(F.lit(False))
-    merged, high = merge(part, start)
+    merged, high = merge(part, start, int(found.new_keys))
     fresh = set(range(start // size, (high - 1) // size + 1)) if high > start else set()
     tx.write_segments(table, merged, high, sorted(touched | fresh))
     if on_write is not None:
@@ -144,7 +148,7 @@ def apply_extract(
             rows = dimension_rows(spec, staged)
             merge_segments(
                 tx, spec.name, (spec.key,), rows,
-                lambda part, start: upsert_dimension(spec, part, rows, start), on_write, extract_date,
+                lambda part, start, n: upsert_dimension(spec, part, rows, start, n), on_write, extract_date,
             )
         return step
 
@@ -152,8 +156,8 @@ def apply_extract(
         rows = item_rows(staged)
         merge_segments(
             tx, "fact_order_item", ITEM_KEYS, rows,
-            lambda part, start: upsert_fact_order_item(
-                part, rows, tx.read(CUSTOMER.name), tx.read(SELLER.name), tx.read(PRODUCT.name), start
+            lambda part, start, n: upsert_fact_order_item(
+                part, rows, tx.read(CUSTOMER.name), tx.read(SELLER.name), tx.read(PRODUCT.name), start, n
             ),
             on_write, extract_date,
         )
@@ -162,7 +166,7 @@ def apply_extract(
         rows = payment_rows(staged)
         merge_segments(
             tx, "fact_payment", PAYMENT_KEYS, rows,
-            lambda part, start: upsert_fact_payment(part, rows, start), on_write, extract_date,
+            lambda part, start, n: upsert_fact_payment(part, rows, start, n), on_write, extract_date,
         )
 
     _in_parallel([dim_date, *[dimension(spec) for spec in DIMENSIONS]])

@@ -180,16 +180,19 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def _numbered_new(
-    fresh: DataFrame, order: list[str], sk: str, start: int
+    fresh: DataFrame, order: list[str], sk: str, start: int, new_count: int | None = None
 ) -> tuple[DataFrame, int]:
-    """Number the new keys of one batch after ``start``; returns them and the new high-water mark."""
-    n = fresh.count()
+    """Number the new keys of one batch after ``start``; returns them and the new high-water mark.
+
+    ``new_count`` is the number of new keys when the caller already knows it.
+    """
+    n = fresh.count() if new_count is None else new_count
     numbered = number_rows(fresh, order, sk, start, single_task_rows=SINGLE_TASK_ROWS, known_count=n)
     return numbered, start + n
 
 
 def upsert_dimension(
-    spec: DimensionSpec, target: DataFrame, rows: DataFrame, start: int
+    spec: DimensionSpec, target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
 ) -> tuple[DataFrame, int]:
     """Merge one batch's ``dimension_rows`` into the stored dimension.
 
@@ -200,7 +203,7 @@ def upsert_dimension(
     rows = rows.drop(E)
     attrs = list(spec.attributes)
     updated = coalesce_existing(target, rows, [spec.key], attrs)
-    fresh, high = _numbered_new(new_keys(target, rows, [spec.key]), [spec.key], spec.sk, start)
+    fresh, high = _numbered_new(new_keys(target, rows, [spec.key]), [spec.key], spec.sk, start, new_count)
     return _finish_dimension(spec, updated.unionByName(_finish_dimension(spec, fresh))), high
 
 
@@ -351,22 +354,27 @@ def upsert_fact_order_item(
     dim_seller: DataFrame,
     dim_product: DataFrame,
     start: int,
+    new_count: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Merge one batch's ``item_rows`` into the stored item fact; returns it and its high-water mark."""
     rows = rows.drop(E)
     updated = update_existing(target, rows.select(*ITEM_KEYS, *ITEM_UPDATABLE), list(ITEM_KEYS), list(ITEM_UPDATABLE))
     fresh = _attach_surrogates(new_keys(target, rows, list(ITEM_KEYS)), dim_customer, dim_seller, dim_product)
-    fresh, high = _numbered_new(fresh, list(ITEM_KEYS), "fact_id", start)
+    fresh, high = _numbered_new(fresh, list(ITEM_KEYS), "fact_id", start, new_count)
     return _finish("fact_order_item", updated.unionByName(_finish("fact_order_item", fresh))), high
 
 
-def upsert_fact_payment(target: DataFrame, rows: DataFrame, start: int) -> tuple[DataFrame, int]:
+def upsert_fact_payment(
+    target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
+) -> tuple[DataFrame, int]:
     """Merge one batch's ``payment_rows`` into the stored payment fact; returns it and its high-water mark."""
     rows = rows.drop(E)
     updated = update_existing(
         target, rows.select(*PAYMENT_KEYS, *PAYMENT_UPDATABLE), list(PAYMENT_KEYS), list(PAYMENT_UPDATABLE)
     )
-    fresh, high = _numbered_new(new_keys(target, rows, list(PAYMENT_KEYS)), list(PAYMENT_KEYS), "payment_id", start)
+    fresh, high = _numbered_new(
+        new_keys(target, rows, list(PAYMENT_KEYS)), list(PAYMENT_KEYS), "payment_id", start, new_count
+    )
     return _finish("fact_payment", updated.unionByName(_finish("fact_payment", fresh))), high
 
 
