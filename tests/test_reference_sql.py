@@ -92,3 +92,35 @@ def test_every_reference_file_names_a_query():
         assert hasattr(queries, name), name
     for name in STREAM_SQL:
         assert hasattr(streaming, name), name
+
+
+def test_approximate_ticket_is_within_two_percent(built):
+    exact = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket(built.fact_order_item, built.dim_date).collect()}
+    approx = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket_approx(built.fact_order_item, built.dim_date).collect()}
+    assert set(exact) == set(approx)
+    for k, v in exact.items():
+        if v is None:
+            assert approx[k] is None
+        else:
+            assert abs(approx[k] - float(v)) <= 0.02 * abs(float(v)) + 0.005
+
+
+def test_approximate_uniqueness_is_within_two_percent_of_rows(spark, feed_dir):
+    feed = Feed.from_parquet(spark, feed_dir)
+    exact = {(r.extract_date, r.entity): r.duplicates for r in quality.uniqueness(feed).collect()}
+    approx = {(r.extract_date, r.entity): r.duplicates for r in quality.uniqueness_approx(feed).collect()}
+    assert set(exact) == set(approx)
+    tables = {lab: t for lab, (t, _) in {**quality.SINGLE_KEYS, **quality.COMPOSITE_KEYS}.items()}
+    rows = {}
+    for lab, t in tables.items():
+        for r in feed.table(t).groupBy("extract_date").count().collect():
+            rows[(r[0], lab)] = r[1]
+    for k, v in exact.items():
+        assert abs(approx[k] - v) <= 0.02 * rows[k]
+        assert 0 <= approx[k] <= rows[k]
+
+
+def test_abc_curve_is_empty_without_positive_revenue(spark):
+    fact = spark.createDataFrame([(1, None, None)], "seller_sk int, price decimal(12,2), freight_value decimal(12,2)")
+    sellers = spark.createDataFrame([(1, "s1")], "seller_sk int, seller_id string")
+    assert analytics.seller_abc_curve(fact, sellers).count() == 0
