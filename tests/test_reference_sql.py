@@ -28,7 +28,7 @@ FEED_QUERIES = [
 ]
 
 ORDERED = {
-    "monthly_avg_ticket", "top_categories", "seller_revenue", "seller_abc_curve",
+    "monthly_avg_ticket", "top_categories", "seller_revenue", "seller_abc_curve", "seller_monthly_revenue",
     "dq_completeness", "dq_validity", "dq_consistency", "dq_uniqueness",
 }
 
@@ -60,6 +60,7 @@ WAREHOUSE_REPORTS = {
     "avg_delivery_days": lambda w: analytics.avg_delivery_days(w.fact_order_item),
     "seller_revenue": lambda w: analytics.seller_revenue(w.fact_order_item, w.dim_seller),
     "seller_abc_curve": lambda w: analytics.seller_abc_curve(w.fact_order_item, w.dim_seller),
+    "seller_monthly_revenue": lambda w: analytics.seller_monthly_revenue(w.fact_order_item, w.dim_seller, w.dim_date),
     "dq_completeness": lambda w: quality.completeness(w),
     "dq_suite": lambda w: quality.summary(
         quality.completeness(w),

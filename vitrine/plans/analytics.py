@@ -141,3 +141,33 @@ def seller_abc_curve(
         .otherwise("C")
         .alias("abc_class"),
     ).orderBy("rank")
+
+
+def seller_monthly_revenue(fact: DataFrame, dim_seller: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Revenue, items and distinct orders per seller and purchase month.
+
+    The seller's time axis behind the overall ranking. Items are first reduced
+    to one row per (seller, month, order) with map-side combining, so a seller
+    holding a large share of the items is summed in parallel before any row
+    meets the seller dimension; items with a NULL purchase date are left out.
+    """
+    dated = lookup_join(
+        fact.select("seller_sk", "order_id", "purchase_date_id", "price", "freight_value"),
+        dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
+        "purchase_date_id",
+    )
+    per_order = dated.groupBy("seller_sk", "year", "month", "order_id").agg(
+        F.sum(revenue()).alias("rev"), F.count(F.lit(1)).alias("items")
+    )
+    per_month = per_order.groupBy("seller_sk", "year", "month").agg(
+        F.sum("rev").alias("rev"), F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders")
+    )
+    named = per_month.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk")
+    return named.select(
+        "seller_id",
+        F.col("year").cast("short"),
+        F.col("month").cast("short"),
+        F.col("rev").cast("decimal(38,2)").alias("receita"),
+        F.col("items").cast("long").alias("items"),
+        F.col("orders").cast("long").alias("orders"),
+    ).orderBy("seller_id", "year", "month")

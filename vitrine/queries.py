@@ -72,6 +72,11 @@ def seller_abc_curve(spark: SparkSession, root: str) -> DataFrame:
     return analytics.seller_abc_curve(w.fact_order_item, w.dim_seller)
 
 
+def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    w = _warehouse(spark, root)
+    return analytics.seller_monthly_revenue(w.fact_order_item, w.dim_seller, w.dim_date)
+
+
 # ------------------------------------------------------------------ warehouse
 
 
