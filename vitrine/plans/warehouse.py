@@ -226,19 +226,24 @@ PAYMENT_FROZEN = ("purchase_date_id",)
 PAYMENT_UPDATABLE = ("payment_type", "payment_installments", "payment_value")
 
 
-def _single_use_per_batch(df: DataFrame, keys: tuple[str, ...], what: str) -> DataFrame:
+def _single_use_per_batch(
+    df: DataFrame, keys: tuple[str, ...], what: str, weight: str | None = None
+) -> DataFrame:
     """Fail on a NULL key member or on two rows with one key in one batch.
 
     Facts keep repeats (no DISTINCT), so even identical rows with one key in a
-    batch fail. The check reads the per-batch use count, so the optimizer
-    cannot move it below the joins that decide which rows are used. Counting
-    is combined map-side before the shuffle on (key, batch).
+    batch fail. ``weight`` names a column holding how many times a row is used
+    (its multiplicity through the batch's lookups). The check reads the
+    per-batch use count, so the optimizer cannot move it below the joins that
+    decide which rows are used. Counting is combined map-side before the
+    shuffle on (key, batch).
     """
     keys_l = list(keys)
-    attrs = [c for c in df.columns if c not in keys_l and c != E]
+    attrs = [c for c in df.columns if c not in keys_l and c != E and c != weight]
+    uses = F.sum(weight) if weight else F.count(F.lit(1))
     grouped = (
         df.groupBy(*keys_l, E)
-        .agg(F.count(F.lit(1)).alias("__uses"), F.first(F.struct(*[F.col(a) for a in attrs])).alias("__row"))
+        .agg(uses.alias("__uses"), F.first(F.struct(*[F.col(a) for a in attrs])).alias("__row"))
     )
     grouped = fail_when(
         grouped,
@@ -253,11 +258,17 @@ def _single_use_per_batch(df: DataFrame, keys: tuple[str, ...], what: str) -> Da
     return grouped.select(*keys_l, E, *[F.col("__row")[a].alias(a) for a in attrs])
 
 
+def _present(df: DataFrame, key: str, count_col: str) -> DataFrame:
+    """One row per (extract, key) with the number of rows holding it in that extract."""
+    return df.groupBy(E, key).agg(F.count(F.lit(1)).alias(count_col))
+
+
 def item_rows(feed: Feed) -> DataFrame:
     """Order items a batch may load, one per (order_id, order_item_id, extract).
 
     An item is used only when its extract also holds its order, the order's
-    customer, its seller and its product, once per such combination; the five
+    customer, its seller and its product, once per such combination (a repeated
+    lookup row counts as a second use, which rejects the batch); the five
     timestamps become calendar dates.
     """
     orders = feed.raw_orders.select(
@@ -270,9 +281,11 @@ def item_rows(feed: Feed) -> DataFrame:
         to_date(F.col("order_delivered_customer_date")).alias("delivered_customer_date_id"),
         to_date(F.col("order_estimated_delivery_date")).alias("estimated_delivery_date_id"),
     )
-    customers = feed.raw_customers.select(E, "customer_id")
-    sellers = feed.raw_sellers.select(E, "seller_id")
-    products = feed.raw_products.select(E, "product_id")
+    # The batch's lookups, reduced to one row per id with its multiplicity: a row
+    # repeated in the batch multiplies the item's uses without multiplying rows.
+    customers = _present(feed.raw_customers, "customer_id", "__nc")
+    sellers = _present(feed.raw_sellers, "seller_id", "__ns")
+    products = _present(feed.raw_products, "product_id", "__np")
     items = feed.raw_order_items.select(
         E,
         "order_id",
@@ -289,8 +302,11 @@ def item_rows(feed: Feed) -> DataFrame:
         .join(sellers, [E, "seller_id"])
         .join(products, [E, "product_id"])
     )
-    used = used.select(*ITEM_KEYS, E, *ITEM_FROZEN, *ITEM_UPDATABLE)
-    return _single_use_per_batch(used, ITEM_KEYS, "fact_order_item")
+    used = used.select(
+        *ITEM_KEYS, E, *ITEM_FROZEN, *ITEM_UPDATABLE,
+        (F.col("__nc") * F.col("__ns") * F.col("__np")).alias("__uses_per_row"),
+    )
+    return _single_use_per_batch(used, ITEM_KEYS, "fact_order_item", weight="__uses_per_row")
 
 
 def payment_rows(feed: Feed) -> DataFrame:
