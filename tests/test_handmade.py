@@ -218,3 +218,10 @@ def test_rejected_batch_leaves_the_warehouse_as_it_was(spark, scratch):
     first_only = wh.build_warehouse(feed.batch(FIRST))
     diff = load.compare_states(spark, first_only, load.stored_warehouse(store))
     assert {r.changed_rows for r in diff.collect()} == {0}
+
+
+def test_repeated_seller_row_counts_as_a_second_use_of_its_items(spark, scratch):
+    feed = handmade_feed(spark, scratch, first_batch=_with("raw_sellers", ["s1,1000,santos,SP"]))
+    assert wh.build_dimension(wh.SELLER, feed).count() == 2
+    with pytest.raises(PySparkException, match="fact_order_item"):
+        wh.item_rows(feed).collect()
