@@ -25,7 +25,7 @@ from vitrine.functions.rates import (
 )
 from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.histogram import equal_width_histogram
-from vitrine.plans.warehouse import FIRST, ITEM_KEYS, Warehouse, dimension_rows, item_rows, CUSTOMER, PRODUCT
+from vitrine.plans.warehouse import CUSTOMER, ITEM_KEYS, PRODUCT, Warehouse, dimension_rows, item_rows
 from vitrine.schemas import BRAZIL_STATE_CODES, EXTRACT
 from vitrine.sources.feed import Feed
 

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.schemas import EXTRACT, LOOKUP_TABLES, SOURCE_TABLES, feed_schema
 from vitrine.sources.csv import read_source_csv
