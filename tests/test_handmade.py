@@ -225,3 +225,20 @@ def test_repeated_seller_row_counts_as_a_second_use_of_its_items(spark, scratch)
     assert wh.build_dimension(wh.SELLER, feed).count() == 2
     with pytest.raises(PySparkException, match="fact_order_item"):
         wh.item_rows(feed).collect()
+
+
+def test_orphan_item_with_null_number_does_not_reject_the_fact(spark, scratch):
+    # The check must apply to used items only, not to every staged item row.
+    feed = handmade_feed(spark, scratch, first_batch=_with("raw_order_items", ["o8,,p1,s1,,1.00,1.00"]))
+    assert wh.build_warehouse(feed).fact_order_item.count() == 4
+
+
+def test_completeness_after_the_last_load_equals_the_warehouse_completeness(spark, scratch):
+    feed = handmade_feed(spark, scratch, second=True)
+    by_load = quality.completeness_by_load(feed).collect()
+    last = max(r.extract_date for r in by_load)
+    got = {r.feature: r.completeness_pct for r in by_load if r.extract_date == last}
+    want = dict(_rows(quality.completeness(wh.build_warehouse(feed)), "feature", "completeness_pct"))
+    assert got == want
+    first = {r.feature: r.completeness_pct for r in by_load if r.extract_date == FIRST}
+    assert first["dim_customer.city"] == 75.0 and first["fact_order_item.price"] == 100.0
