@@ -242,3 +242,24 @@ def test_completeness_after_the_last_load_equals_the_warehouse_completeness(spar
     assert got == want
     first = {r.feature: r.completeness_pct for r in by_load if r.extract_date == FIRST}
     assert first["dim_customer.city"] == 75.0 and first["fact_order_item.price"] == 100.0
+
+
+def test_foreign_key_check_counts_orphans_and_rejects_them(spark, scratch):
+    from vitrine.functions.guards import DataRuleViolation
+
+    built = wh.build_warehouse(handmade_feed(spark, scratch))
+    broken = wh.Warehouse(
+        dim_date=built.dim_date,
+        dim_customer=built.dim_customer,
+        dim_seller=built.dim_seller.filter("seller_id <> 's2'"),
+        dim_product=built.dim_product,
+        fact_order_item=built.fact_order_item,
+        fact_payment=built.fact_payment,
+    )
+    report = {r.child: (r.checked_rows, r.orphan_rows) for r in load.foreign_keys(broken).collect()}
+    assert report["fact_order_item.seller_sk"] == (4, 2)
+    assert report["fact_order_item.delivered_customer_date_id"] == (3, 0)
+    assert all(orphans == 0 for child, (_, orphans) in report.items() if child != "fact_order_item.seller_sk")
+    with pytest.raises(DataRuleViolation):
+        load.require_foreign_keys(broken)
+    load.require_foreign_keys(built)
