@@ -15,7 +15,7 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 def test_ids_equal_those_of_the_library(spark, data_root):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    transducer = own.Transducer(open(MODEL, "rb").read())
+    transducer = own.Transducer(own.read_model())
     rng = random.Random(2)
     texts = ["", " ", "  a  b ", "Hello  world é\n 💡x\t", "\x00 ", "a" * 300, "=" * 70, "don't 12345.67 ßẞ 漢字かな"]
     texts += ["".join(rng.choice("abehilnorst  ABÉüñ.,1💡") for _ in range(60)) for _ in range(400)]
@@ -43,6 +43,6 @@ def test_unigram_model_takes_the_most_likely_path():
 
 def test_documents_with_nulls_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, 0), (None, "x y", 1), (3, "▁", 2)], "doc_id long, text string, n_tokens int")
-    got = {r.doc_id: (len(r.token_ids), r.n_tokens, r.round_trip) for r in own.encode_documents(docs, own.read_model(docs, MODEL)).collect()}
+    got = {r.doc_id: (len(r.token_ids), r.n_tokens, r.round_trip) for r in own.encode_documents(docs, own.read_model(MODEL)).collect()}
     assert got[1] == (0, 0, True) and got[None] == (2, 2, True) and got[3][2] is False
-    assert own.encode_documents(docs.filter(F.lit(False)), own.read_model(docs, MODEL)).count() == 0
+    assert own.encode_documents(docs.filter(F.lit(False)), own.read_model(MODEL)).count() == 0

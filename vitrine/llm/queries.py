@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import sharding, simhash, warc, weighted_sampling
+from vitrine.llm import (
+    decontamination,
+    language,
+    licenses,
+    privacy,
+    sentencepiece,
+    sharding,
+    simhash,
+    suffix_arrays,
+    warc,
+    weighted_sampling,
+)
 from vitrine.llm.tables import stored, work_path
 
 
@@ -49,6 +60,40 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document; a fifth of the documents is held out from learning."""
+    docs = _documents(spark, root)
+    # A null id has no remainder and is held out too.
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    found = language.predict(docs, language.fit(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that repeat 100-byte strings from earlier in the corpus, and what is left."""
+    return suffix_arrays.remove_repeats(_documents(spark, root)).drop("kept")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, with the words that would disclose it."""
+    return privacy.find_personal_data(_documents(spark, root)).drop("row_key")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(_documents(spark, root))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    return sentencepiece.encode_documents(_documents(spark, root), sentencepiece.read_model())
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item."""
+    return decontamination.contaminated(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document under the default byte limit."""
     return sharding.assign_shards(_documents(spark, root))

@@ -15,6 +15,7 @@ finite weight is left, the one that the merges would give.
 from __future__ import annotations
 
 import math
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -215,6 +216,10 @@ def encode_documents(
     return out.withColumn("doc_id", F.col("doc_id").cast(docs.schema[id_col].dataType))
 
 
-def read_model(docs: DataFrame, path: str) -> bytes:
-    """The model file's bytes, from any path that Spark can read."""
-    return bytes(docs.sparkSession.read.format("binaryFile").load(path).select("content").first()[0])
+def read_model(path: str | None = None) -> bytes:
+    """The bytes of a model file on the machine that starts the job.
+
+    Without a path it is piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
