@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from vitrine.llm.tables import stored
 LENGTH = 100
 _GRAM = 32
 # Bytes of passages in one suffix array.
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 1 << 16
 # Bytes of a text that are hashed at once.
 _PIECE = 1 << 20
 # A run of strings with one anchor is cut after so many; only periodic text has longer ones.
@@ -189,10 +191,11 @@ def _later_copies(length: int):
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         out_row, out_start, out_count = [], [], []
         passages, owners = [], []
-        for _, group in rows.groupby("key", sort=False):
-            group = group.sort_values(["doc", "row", "start"]).drop_duplicates(["row", "start"])
-            first: dict[bytes, tuple] = {}
-            for doc, row, start, passage in zip(group["doc"].tolist(), group["row"].tolist(), group["start"].tolist(), group["passage"]):
+        rows = rows.sort_values(["key", "doc", "row", "start"]).drop_duplicates(["row", "start"])
+        columns = (rows[c].tolist() for c in ("key", "doc", "row", "start", "passage"))
+        for _, group in groupby(zip(*columns), itemgetter(0)):
+            first: dict[bytes, tuple[int, int, int]] = {}
+            for _, doc, row, start, passage in group:
                 passage = bytes(passage)
                 if passage in first:
                     # All strings of an equal passage stand earlier.

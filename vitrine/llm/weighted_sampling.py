@@ -85,8 +85,12 @@ def word_weights(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     )
 
 
-def _in_buckets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows dealt into ranges of ids; each range also gets the first rows of the next, marked ``borrowed``."""
+def _in_buckets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Rows dealt into ranges of ids, and the smallest id.
+
+    Each range also gets the first rows of the next, marked ``borrowed``. "o" is
+    the id, or one less than the smallest for a null.
+    """
     low, high, n = docs.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
     if low is None:
         low = high = 0
@@ -100,7 +104,7 @@ def _in_buckets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     whole = Window.orderBy("b")
     every = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = heads.select("head", F.coalesce(F.lag("b").over(whole), F.last("b").over(every)).alias("lender"))
-    return (
+    placed = (
         rows.withColumn("b", bucket)
         .withColumn("o", order)
         .join(F.broadcast(before), F.col("o") == F.col("head"), "left")
@@ -114,8 +118,9 @@ def _in_buckets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 ))
             ),
         )
-        .select("place.b", "place.borrowed", "id", "o", "text")
+        .select("place.b", "place.borrowed", "o", "text")
     )
+    return placed, low
 
 
 def fingerprint_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -130,22 +135,23 @@ def fingerprint_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: st
     partitioning. Ids should be spread evenly, as running numbers or hashes are.
     """
     ordered = Window.partitionBy("b").orderBy("borrowed", "o", "tie")
-    placed = _in_buckets(docs, id_col, text_col).withColumn("tie", F.xxhash64("text"))
+    placed, low = _in_buckets(docs, id_col, text_col)
+    placed = placed.withColumn("tie", F.xxhash64("text"))
     chars = F.char_length("text")
     half = F.floor(chars / 2).cast("int")
     paired = placed.select(
-        "b", "borrowed", "id", F.row_number().over(ordered).alias("n"), "text",
+        "b", "borrowed", "o", F.row_number().over(ordered).alias("n"), "text",
         F.coalesce(F.lead("text").over(ordered), F.lit("")).alias("following"),
     ).select(
-        "b", "borrowed", "id", "n", "text", chars.cast("long").alias("n_chars"),
+        "b", "borrowed", "o", "n", "text", chars.cast("long").alias("n_chars"),
         F.concat(
             F.substring(F.col("text"), F.lit(1), chars - half),
             F.substring(F.col("following"), F.lit(1), half),
         ).alias("edited"),
     )
-    # Both branches read the same shuffled rows: the planner reuses that exchange.
+    # Both branches read the same columns of the same shuffled rows, so the planner reuses that exchange.
     facts = paired.filter(~F.col("borrowed")).select(
-        F.col("b").alias("fb"), F.col("n").alias("fn"), "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256")
+        F.col("b").alias("fb"), F.col("n").alias("fn"), F.when(F.col("o") >= low, F.col("o")).alias("id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256")
     )
     # "v" numbers the versions of a bucket's texts: 2n is the text of row n, 2n + 1 its edited form.
     versions = paired.select(
