@@ -66,6 +66,9 @@ def test_quoted_empty_is_text_and_unquoted_empty_is_null(spark, scratch):
         "o1,one,p1,s1,2017-01-03 00:00:00,1.00,1.00",  # text in an int column
         'o1,1,p1,s1,2017-01-03 00:00:00,"1,5",1.00',  # decimal comma
         "o1,1,p1,s1,yesterday,1.00,1.00",  # unreadable time
+        "o1,1,p1,s1,2017,1.00,1.00",  # only a year
+        "o1,1,p1,s1,2017-03,1.00,1.00",  # only a month
+        "o1,1,p1,s1,2017-03-04,1.00,1.00",  # no time of day
     ],
 )
 def test_malformed_rows_fail_the_read(spark, scratch, line):

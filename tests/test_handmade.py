@@ -204,14 +204,18 @@ def test_composite_key_nulls_are_ordinary_values(spark, scratch):
     assert dup["raw_order_items(order_id,order_item_id)"] == 2
 
 
-def test_rejected_batch_leaves_the_warehouse_as_it_was(spark, scratch):
+@pytest.mark.parametrize("broken", ["dim_customer", "raw_orders"])
+def test_rejected_batch_leaves_the_warehouse_as_it_was(spark, scratch, broken):
     from handmade import SECOND_BATCH, feed_from_extracts, write_extracts
 
     bad = {t: list(rows) for t, rows in SECOND_BATCH.items()}
-    bad["raw_customers"] = bad["raw_customers"] + ["c1,u1,,recife,"]  # c1 twice, differently
+    if broken == "dim_customer":
+        bad["raw_customers"] += ["c1,u1,,recife,"]  # c1 twice, differently
+    else:
+        bad["raw_orders"] += ["," + bad["raw_orders"][0].partition(",")[2]]  # an order without an id
     write_extracts(f"{scratch}/csv", {FIRST: FIRST_BATCH, SECOND: bad})
     feed = feed_from_extracts(spark, f"{scratch}/csv")
-    with pytest.raises(Exception, match="dim_customer"):
+    with pytest.raises(Exception, match=broken):
         load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage")
     store = load.WarehouseStore(spark, f"{scratch}/wh")
     assert store.applied() == {FIRST}

@@ -71,12 +71,14 @@ def test_histogram_bins_are_exact_and_complete(spark):
     assert g2[0].lower == 6.5 and abs(g2[29].upper - 7.5) < 1e-12
 
 
-def test_distinct_counts_are_exact_below_the_bound_and_close_above(spark):
-    rows = [(1, i % 50) for i in range(200)] + [(2, i) for i in range(30_000)] + [(2, None)]
-    df = spark.createDataFrame(rows, "g int, k int")
-    got = {r.g: (r.rows, r.distinct) for r in distinct_per_group(df, ["g"], F.col("k"), 0.01, exact_below=1000).collect()}
-    assert got[1] == (200, 50)
-    assert got[2][0] == 30_001 and abs(got[2][1] - 30_000) <= 0.03 * 30_000
+def test_distinct_estimates_stay_within_two_percent_at_every_size(spark):
+    # Groups 0 to 39 have 120,000 keys each, the others 50; every key comes twice.
+    large = spark.range(40 * 240_000).select((F.col("id") % 40).alias("g"), (F.col("id") % (40 * 120_000)).alias("k"))
+    small = spark.range(100 * 100).select((40 + F.col("id") % 100).alias("g"), (F.col("id") % (100 * 50)).alias("k"))
+    nulls = spark.createDataFrame([(40, None)], "g long, k long")
+    got = {r.g: (r.rows, r.distinct) for r in distinct_per_group(large.union(small).union(nulls), ["g"], F.col("k")).collect()}
+    assert got[40] == (101, 50) and all(got[g] == (100, 50) for g in range(41, 140))
+    assert all(got[g][0] == 240_000 and abs(got[g][1] - 120_000) <= 0.02 * 120_000 for g in range(40))
 
 
 def _batches(seed: int):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from handmade import handmade_feed
@@ -11,7 +13,7 @@ from vitrine.plans import warehouse as wh
 from vitrine.schemas import EXTRACT, EXTRACT_TABLES
 from vitrine.sources.feed import Feed
 from vitrine.streaming.jobs import QualityMonitor, WarehouseFollower, landed_feed
-from vitrine.streaming.landing import land_table, landed_counts, read_landed
+from vitrine.streaming.landing import land_all, land_table, landed_counts, read_landed
 
 
 def _split(feed: Feed, root: str, tables, parts: int = 3) -> None:
@@ -42,6 +44,18 @@ def test_landing_is_exactly_once_across_restarts_and_late_rows(spark, data_root,
     assert read_landed(spark, landing, "raw_orders").schema == feed.raw_orders.schema
 
 
+def test_a_table_lands_whole_as_one_file_or_as_a_folder(spark, data_root, scratch):
+    root = f"{data_root}/sf0.001"
+    feed = Feed.from_parquet(spark, root)
+    feed.raw_orders.repartition(3).write.parquet(f"{scratch}/src/raw_orders.parquet")
+    land_all(spark, f"{scratch}/src", f"{scratch}/a", f"{scratch}/ckpt-a", ["raw_orders"])
+    land_all(spark, root, f"{scratch}/b", f"{scratch}/ckpt-b", ["raw_orders"])
+    folder, file = (_counts(landed_counts(spark, f"{scratch}/{x}", ["raw_orders"])) for x in "ab")
+    assert folder == file and sum(file.values()) == feed.raw_orders.count()
+    with pytest.raises(AnalysisException):
+        land_all(spark, f"{scratch}/src", f"{scratch}/c", f"{scratch}/ckpt-c", ["raw_sellers"])
+
+
 def test_quality_monitor_ends_equal_to_the_batch_reports(spark, data_root, scratch):
     root = f"{data_root}/sf0.001"
     feed = Feed.from_parquet(spark, root)

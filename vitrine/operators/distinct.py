@@ -1,10 +1,8 @@
-"""Distinct counts per group: exact for small groups, HyperLogLog++ for large ones.
+"""Estimated distinct counts per group, from one sketch per group.
 
-An estimate only pays off on a large group, and on a small one the sketch's
-occasional hash collision is a visible error (one row in fifty is 2 percent).
-Group sizes are measured first (one small row per group); groups up to
-``exact_below`` rows get an exact distinct count, larger ones a sketch with
-relative standard error ``rsd``. Both passes read only their own groups.
+The sketches are built before the shuffle and merged after it, so no key is
+shuffled. A sketch keeps small groups' keys as they are and only then starts to
+estimate, so one method serves groups of any size.
 """
 
 from __future__ import annotations
@@ -14,29 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXACT_BELOW = 100_000
+# 2^16 registers: a relative standard error of about 0.4 percent, 64 KB a group at most.
+SKETCH_BITS = 16
 
 
-def distinct_per_group(
-    df: DataFrame,
-    groups: Sequence[str],
-    key: Column,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """(groups..., rows, distinct) with ``distinct`` the count of distinct non-NULL ``key``.
+def distinct_per_group(df: DataFrame, groups: Sequence[str], key: Column) -> DataFrame:
+    """(groups..., rows, distinct) with ``distinct`` the estimated count of distinct non-NULL ``key``.
 
-    Meant for few, non-NULL groups (batches, months): the per-group size table
-    has one row per group and is broadcast back to flag each row's group.
+    Meant for few groups (batches, months). A struct key counts its NULL members as values.
     """
-    groups = list(groups)
-    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
-    flags = sizes.select(*groups, (F.col("rows") <= exact_below).alias("__exact"))
-    keyed = df.select(*groups, key.alias("__key")).join(F.broadcast(flags), groups)
-    exact = keyed.filter(F.col("__exact")).groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("__key").alias("distinct")
+    hashed = F.when(key.isNotNull(), F.xxhash64(key))
+    return df.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS)).alias("distinct"),
     )
-    approx = keyed.filter(~F.col("__exact")).groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("__key", rsd).alias("distinct")
-    )
-    return exact.unionByName(approx)

@@ -51,13 +51,11 @@ def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.005) -> DataFrame:
+def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Monthly ticket with an estimated distinct-order count.
 
-    Large months get a HyperLogLog++ estimate (map-side sketches, no shuffle
-    on the order key); small months, where a sketch's collision would show,
-    are counted exactly. The revenue sum stays exact; only the divisor is
-    estimated.
+    Orders are counted by one sketch per month, built before the shuffle. The
+    revenue sum stays exact; only the divisor is estimated.
     """
     dated = lookup_join(
         fact.select("order_id", "purchase_date_id", "price", "freight_value"),
@@ -65,7 +63,7 @@ def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame, rsd: float =
         "purchase_date_id",
     )
     revenue_per_month = dated.groupBy("year", "month").agg(F.sum(revenue()).alias("rev"))
-    orders = distinct_per_group(dated, ["year", "month"], F.col("order_id"), rsd)
+    orders = distinct_per_group(dated, ["year", "month"], F.col("order_id"))
     per_month = revenue_per_month.join(orders, ["year", "month"])
     return per_month.select(
         F.col("year").cast("short"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.guards import DataRuleViolation
-from vitrine.operators.constraints import foreign_key_report, union_all
+from vitrine.operators.constraints import foreign_key_report, require_no_null_keys, union_all
 from vitrine.plans.warehouse import (
     CUSTOMER,
     DIMENSIONS,
@@ -131,6 +131,8 @@ def apply_extract(
     Nothing becomes visible until the final commit, which also marks the
     extract applied; an interruption before it leaves the warehouse as it was.
     """
+    # A join would drop such an order without a word; the other required keys are checked where they are merged.
+    require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
     staging.replace({t: batch.table(t) for t in SOURCE_TABLES})
     staged = Feed.from_tables(staging.tables())
     tx = store.begin()

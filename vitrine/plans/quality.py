@@ -176,19 +176,19 @@ def uniqueness(feed: Feed) -> DataFrame:
     return unique_keys(feed).unionByName(unique_composite_keys(feed)).orderBy(E, "entity")
 
 
-def uniqueness_approx(feed: Feed, rsd: float = 0.01) -> DataFrame:
-    """Uniqueness from distinct estimates: HyperLogLog++ on large batches, no shuffle on the key."""
+def uniqueness_approx(feed: Feed) -> DataFrame:
+    """Uniqueness from distinct estimates: one sketch per batch, no shuffle on the key."""
     parts = []
     for lab, (t, k) in SINGLE_KEYS.items():
-        parts.append(_approx_surplus(feed.table(t), F.col(k), lab, rsd))
+        parts.append(_approx_surplus(feed.table(t), F.col(k), lab))
     for lab, (t, ks) in COMPOSITE_KEYS.items():
         # NULL members must stay ordinary values: count the pair as a struct.
-        parts.append(_approx_surplus(feed.table(t), F.struct(*[F.col(c) for c in ks]), lab, rsd))
+        parts.append(_approx_surplus(feed.table(t), F.struct(*[F.col(c) for c in ks]), lab))
     return _union(parts).orderBy(E, "entity")
 
 
-def _approx_surplus(df: DataFrame, key: Column, label: str, rsd: float) -> DataFrame:
-    agg = distinct_per_group(df, [E], key, rsd)
+def _approx_surplus(df: DataFrame, key: Column, label: str) -> DataFrame:
+    agg = distinct_per_group(df, [E], key)
     dup = F.greatest(F.lit(0), F.least(F.col("rows"), F.col("rows") - F.col("distinct")))
     return agg.select(E, F.lit(label).alias("entity"), dup.cast("long").alias("duplicates"))
 

@@ -16,7 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from vitrine.functions.guards import fail_when
 from vitrine.schemas import EXTRACT, SOURCE_SCHEMAS
@@ -74,8 +74,14 @@ def _typed(text: DataFrame, schema: StructType, what: str) -> DataFrame:
         for f in schema.fields
         if not isinstance(f.dataType, StringType)
     ]
+    # The cast fills up a partial time such as "2017"; a whole one is asked for.
+    bad_values += [
+        ~F.col(f.name).rlike(r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?$")
+        for f in schema.fields
+        if isinstance(f.dataType, TimestampNTZType)
+    ]
     if bad_values:
-        broken = reduce(lambda a, b: a | b, bad_values)
+        broken = reduce(lambda a, b: a | b, [F.coalesce(b, F.lit(False)) for b in bad_values])
         message = F.concat(
             F.lit(f"{what}: value does not fit its declared type in row: "),
             F.concat_ws(",", *[F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]),

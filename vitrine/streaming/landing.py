@@ -25,18 +25,20 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from vitrine.schemas import EXTRACT, EXTRACT_TABLES, feed_schema
 
 BATCH = "batch"
+# Input of one micro-batch: many small files go together, and a large backlog goes in several steps.
+BATCH_BYTES = 1 << 30
 
 OnLanded = Callable[[str, list], None]
 
 
 def source_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A streaming read of a table's Parquet files in ``folder`` with its declared schema.
 
     ``file_glob`` picks the table's files when the folder holds other tables too.
     """
-    reader = spark.readStream.schema(feed_schema(table)).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(feed_schema(table)).option("maxBytesPerTrigger", batch_bytes)
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -65,7 +67,7 @@ def land_table(
     checkpoints: str,
     on_landed: OnLanded | None = None,
     file_glob: str | None = None,
-    files_per_trigger: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Run the table's stream until the input available now is consumed."""
 
@@ -83,7 +85,7 @@ def land_table(
             on_landed(table, touched)
 
     query = (
-        source_stream(spark, source_folder, table, file_glob, files_per_trigger)
+        source_stream(spark, source_folder, table, file_glob, batch_bytes)
         .writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{checkpoints}/{table}")
         .trigger(availableNow=True)
@@ -92,9 +94,18 @@ def land_table(
     query.awaitTermination()
 
 
-def feed_files(table: str) -> str:
-    """The file pattern of a table inside a feed folder."""
-    return f"{table}.parquet"
+def feed_source(spark: SparkSession, feed_root: str, table: str) -> tuple[str, str | None]:
+    """(folder to stream, file pattern) of a table that is a folder of part files or a single file.
+
+    Raises if the table is missing or has no file yet, as its stream would stay empty unnoticed.
+    """
+    path = f"{feed_root}/{table}.parquet"
+    files = spark.read.schema(feed_schema(table)).parquet(path).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"{path} holds no Parquet file")
+    # A single file can't be streamed by its own path, only by its folder and name.
+    single = len(files) == 1 and files[0].endswith(f"/{table}.parquet")
+    return (feed_root, f"{table}.parquet") if single else (path, None)
 
 
 def land_all(
@@ -106,8 +117,9 @@ def land_all(
     on_landed: OnLanded | None = None,
 ) -> None:
     """Land every extract table's stream, one table after another."""
-    for t in tables:
-        land_table(spark, feed_root, t, landing, checkpoints, on_landed, file_glob=feed_files(t))
+    sources = {t: feed_source(spark, feed_root, t) for t in tables}
+    for t, (folder, glob) in sources.items():
+        land_table(spark, folder, t, landing, checkpoints, on_landed, file_glob=glob)
 
 
 def landed_counts(spark: SparkSession, landing: str, tables: Iterable[str] = EXTRACT_TABLES) -> DataFrame:
