@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, language, privacy, sentencepiece, simhash
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import stored, use_text_batches
 
 # A text is rejected if its likeliest language has less than this mean probability.
 MIN_LANGUAGE_SCORE = 0.4
@@ -18,6 +18,7 @@ MIN_LANGUAGE_SCORE = 0.4
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
+    use_text_batches(spark)
     found = language.predict(docs, language.fit(docs))
     bad = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
     # Stored first: the few rejected ids then need no shuffle of the texts.
@@ -27,21 +28,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    use_text_batches(spark)
     return simhash.keep_one_per_group(docs, words=4, radius=4)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
+    use_text_batches(spark)
     return decontamination.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their text masked."""
+    use_text_batches(spark)
     return privacy.remove_personal_data(docs)
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document."""
+    use_text_batches(spark)
     return sentencepiece.encode_documents(docs, sentencepiece.read_model())
 
 

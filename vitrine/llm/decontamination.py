@@ -29,7 +29,7 @@ ITEMS_PER_PASS = 20_000
 # Words of a document handled at once; longer documents go piece by piece with an overlap.
 PIECE_WORDS = 1 << 16
 # Distinct words whose bits are kept by a task.
-_CACHE_WORDS = 1 << 19
+_CACHE_WORDS = 1 << 17
 
 _FLIPS = np.array([0] + [1 << b for b in range(16)], np.uint16)
 

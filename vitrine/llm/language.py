@@ -31,7 +31,9 @@ LEXICON = 2_000
 _RARE = 3
 _STEPS = 120
 # Distinct words whose scores are kept by a Python worker.
-_CACHE_WORDS = 1 << 18
+_CACHE_WORDS = 1 << 17
+# Words that are labelled at once, whole chains; a longer text is labelled piece by piece.
+_PIECE_WORDS = 512 * CHAIN
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -201,6 +203,33 @@ def label_words(model: Model, texts: list[list[str]]) -> Iterator[np.ndarray]:
     yield from np.split(marginals, np.cumsum(lengths)[:-1])
 
 
+def language_shares(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the sum over its words of each language's probability, and its number of words."""
+    sums, counts = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts), np.int64)
+    pieces: list[list[str]] = []
+    owners: list[int] = []
+    waiting = 0
+
+    def label() -> None:
+        for i, found in zip(owners, label_words(model, pieces)):
+            sums[i] += found.sum(axis=0, dtype=np.float64)
+        pieces.clear()
+        owners.clear()
+
+    for i, text in enumerate(texts):
+        words = letter_words(text)
+        counts[i] = len(words)
+        for at in range(0, len(words), _PIECE_WORDS):
+            pieces.append(words[at : at + _PIECE_WORDS])
+            owners.append(i)
+            waiting += len(pieces[-1])
+            if waiting >= _PIECE_WORDS:
+                label()
+                waiting = 0
+    label()
+    return sums, counts
+
+
 def _sample(docs: DataFrame, text_col: str, lang_col: str, order: Column) -> list[tuple[str, str]]:
     """A bounded number of passages per language, spread evenly by a hash."""
     labelled = docs.select(
@@ -238,14 +267,14 @@ def predict(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part = batch.iloc[at : at + 128]
+                sums, counts = language_shares(own, part["text"].tolist())
                 found = []
-                for p in label_words(own, [letter_words(t) for t in part["text"]]):
-                    if len(p) == 0 or not own.languages:
+                for total, words in zip(sums, counts.tolist()):
+                    if words == 0 or not own.languages:
                         found.append((UNKNOWN, 0.0))
                     else:
-                        mean = p.mean(axis=0, dtype=np.float64)
-                        best = int(mean.argmax())
-                        found.append((own.languages[best], float(min(1.0, mean[best]))))
+                        best = int(total.argmax())
+                        found.append((own.languages[best], float(min(1.0, total[best] / words))))
                 yield pd.DataFrame(
                     {"doc_id": part["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]}
                 )

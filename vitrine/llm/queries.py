@@ -17,10 +17,11 @@ from vitrine.llm import (
     warc,
     weighted_sampling,
 )
-from vitrine.llm.tables import stored, work_path
+from vitrine.llm.tables import stored, use_text_batches, work_path
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
+    use_text_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 

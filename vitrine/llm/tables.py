@@ -14,6 +14,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/vitrine-{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Rows that Spark hands to Python at once; its default of 10,000 whole texts takes hundreds of megabytes a task.
+TEXTS_PER_BATCH = 1_000
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in small batches; a smaller size that it has already stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if not 0 < now <= TEXTS_PER_BATCH:
+        spark.conf.set(key, TEXTS_PER_BATCH)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
