@@ -102,6 +102,18 @@ def common_prefixes(s: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.array(out)
 
 
+def _gram_hashes(text: bytes) -> np.ndarray:
+    """A hash of every 32-byte string of ``text``."""
+    h = _BYTES[np.frombuffer(text, np.uint8)]
+    width = 1
+    for odd in _ODD:
+        h = h[:-width] * odd + h[width:]
+        width *= 2
+    h ^= h >> np.uint64(29)
+    h *= _ODD[0]
+    return h
+
+
 def anchors(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
     """(anchor, start, count): the runs of successive ``length``-byte strings with one anchor.
 
@@ -109,14 +121,8 @@ def anchors(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]
     """
     grams = length - _GRAM + 1
     for at in range(0, len(text) - length + 1, _PIECE):
-        h = _BYTES[np.frombuffer(text[at : at + _PIECE + length - 1], np.uint8)]
+        each = h = _gram_hashes(text[at : at + _PIECE + length - 1])
         width = 1
-        for odd in _ODD:
-            h = h[:-width] * odd + h[width:]
-            width *= 2
-        h ^= h >> np.uint64(29)
-        h *= _ODD[0]
-        each, width = h, 1
         while 2 * width <= grams:
             h = np.minimum(h[:-width], h[width:])
             width *= 2
@@ -187,13 +193,52 @@ def _equal_strings(passages: list[bytes], length: int) -> Iterator[np.ndarray]:
             yield members
 
 
+def _shared_start(a: bytes, b: bytes) -> int:
+    """How many first bytes of ``a`` and ``b`` are equal."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _longest_shared(texts: list[bytes]) -> list[int]:
+    """How many first bytes each text has in common with the one among the others most like it."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    out = [0] * len(texts)
+    for i, j in zip(order, order[1:]):
+        shared = _shared_start(texts[i], texts[j])
+        out[i], out[j] = max(out[i], shared), shared
+    return out
+
+
+def _common_parts(key: int, passages: list[bytes]) -> list[tuple[int, int]] | None:
+    """(start, end) of the part of each passage that others can share, or None if an anchor stands in one twice.
+
+    Equal strings of these passages lie alike around their one anchor, so none
+    reaches beyond what a passage shares with another on either side of it.
+    """
+    places = []
+    for passage in passages:
+        found = np.nonzero(_gram_hashes(passage).view(np.int64) == key)[0]
+        if len(found) != 1:
+            return None
+        places.append(int(found[0]))
+    before = _longest_shared([p[:at][::-1] for p, at in zip(passages, places)])
+    after = _longest_shared([p[at:] for p, at in zip(passages, places)])
+    return [(at - b, at + a) for at, b, a in zip(places, before, after)]
+
+
 def _later_copies(length: int):
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         out_row, out_start, out_count = [], [], []
         passages, owners = [], []
         rows = rows.sort_values(["key", "doc", "row", "start"]).drop_duplicates(["row", "start"])
         columns = (rows[c].tolist() for c in ("key", "doc", "row", "start", "passage"))
-        for _, group in groupby(zip(*columns), itemgetter(0)):
+        for key, group in groupby(zip(*columns), itemgetter(0)):
             first: dict[bytes, tuple[int, int, int]] = {}
             for _, doc, row, start, passage in group:
                 passage = bytes(passage)
@@ -204,6 +249,23 @@ def _later_copies(length: int):
                     out_count.append(len(passage))
                 else:
                     first[passage] = (doc, row, start)
+            parts = _common_parts(key, list(first)) if len(first) > 1 else None
+            if parts:
+                shared: dict[bytes, tuple[int, int, int]] = {}
+                for (passage, (doc, row, start)), (low, high) in zip(first.items(), parts):
+                    part = passage[low:high]
+                    if len(part) < length:
+                        continue
+                    if part in shared:
+                        out_row.append(row)
+                        out_start.append(start + low)
+                        out_count.append(len(part))
+                    else:
+                        shared[part] = (doc, row, start + low)
+                if len(shared) > 1:
+                    passages += shared
+                    owners += shared.values()
+                continue
             for passage, owner in first.items():
                 core = passage[len(passage) - length : length]
                 if len(first) > 1 or len(core) < _GRAM or passage.find(core, len(passage) - length + 1) >= 0:
