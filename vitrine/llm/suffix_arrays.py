@@ -299,14 +299,19 @@ def _later_copies(length: int):
 
 
 def _passages(length: int):
+    columns = ["key", "doc", "row", "start", "passage"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found, size = [], 0
             for row, doc, text, runs in zip(batch["row"], batch["doc"], batch["text"], batch["runs"]):
                 text = bytes(text)
-                yield pd.DataFrame(
-                    [(r["key"], doc, row, r["start"], text[r["start"] : r["start"] + r["count"] + length - 1]) for r in runs],
-                    columns=["key", "doc", "row", "start", "passage"],
-                )
+                found += [(r["key"], doc, row, r["start"], text[r["start"] : r["start"] + r["count"] + length - 1]) for r in runs]
+                size += len(text)
+                if size >= _PIECE:
+                    yield pd.DataFrame(found, columns=columns)
+                    found, size = [], 0
+            yield pd.DataFrame(found, columns=columns)
 
     return run
 
