@@ -232,6 +232,21 @@ def _common_parts(key: int, passages: list[bytes]) -> list[tuple[int, int]] | No
     return [(at - b, at + a) for at, b, a in zip(places, before, after)]
 
 
+def _merged(rows: list[int], starts: list[int], sizes: list[int]) -> pd.DataFrame:
+    """The spans (row, start, size) with those of one row joined where they touch or overlap."""
+    row, start, size = (np.array(v, np.int64) for v in (rows, starts, sizes))
+    order = np.lexsort((start, row))
+    row, start, size = row[order], start[order], size[order]
+    if len(row):
+        # Each row gets a range of its own, so one running maximum serves all.
+        base = np.cumsum(np.append(False, row[1:] != row[:-1])) << 40
+        ends = np.maximum.accumulate(base + start + size)
+        first = np.nonzero(np.append(True, (base + start)[1:] > ends[:-1]))[0]
+        last = np.append(first[1:], len(row)) - 1
+        row, start, size = row[first], start[first], ends[last] - base[last] - start[first]
+    return pd.DataFrame({"row": row, "start": start, "size": size})
+
+
 def _later_copies(length: int):
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         out_row, out_start, out_count = [], [], []
@@ -280,7 +295,7 @@ def _later_copies(length: int):
                     out_row.append(row)
                     out_start.append(start)
                     out_count.append(length)
-        return pd.DataFrame({"row": out_row, "start": out_start, "size": out_count}, dtype="int64")
+        return _merged(out_row, out_start, out_count)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
