@@ -42,31 +42,31 @@ def test_facts_drop_orphans_and_keep_payments_of_orders_without_items(built_firs
 
 
 def test_monthly_ticket_rounds_half_up_and_keeps_empty_months(built_first):
-    got = _rows(analytics.monthly_avg_ticket(built_first.fact_order_item, built_first.dim_date), "year", "month", "ticket_medio")
+    got = _rows(analytics.monthly_avg_ticket(wh.fold_items(built_first.feed)), "year", "month", "ticket_medio")
     assert got == [(2017, 1, Decimal("92.51")), (2017, 2, None)]
 
 
 def test_top_categories_groups_missing_and_untranslated(built_first):
-    got = _rows(analytics.top_categories(built_first.fact_order_item, built_first.dim_product), "category_name_en", "receita")
+    got = _rows(analytics.top_categories(wh.fold_items(built_first.feed), wh.fold_dimension(wh.PRODUCT, built_first.feed)), "category_name_en", "receita")
     assert got == [("home", Decimal("110.00")), (None, Decimal("75.01"))]
 
 
 def test_delivery_days_weigh_items(built_first):
-    assert analytics.avg_delivery_days(built_first.fact_order_item).first().media_dias == 7.0
+    assert analytics.avg_delivery_days(wh.fold_items(built_first.feed)).first().media_dias == 7.0
 
 
 def test_seller_revenue_drops_items_with_null_money(built_first):
-    got = _rows(analytics.seller_revenue(built_first.fact_order_item, built_first.dim_seller), "seller_id", "receita")
+    got = _rows(analytics.seller_revenue(wh.fold_items(built_first.feed)), "seller_id", "receita")
     assert got == [("s1", Decimal("135.01")), ("s2", Decimal("50.00"))]
 
 
 def test_abc_curve(built_first):
-    got = _rows(analytics.seller_abc_curve(built_first.fact_order_item, built_first.dim_seller), "seller_id", "rank", "abc_class")
+    got = _rows(analytics.seller_abc_curve(wh.fold_items(built_first.feed)), "seller_id", "rank", "abc_class")
     assert got == [("s1", 1, "A"), ("s2", 2, "C")]
 
 
 def test_completeness_reads_the_warehouse(built_first):
-    got = dict(_rows(quality.completeness(built_first), "feature", "completeness_pct"))
+    got = dict(_rows(quality.completeness(built_first.feed), "feature", "completeness_pct"))
     assert got == {
         "dim_customer.city": 75.0,
         "dim_customer.state": 75.0,
@@ -242,7 +242,7 @@ def test_completeness_after_the_last_load_equals_the_warehouse_completeness(spar
     by_load = quality.completeness_by_load(feed).collect()
     last = max(r.extract_date for r in by_load)
     got = {r.feature: r.completeness_pct for r in by_load if r.extract_date == last}
-    want = dict(_rows(quality.completeness(wh.build_warehouse(feed)), "feature", "completeness_pct"))
+    want = dict(_rows(quality.completeness(feed), "feature", "completeness_pct"))
     assert got == want
     first = {r.feature: r.completeness_pct for r in by_load if r.extract_date == FIRST}
     assert first["dim_customer.city"] == 75.0 and first["fact_order_item.price"] == 100.0

@@ -24,8 +24,7 @@ def keyed(spark):
 
 
 @pytest.mark.parametrize("parts", [1, 7, 31])
-@pytest.mark.parametrize("single_task_rows", [None, 10_000])
-def test_numbering_equals_a_global_row_number(spark, keyed, parts, single_task_rows):
+def test_numbering_equals_a_global_row_number(spark, keyed, parts):
     want = {
         (r.batch, r.key): (r.n, r.cum)
         for r in keyed.select(
@@ -37,7 +36,7 @@ def test_numbering_equals_a_global_row_number(spark, keyed, parts, single_task_r
     }
     got = number_rows(
         keyed.repartition(parts), ["batch", "key"], "n", start=100,
-        running_sums={"cum": "amount"}, single_task_rows=single_task_rows,
+        running_sums={"cum": "amount"},
     ).collect()
     assert len(got) == len(want)
     for r in got:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from vitrine import queries
 from vitrine.plans import analytics, quality
 from vitrine.plans import warehouse as wh
 from vitrine.sources.feed import Feed
@@ -32,10 +34,10 @@ def built(feed):
 
 
 PLANS = {
-    "monthly_avg_ticket": lambda f, w: analytics.monthly_avg_ticket(w.fact_order_item, w.dim_date),
-    "top_categories": lambda f, w: analytics.top_categories(w.fact_order_item, w.dim_product),
-    "seller_revenue": lambda f, w: analytics.seller_revenue(w.fact_order_item, w.dim_seller),
-    "seller_abc_curve": lambda f, w: analytics.seller_abc_curve(w.fact_order_item, w.dim_seller),
+    "monthly_avg_ticket": lambda f, w: analytics.monthly_avg_ticket(wh.fold_items(w.feed)),
+    "top_categories": lambda f, w: analytics.top_categories(wh.fold_items(w.feed), wh.fold_dimension(wh.PRODUCT, w.feed)),
+    "seller_revenue": lambda f, w: analytics.seller_revenue(wh.fold_items(w.feed)),
+    "seller_abc_curve": lambda f, w: analytics.seller_abc_curve(wh.fold_items(w.feed)),
     "item_rows": lambda f, w: wh.item_rows(f),
     "uniqueness": lambda f, w: quality.uniqueness(f),
     "validity": lambda f, w: quality.validity(f),
@@ -52,6 +54,15 @@ def test_plan_has_no_python_and_no_all_pairs_join(feed, built, name):
         assert op not in text, (name, op)
 
 
+@pytest.mark.parametrize("name", [
+    "monthly_avg_ticket", "monthly_avg_ticket_approx", "top_categories", "avg_delivery_days",
+    "seller_revenue", "seller_monthly_revenue", "dq_completeness",
+])
+def test_reports_number_and_store_nothing(spark, data_root, name):
+    text = plan_text(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+    assert "ExistingRDD" not in text and not re.search(r"_sk\b", text)
+
+
 def test_rule_reports_read_only_their_columns(feed):
     text = plan_text(quality.price_positive(feed))
     schemas = [line for line in text.splitlines() if "ReadSchema" in line]

@@ -55,15 +55,15 @@ WAREHOUSE_REPORTS = {
     "dim_product": lambda w: w.dim_product,
     "fact_order_item": lambda w: w.fact_order_item,
     "fact_payment": lambda w: w.fact_payment,
-    "monthly_avg_ticket": lambda w: analytics.monthly_avg_ticket(w.fact_order_item, w.dim_date),
-    "top_categories": lambda w: analytics.top_categories(w.fact_order_item, w.dim_product),
-    "avg_delivery_days": lambda w: analytics.avg_delivery_days(w.fact_order_item),
-    "seller_revenue": lambda w: analytics.seller_revenue(w.fact_order_item, w.dim_seller),
-    "seller_abc_curve": lambda w: analytics.seller_abc_curve(w.fact_order_item, w.dim_seller),
-    "seller_monthly_revenue": lambda w: analytics.seller_monthly_revenue(w.fact_order_item, w.dim_seller, w.dim_date),
-    "dq_completeness": lambda w: quality.completeness(w),
+    "monthly_avg_ticket": lambda w: analytics.monthly_avg_ticket(wh.fold_items(w.feed)),
+    "top_categories": lambda w: analytics.top_categories(wh.fold_items(w.feed), wh.fold_dimension(wh.PRODUCT, w.feed)),
+    "avg_delivery_days": lambda w: analytics.avg_delivery_days(wh.fold_items(w.feed)),
+    "seller_revenue": lambda w: analytics.seller_revenue(wh.fold_items(w.feed)),
+    "seller_abc_curve": lambda w: analytics.seller_abc_curve(wh.fold_items(w.feed)),
+    "seller_monthly_revenue": lambda w: analytics.seller_monthly_revenue(wh.fold_items(w.feed)),
+    "dq_completeness": lambda w: quality.completeness(w.feed),
     "dq_suite": lambda w: quality.summary(
-        quality.completeness(w),
+        quality.completeness(w.feed),
         quality.uniqueness(w.feed),
         quality.validity(w.feed),
         quality.consistency(w.feed),
@@ -71,7 +71,7 @@ WAREHOUSE_REPORTS = {
     ),
     "dq_findings_below_target": lambda w: quality.findings_below_target(
         quality.summary(
-            quality.completeness(w),
+            quality.completeness(w.feed),
             quality.uniqueness(w.feed),
             quality.validity(w.feed),
             quality.consistency(w.feed),
@@ -96,8 +96,8 @@ def test_every_reference_file_names_a_query():
 
 
 def test_approximate_ticket_is_within_two_percent(built):
-    exact = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket(built.fact_order_item, built.dim_date).collect()}
-    approx = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket_approx(built.fact_order_item, built.dim_date).collect()}
+    exact = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket(wh.fold_items(built.feed)).collect()}
+    approx = {(r.year, r.month): r.ticket_medio for r in analytics.monthly_avg_ticket_approx(wh.fold_items(built.feed)).collect()}
     assert set(exact) == set(approx)
     for k, v in exact.items():
         if v is None:
@@ -122,6 +122,5 @@ def test_approximate_uniqueness_is_within_two_percent_of_rows(spark, feed_dir):
 
 
 def test_abc_curve_is_empty_without_positive_revenue(spark):
-    fact = spark.createDataFrame([(1, None, None)], "seller_sk int, price decimal(12,2), freight_value decimal(12,2)")
-    sellers = spark.createDataFrame([(1, "s1")], "seller_sk int, seller_id string")
-    assert analytics.seller_abc_curve(fact, sellers).count() == 0
+    items = spark.createDataFrame([("s1", None, None)], "seller_id string, price decimal(12,2), freight_value decimal(12,2)")
+    assert analytics.seller_abc_curve(items).count() == 0

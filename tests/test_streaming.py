@@ -83,3 +83,34 @@ def test_following_warehouse_equals_the_rebuild(spark, scratch):
     rebuilt = wh.build_warehouse(landed_feed(spark, f"{scratch}/landing", f"{scratch}/src/raw_category_translation.parquet"))
     assert {r.changed_rows for r in load.compare_states(spark, rebuilt, stored).collect()} == {0}
     assert {r.table_name: r.row_count for r in follower.row_counts().collect()}["fact_order_item"] == 4
+
+
+def test_late_rows_reach_a_warehouse_that_has_applied_their_extract(spark, scratch):
+    feed = handmade_feed(spark, f"{scratch}/csv", second=True)
+    lookup = f"{scratch}/src/raw_category_translation.parquet"
+    feed.raw_category_translation.write.parquet(lookup)
+    first = min(load.feed_extract_dates(feed))
+    late = (F.col(EXTRACT) == F.lit(first)) & (F.col("order_id") == feed.raw_order_items.agg(F.min("order_id")).first()[0])
+
+    def land(follower: WarehouseFollower) -> None:
+        for t in EXTRACT_TABLES:
+            land_table(spark, f"{scratch}/src/{t}", t, f"{scratch}/landing", f"{scratch}/ckpt", follower.observe)
+
+    for t in EXTRACT_TABLES:
+        rows = feed.table(t)
+        (rows.filter(~late) if t == "raw_order_items" else rows).write.parquet(f"{scratch}/src/{t}")
+    follower = WarehouseFollower(spark, f"{scratch}/landing", lookup, f"{scratch}/wh")
+    land(follower)
+    follower.finish()
+    assert len(follower.store.applied()) == 2
+    without = follower.store.read("fact_order_item").count()
+
+    feed.raw_order_items.filter(late).write.mode("append").parquet(f"{scratch}/src/raw_order_items")
+    land(WarehouseFollower(spark, f"{scratch}/landing", lookup, f"{scratch}/wh"))
+    # Stopped here, with the late rows landed: the next run still knows what to apply again.
+    restarted = WarehouseFollower(spark, f"{scratch}/landing", lookup, f"{scratch}/wh")
+    assert restarted.store.applied() == set()
+    restarted.finish()
+    assert restarted.store.read("fact_order_item").count() > without
+    diff = load.compare_states(spark, wh.build_warehouse(feed), load.stored_warehouse(restarted.store))
+    assert {r.changed_rows for r in diff.collect()} == {0}

@@ -49,45 +49,22 @@ def _positioned(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     return ranged.checkpoint(eager=True)
 
 
-# Up to this many rows, numbering runs as one sorted task instead of a range-partitioned job.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[Column | str],
     name: str,
     start: int | Column = 0,
     running_sums: dict[str, str] | None = None,
-    single_task_rows: int | None = None,
-    known_count: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = start + 1-based global position of each row in ``order_by`` order.
 
     ``order_by`` must order the rows uniquely. ``running_sums`` maps an output
     column to a numeric input column whose running total (this row included,
     in the same order) is added as well.
-
-    With ``single_task_rows``, the rows are counted first; a set no larger
-    than that bound is numbered by one sorted window task (cheap for the
-    small batches of an incremental load), anything larger takes the
-    distributed path. ``known_count`` (the row count, when the caller has it)
-    saves the counting job.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     running_sums = running_sums or {}
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if single_task_rows is not None and known_count is None:
-        known_count = df.limit(single_task_rows + 1).count()
-    if single_task_rows is not None and known_count <= single_task_rows:
-        # Bounded by the check above: a single ordered task over at most single_task_rows rows.
-        whole = Window.orderBy(*order)
-        out = df.withColumn(name, start_col + F.row_number().over(whole))
-        for out_col, src in running_sums.items():
-            out = out.withColumn(
-                out_col, F.sum(src).over(whole.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            )
-        return out
     positioned = _positioned(df, order)
 
     per_partition = positioned.groupBy(_PID).agg(

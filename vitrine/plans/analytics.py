@@ -1,12 +1,16 @@
-"""Business questions answered over the warehouse.
+"""Business questions answered over the order items and products of the warehouse.
+
+``items`` and ``products`` name customers, sellers and products by their own
+ids (see ``fold_items`` and ``fold_dimension``): no report returns a surrogate
+key, so none is numbered or joined for it.
 
 Revenue is ``price + freight_value`` of an item; an item with either value NULL
 adds nothing to a sum, and a group whose sum has no terms is NULL. No query
 filters on order status. Rankings put NULL revenue first (as a descending SQL
 sort does) and break ties by name.
 
-Facts are aggregated on their surrogate keys before they meet a dimension, so
-the join carries one row per key instead of one per item.
+Items are summed per product before they meet the products, so that join
+carries one row per product instead of one per item.
 """
 
 from __future__ import annotations
@@ -18,29 +22,27 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.rates import money_ratio_half_up
 from vitrine.operators.distinct import distinct_per_group
-from vitrine.operators.joins import lookup_join
 from vitrine.operators.sequence import number_rows
 
 
-
 def revenue():
     """Item revenue: price plus freight (NULL when either is NULL)."""
     return F.col("price") + F.col("freight_value")
 
 
-def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def _by_month(items: DataFrame) -> DataFrame:
+    """Items with the year and month of their purchase; those without a purchase date are left out."""
+    day = F.col("purchase_date_id")
+    return items.filter(day.isNotNull()).withColumns({"year": F.year(day), "month": F.month(day)})
+
+
+def monthly_avg_ticket(items: DataFrame) -> DataFrame:
     """Revenue per distinct order for each purchase (year, month), exact, 2 decimals.
 
-    Items with a NULL purchase date leave through the inner join with the
-    calendar. Orders are pre-aggregated per month first, so the distinct count
-    is a plain count of one row per (month, order).
+    Orders are pre-aggregated per month first, so the distinct count is a plain
+    count of one row per (month, order).
     """
-    dated = lookup_join(
-        fact.select("order_id", "purchase_date_id", "price", "freight_value"),
-        dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
-        "purchase_date_id",
-    )
-    per_order = dated.groupBy("year", "month", "order_id").agg(F.sum(revenue()).alias("rev"))
+    per_order = _by_month(items).groupBy("year", "month", "order_id").agg(F.sum(revenue()).alias("rev"))
     per_month = per_order.groupBy("year", "month").agg(
         F.sum("rev").alias("rev"), F.count(F.lit(1)).alias("orders")
     )
@@ -51,17 +53,13 @@ def monthly_avg_ticket(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
-def monthly_avg_ticket_approx(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def monthly_avg_ticket_approx(items: DataFrame) -> DataFrame:
     """Monthly ticket with an estimated distinct-order count.
 
     Orders are counted by one sketch per month, built before the shuffle. The
     revenue sum stays exact; only the divisor is estimated.
     """
-    dated = lookup_join(
-        fact.select("order_id", "purchase_date_id", "price", "freight_value"),
-        dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
-        "purchase_date_id",
-    )
+    dated = _by_month(items)
     revenue_per_month = dated.groupBy("year", "month").agg(F.sum(revenue()).alias("rev"))
     orders = distinct_per_group(dated, ["year", "month"], F.col("order_id"))
     per_month = revenue_per_month.join(orders, ["year", "month"])
@@ -76,19 +74,19 @@ def _ranked(df: DataFrame, name: str) -> DataFrame:
     return df.orderBy(F.desc_nulls_first("receita"), F.asc_nulls_first(name))
 
 
-def top_categories(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
+def top_categories(items: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` English categories with most revenue; NULL (untranslated) is one group."""
-    per_product = fact.groupBy("product_sk").agg(F.sum(revenue()).alias("receita"))
-    joined = per_product.join(dim_product.select("product_sk", "category_name_en"), "product_sk")
+    per_product = items.groupBy("product_id").agg(F.sum(revenue()).alias("receita"))
+    joined = per_product.join(products.select("product_id", "category_name_en"), "product_id")
     per_category = joined.groupBy("category_name_en").agg(
         F.sum("receita").cast("decimal(38,2)").alias("receita")
     )
     return _ranked(per_category, "category_name_en").limit(k)
 
 
-def avg_delivery_days(fact: DataFrame) -> DataFrame:
+def avg_delivery_days(items: DataFrame) -> DataFrame:
     """Mean days from purchase to delivery over items with both dates; unrounded."""
-    dated = fact.filter(
+    dated = items.filter(
         F.col("delivered_customer_date_id").isNotNull() & F.col("purchase_date_id").isNotNull()
     )
     return dated.agg(
@@ -96,17 +94,16 @@ def avg_delivery_days(fact: DataFrame) -> DataFrame:
     )
 
 
-def seller_revenue(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def _revenue_per_seller(items: DataFrame) -> DataFrame:
+    return items.groupBy("seller_id").agg(F.sum(revenue()).cast("decimal(38,2)").alias("receita"))
+
+
+def seller_revenue(items: DataFrame) -> DataFrame:
     """Revenue per seller, highest first, no limit."""
-    per_sk = fact.groupBy("seller_sk").agg(F.sum(revenue()).alias("receita"))
-    joined = per_sk.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk")
-    per_seller = joined.groupBy("seller_id").agg(F.sum("receita").cast("decimal(38,2)").alias("receita"))
-    return _ranked(per_seller, "seller_id")
+    return _ranked(_revenue_per_seller(items), "seller_id")
 
 
-def seller_abc_curve(
-    fact: DataFrame, dim_seller: DataFrame, a: float = 80.0, b: float = 95.0
-) -> DataFrame:
+def seller_abc_curve(items: DataFrame, a: float = 80.0, b: float = 95.0) -> DataFrame:
     """ABC (Pareto) classes of sellers by cumulative revenue share.
 
     Sellers with revenue are ranked by revenue (ties by seller_id); the running
@@ -114,17 +111,17 @@ def seller_abc_curve(
     seller is A up to ``a`` percent, B up to ``b``, else C. An empty output
     results when total revenue is not positive.
     """
-    sellers = seller_revenue(fact, dim_seller).filter(F.col("receita").isNotNull())
-    total = sellers.agg(F.sum("receita")).first()[0]  # one scalar
-    if total is None or total <= 0:
-        sellers = sellers.limit(0)
-        total = Decimal(1)
     numbered = number_rows(
-        sellers,
+        _revenue_per_seller(items).filter(F.col("receita").isNotNull()),
         [F.desc("receita"), F.asc("seller_id")],
         "rank",
         running_sums={"__cum": "receita"},
     )
+    # One scalar, read from the rows that numbering has stored.
+    total = numbered.agg(F.sum("receita")).first()[0]
+    if total is None or total <= 0:
+        numbered = numbered.limit(0)
+        total = Decimal(1)
     cum = F.col("__cum")
     exact_total = F.lit(total)
     share = cum.cast("double") * 100.0 / float(total)
@@ -141,27 +138,21 @@ def seller_abc_curve(
     ).orderBy("rank")
 
 
-def seller_monthly_revenue(fact: DataFrame, dim_seller: DataFrame, dim_date: DataFrame) -> DataFrame:
+def seller_monthly_revenue(items: DataFrame) -> DataFrame:
     """Revenue, items and distinct orders per seller and purchase month.
 
     The seller's time axis behind the overall ranking. Items are first reduced
     to one row per (seller, month, order) with map-side combining, so a seller
-    holding a large share of the items is summed in parallel before any row
-    meets the seller dimension; items with a NULL purchase date are left out.
+    holding a large share of the items is summed in parallel; items with a NULL
+    purchase date are left out.
     """
-    dated = lookup_join(
-        fact.select("seller_sk", "order_id", "purchase_date_id", "price", "freight_value"),
-        dim_date.select(F.col("date_id").alias("purchase_date_id"), "year", "month"),
-        "purchase_date_id",
-    )
-    per_order = dated.groupBy("seller_sk", "year", "month", "order_id").agg(
+    per_order = _by_month(items).groupBy("seller_id", "year", "month", "order_id").agg(
         F.sum(revenue()).alias("rev"), F.count(F.lit(1)).alias("items")
     )
-    per_month = per_order.groupBy("seller_sk", "year", "month").agg(
+    per_month = per_order.groupBy("seller_id", "year", "month").agg(
         F.sum("rev").alias("rev"), F.sum("items").alias("items"), F.count(F.lit(1)).alias("orders")
     )
-    named = per_month.join(dim_seller.select("seller_sk", "seller_id"), "seller_sk")
-    return named.select(
+    return per_month.select(
         "seller_id",
         F.col("year").cast("short"),
         F.col("month").cast("short"),

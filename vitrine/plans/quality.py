@@ -25,7 +25,7 @@ from vitrine.functions.rates import (
 )
 from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.histogram import equal_width_histogram
-from vitrine.plans.warehouse import CUSTOMER, ITEM_KEYS, PRODUCT, Warehouse, dimension_rows, item_rows
+from vitrine.plans.warehouse import CUSTOMER, ITEM_KEYS, PRODUCT, dimension_rows, fold_dimension, fold_items, item_rows
 from vitrine.schemas import BRAZIL_STATE_CODES, EXTRACT
 from vitrine.sources.feed import Feed
 
@@ -58,12 +58,20 @@ COMPLETENESS_FEATURES = {
 }
 
 
-def completeness(wh: Warehouse) -> DataFrame:
-    """Percent non-NULL of six critical warehouse columns (an empty string is present)."""
+def completeness(feed: Feed) -> DataFrame:
+    """Percent non-NULL of six critical warehouse columns (an empty string is present).
+
+    Surrogate keys play no part, so the folded rows are read without them.
+    """
+    tables = {
+        "fact_order_item": fold_items(feed),
+        "dim_customer": fold_dimension(CUSTOMER, feed),
+        "dim_product": fold_dimension(PRODUCT, feed),
+    }
     parts = []
-    for table in ("fact_order_item", "dim_customer", "dim_product"):
+    for table, rows in tables.items():
         feats = {f: c for f, (t, c) in COMPLETENESS_FEATURES.items() if t == table}
-        agg = wh.table(table).agg(
+        agg = rows.agg(
             *[pass_rate(F.col(c).isNotNull()).alias(f"m{i}") for i, c in enumerate(feats.values())]
         )
         metrics = {f: f"m{i}" for i, f in enumerate(feats)}

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import calendar_columns, to_date
 from vitrine.functions.guards import fail_when
-from vitrine.operators.joins import lookup_join
 from vitrine.operators.merge import (
     any_null,
     coalesce_existing,
@@ -35,7 +34,7 @@ from vitrine.operators.merge import (
     reduce_batch,
     update_existing,
 )
-from vitrine.operators.sequence import SINGLE_TASK_ROWS, number_rows
+from vitrine.operators.sequence import number_rows
 from vitrine.schemas import EXTRACT, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
 
@@ -143,7 +142,7 @@ def _dimension_source(spec: DimensionSpec, feed: Feed) -> DataFrame:
     src = feed.table(spec.source)
     if spec is PRODUCT:
         # Exact-match lookup of the English category; untranslated and NULL stay NULL.
-        src = lookup_join(src, feed.raw_category_translation, "product_category_name", "left")
+        src = src.join(feed.raw_category_translation, "product_category_name", "left")
     return src
 
 
@@ -165,11 +164,14 @@ def _finish_dimension(spec: DimensionSpec, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def fold_dimension(spec: DimensionSpec, feed: Feed) -> DataFrame:
+    """Natural key and attributes after every extract of the feed, folded in one aggregation."""
+    return fold_coalesce(dimension_rows(spec, feed), [spec.key], list(spec.attributes), E, first_col=FIRST)
+
+
 def build_dimension(spec: DimensionSpec, feed: Feed) -> DataFrame:
-    """The dimension after every extract of the feed, folded in one aggregation."""
-    rows = dimension_rows(spec, feed)
-    merged = fold_coalesce(rows, [spec.key], list(spec.attributes), E, first_col=FIRST)
-    numbered = number_rows(merged, [FIRST, spec.key], spec.sk)
+    """The dimension after every extract of the feed."""
+    numbered = number_rows(fold_dimension(spec, feed), [FIRST, spec.key], spec.sk)
     return _finish_dimension(spec, numbered)
 
 
@@ -187,8 +189,7 @@ def _numbered_new(
     ``new_count`` is the number of new keys when the caller already knows it.
     """
     n = fresh.count() if new_count is None else new_count
-    numbered = number_rows(fresh, order, sk, start, single_task_rows=SINGLE_TASK_ROWS, known_count=n)
-    return numbered, start + n
+    return number_rows(fresh, order, sk, start), start + n
 
 
 def upsert_dimension(
@@ -336,14 +337,18 @@ def _finish(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def fold_items(feed: Feed) -> DataFrame:
+    """Items with their natural keys after every extract: frozen columns from first use, four updatable from last."""
+    return fold_update_columns(
+        item_rows(feed), list(ITEM_KEYS), list(ITEM_FROZEN), list(ITEM_UPDATABLE), E, FIRST, LAST
+    )
+
+
 def build_fact_order_item(
     feed: Feed, dim_customer: DataFrame, dim_seller: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
-    """Item fact after every extract: frozen columns from first use, four updatable from last."""
-    folded = fold_update_columns(
-        item_rows(feed), list(ITEM_KEYS), list(ITEM_FROZEN), list(ITEM_UPDATABLE), E, FIRST, LAST
-    )
-    with_keys = _attach_surrogates(folded, dim_customer, dim_seller, dim_product)
+    """The folded items with the dimensions' surrogate keys and their own."""
+    with_keys = _attach_surrogates(fold_items(feed), dim_customer, dim_seller, dim_product)
     numbered = number_rows(with_keys, [FIRST, *ITEM_KEYS], "fact_id")
     return _finish("fact_order_item", numbered)
 

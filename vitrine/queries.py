@@ -44,37 +44,32 @@ def _warehouse(spark: SparkSession, root: str) -> wh.Warehouse:
 
 
 def monthly_avg_ticket(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.monthly_avg_ticket(w.fact_order_item, w.dim_date)
+    return analytics.monthly_avg_ticket(wh.fold_items(_feed(spark, root)))
 
 
 def monthly_avg_ticket_approx(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.monthly_avg_ticket_approx(w.fact_order_item, w.dim_date)
+    return analytics.monthly_avg_ticket_approx(wh.fold_items(_feed(spark, root)))
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.top_categories(w.fact_order_item, w.dim_product)
+    feed = _feed(spark, root)
+    return analytics.top_categories(wh.fold_items(feed), wh.fold_dimension(wh.PRODUCT, feed))
 
 
 def avg_delivery_days(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.avg_delivery_days(_warehouse(spark, root).fact_order_item)
+    return analytics.avg_delivery_days(wh.fold_items(_feed(spark, root)))
 
 
 def seller_revenue(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.seller_revenue(w.fact_order_item, w.dim_seller)
+    return analytics.seller_revenue(wh.fold_items(_feed(spark, root)))
 
 
 def seller_abc_curve(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.seller_abc_curve(w.fact_order_item, w.dim_seller)
+    return analytics.seller_abc_curve(wh.fold_items(_feed(spark, root)))
 
 
 def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    w = _warehouse(spark, root)
-    return analytics.seller_monthly_revenue(w.fact_order_item, w.dim_seller, w.dim_date)
+    return analytics.seller_monthly_revenue(wh.fold_items(_feed(spark, root)))
 
 
 # ------------------------------------------------------------------ warehouse
@@ -258,7 +253,7 @@ def warehouse_rerun_same_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return quality.completeness(_warehouse(spark, root))
+    return quality.completeness(_feed(spark, root))
 
 
 def dq_completeness_by_load(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +339,7 @@ def dq_on_time_metric(spark: SparkSession, root: str) -> DataFrame:
 def _reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     feed = _feed(spark, root)
     return {
-        "completeness": quality.completeness(wh.build_warehouse(feed)),
+        "completeness": quality.completeness(feed),
         "uniqueness": quality.uniqueness(feed),
         "validity": quality.validity(feed),
         "consistency": quality.consistency(feed),

@@ -107,7 +107,7 @@ class Version:
     segments: dict = field(default_factory=dict)  # segment (None = whole table) -> folder
 
     def paths(self) -> list[str]:
-        return list(self.segments.values())
+        return [p for p in self.segments.values() if p]
 
 
 class WarehouseStore:
@@ -125,6 +125,7 @@ class WarehouseStore:
         "extract_date date, committed_at timestamp"
     )
     _EXTRACT_MARK = "*"
+    _UNDONE = "undone"
 
     def __init__(self, spark: SparkSession, root: str, segment_keys: int = SEGMENT_KEYS):
         self.spark = spark
@@ -138,12 +139,17 @@ class WarehouseStore:
             self._log = [] if df is None else sorted(df.collect(), key=lambda r: (r.version, r.segment is not None))
         return self._log
 
-    def versions(self) -> dict[str, Version]:
-        """Current state of each table; a whole-table entry replaces every segment."""
+    def versions(self, before=None) -> dict[str, Version]:
+        """Current state of each table; a whole-table entry replaces every segment.
+
+        ``before`` leaves out what this extract and later ones wrote.
+        """
         current: dict[str, Version] = {}
         for r in sorted(self._entries(), key=lambda r: (r.version, r.segment is not None)):
             if r.table_name == self._EXTRACT_MARK:
                 continue
+            if before is not None and r.extract_date is not None and r.extract_date >= before:
+                continue
             v = current.setdefault(r.table_name, Version(0, 0))
             if r.segment is None:
                 v.segments = {None: r.path}
@@ -153,9 +159,52 @@ class WarehouseStore:
                 v.version, v.high_water = r.version, r.high_water or 0
         return current
 
+    def _marks(self) -> list:
+        marks = [r for r in self._entries() if r.table_name == self._EXTRACT_MARK]
+        return sorted(marks, key=lambda r: r.version)
+
+    def next_mark(self) -> int:
+        return 1 + max((r.version for r in self._marks()), default=0)
+
+    def _applied_in_order(self) -> list:
+        done: dict = {}
+        for r in self._marks():
+            done.pop(r.extract_date, None)
+            if r.path != self._UNDONE:
+                done[r.extract_date] = r.version
+        return list(done)
+
     def applied(self) -> set:
-        """Extracts whose six tables were all written and committed."""
-        return {r.extract_date for r in self._entries() if r.table_name == self._EXTRACT_MARK}
+        """Extracts whose six tables were all written and committed, and not undone since."""
+        return set(self._applied_in_order())
+
+    def go_back_before(self, extract_date) -> bool:
+        """Undo ``extract_date`` and every later extract; False if none of them was applied.
+
+        The tables point to the folders they had before again, in one append to
+        the log; no rows are read or written. Needs extracts that were applied
+        in ascending order, as an earlier extract applied late is part of what
+        the others left behind.
+        """
+        order = self._applied_in_order()
+        undone = [e for e in order if e >= extract_date]
+        if not undone:
+            return False
+        if order != sorted(order):
+            raise ValueError(f"{self.root}: extracts were not applied in ascending order, so none can be undone")
+        last_kept = max((e for e in order if e < extract_date), default=None)
+        now = dt.datetime.now()
+        current, earlier = self.versions(), self.versions(before=extract_date)
+        rows = []
+        for table, state in earlier.items():
+            # The whole-table entry comes first and clears the later segments.
+            folders = {None: state.segments.get(None, "")} | state.segments
+            version = current[table].version + 1
+            rows += [(table, version, s, path, state.high_water, last_kept, now) for s, path in folders.items()]
+        mark = self.next_mark()
+        rows += [(self._EXTRACT_MARK, mark, None, self._UNDONE, 0, e, now) for e in undone]
+        self._publish(rows)
+        return True
 
     def exists(self, table: str) -> bool:
         return table in self.versions()
@@ -270,6 +319,6 @@ class Transaction:
                 if base is None or base.segments.get(segment) != path:
                     rows.append((t, v.version, segment, path, v.high_water, extract_date, now))
         if extract_date is not None:
-            rows.append((self.store._EXTRACT_MARK, 0, None, "", 0, extract_date, now))
+            rows.append((self.store._EXTRACT_MARK, self.store.next_mark(), None, "", 0, extract_date, now))
         self.store._publish(rows)
         self.pending = {}

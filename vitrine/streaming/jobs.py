@@ -54,6 +54,12 @@ class WarehouseFollower:
     one at a time in ascending order by the incremental loader, whose commit
     log also records which extracts are done, so a restart neither skips nor
     repeats an extract.
+
+    Rows that land for an applied extract, or for one before it, take the
+    warehouse back to its state before that extract. The undone extracts are
+    applied again when the input has ended, so input in any order applies each
+    extract at most twice. A micro-batch is reported before its stream counts
+    it as done, so a stop in between loses no late row.
     """
 
     def __init__(self, spark: SparkSession, landing: str, lookup_path: str, base: str):
@@ -63,6 +69,7 @@ class WarehouseFollower:
         self.store = WarehouseStore(spark, f"{base}/warehouse")
         self.staging = Staging(spark, f"{base}/staging")
         self.latest: dict[str, object] = {}
+        self.out_of_order = False
         self.store.create_missing()
 
     def observe(self, table: str, touched: list) -> None:
@@ -70,12 +77,15 @@ class WarehouseFollower:
             top = max(touched)
             if table not in self.latest or top > self.latest[table]:
                 self.latest[table] = top
-        if len(self.latest) == len(EXTRACT_TABLES):
+            if self.store.go_back_before(min(touched)):
+                self.out_of_order = True
+        if len(self.latest) == len(EXTRACT_TABLES) and not self.out_of_order:
             self._apply(before=min(self.latest.values()))
 
     def finish(self) -> None:
         """The input has ended: every landed extract is complete."""
         self._apply(before=None)
+        self.out_of_order = False
 
     def _apply(self, before) -> None:
         feed = landed_feed(self.spark, self.landing, self.lookup_path)
