@@ -71,3 +71,24 @@ def test_words_that_disclose_an_entity_are_found_and_masked(spark):
     assert " [TERM] [EMAIL] common" in clean[0].text and clean[9].text == texts[9]
     assert clean[None].text == "[EMAIL]" and clean[200].text is None and clean[0].spans == "clash"
     assert privacy.find_personal_data(docs.filter(F.lit(False))).count() == 0
+
+
+def test_disclosing_words_count_in_whole_texts_and_are_masked_everywhere(spark):
+    rng = random.Random(9)
+    common = [f"common{chr(97 + i)}" for i in range(20)]
+
+    def some(n):
+        return " ".join(rng.choice(common) for _ in range(n))
+
+    texts = [some(60) for _ in range(200)]
+    for i in range(5):
+        # Far from the address: a name, a word of two letters and a number.
+        texts[i] = f"Zanzibar {some(20)} ann@ex.org {some(20)} Xu, 7741 {some(3)} zanzibar"
+    texts[5] += " ZANZIBAR."
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.remove_personal_data(docs).collect()}
+    for i in range(5):
+        want = texts[i].replace("ann@ex.org", "[EMAIL]")
+        assert clean[i] == re.sub("Zanzibar|zanzibar|Xu|7741", "[TERM]", want)
+    assert clean[5] == texts[5].replace("ZANZIBAR", "[TERM]")
+    assert all(clean[i] == texts[i] for i in range(6, 200))

@@ -1,13 +1,15 @@
 """Find personal data and the words that give it away, and mask both.
 
-Addresses and numbers are found by their form. A word near one of them can
-still reveal it when it stands in few other places. Following information
+Addresses and numbers are found by their form. A word in the same text can
+still reveal one when it stands in few other texts. Following information
 theory, the corpus tells how much: with N documents, n holding the entity, t
 the word and b both, the word discloses
 
     PMI / IC = log(N b / (n t)) / log(N / n)
 
 of the entity's information, from 0 (independent) to 1 (the word implies it).
+A word that discloses any entity is masked wherever it stands, since it would
+give the entity away in texts that don't name it too.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
-# Words on either side of an entity that are weighed against it.
+# Words on either side of an entity that tell one of its surroundings from another.
 NEAR_WORDS = 8
 # Different surroundings in which a word must meet an entity before the corpus says anything about them.
 MIN_SUPPORT = 3
@@ -36,7 +38,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+_WORD = re.compile(r"[^\W_]+")
+_LONG_WORD = re.compile(r"[^\W\d_]{3,}")
 
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -82,70 +85,107 @@ def spell(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _nearby(text: str, spans: list[Span]) -> list[tuple[str, str, int, int, int]]:
-    """(entity, word, start, end, surroundings) for the words around each span, other spans left out."""
-    out = []
+def _blanked(text: str, spans: list[Span]) -> str:
+    """``text`` with spaces in the place of its spans."""
+    out, done = [], 0
+    for start, _, end in spans:
+        out += [text[done:start], " " * (end - max(done, start))]
+        done = max(done, end)
+    return "".join(out) + text[done:]
+
+
+def _entities(text: str, rest: str, spans: list[Span]) -> dict[str, int]:
+    """The different entities of a text, each with a hash of the words around one of its places."""
+    out: dict[str, int] = {}
     for start, kind, end in spans:
         entity = f"{KINDS[kind]}:{''.join(filter(str.isalnum, text[start:end])).lower()}"
         # A window of characters bounds the work; words of any sensible length fit.
-        low = max(0, start - 24 * NEAR_WORDS)
-        before = list(_WORD.finditer(text, low, start))[-NEAR_WORDS:]
-        after = [m for m, _ in zip(_WORD.finditer(text, end, end + 24 * NEAR_WORDS), range(NEAR_WORDS))]
-        words = [m for m in before + after if not any(s < m.end() and m.start() < e for s, _, e in spans)]
-        around = hashlib.blake2b(" ".join(m[0] for m in words).encode("utf-8", "replace"), digest_size=7)
+        before = _LONG_WORD.findall(rest, max(0, start - 24 * NEAR_WORDS), start)[-NEAR_WORDS:]
+        after = _LONG_WORD.findall(rest, end, end + 24 * NEAR_WORDS)[:NEAR_WORDS]
+        around = hashlib.blake2b(" ".join(before + after).encode("utf-8", "replace"), digest_size=7)
         place = int.from_bytes(around.digest(), "big")
-        out += [(entity, m[0].lower(), m.start(), m.end(), place) for m in words]
+        out[entity] = min(place, out.get(entity, place))
     return out
 
 
+_SPANS = "array<struct<start:int,kind:int,end:int>>"
 _SCAN = (
     "doc_id string, row long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-    "base array<struct<start:int,kind:int,end:int>>, "
-    "near array<struct<entity:string,word:string,start:int,end:int,place:long>>"
+    f"base {_SPANS}, entities array<struct<entity:string,place:long>>, words array<string>"
 )
 
 
+def _as_structs(spans: list[Span]) -> list[dict[str, int]]:
+    return [{"start": s, "kind": k, "end": e} for s, k, e in spans]
+
+
 def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 256):
             part = batch.iloc[at : at + 256]
             rows = []
             for doc_id, row, text in zip(part["doc_id"], part["row"], part["text"]):
-                spans = base_spans(text or "")
+                text = text or ""
+                spans = base_spans(text)
+                rest = _blanked(text, spans)
                 kinds = [k for _, k, _ in spans]
-                near = _nearby(text, spans) if spans else []
                 rows.append((
                     doc_id, row, *(kinds.count(k) for k in range(4)),
                     hashlib.sha256(spell(spans).encode()).hexdigest(),
-                    [{"start": s, "kind": k, "end": e} for s, k, e in spans],
-                    [dict(zip(("entity", "word", "start", "end", "place"), n)) for n in near],
+                    _as_structs(spans),
+                    [{"entity": e, "place": p} for e, p in _entities(text, rest, spans).items()],
+                    list({w.lower() for w in set(_WORD.findall(rest))}),
                 ))
             yield pd.DataFrame(rows, columns=[
-                "doc_id", "row", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "near"
+                "doc_id", "row", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "entities", "words"
             ])
 
 
+def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every place of each text's disclosing words."""
+    term = KINDS.index("term")
+    for batch in batches:
+        more = []
+        for text, words in zip(batch["text"], batch["words"]):
+            wanted = set(words)
+            more.append(_as_structs([
+                (m.start(), term, m.end())
+                for m in _WORD.finditer(_blanked(text, base_spans(text)))
+                if m[0].lower() in wanted
+            ]))
+        yield pd.DataFrame({"row": batch["row"], "more": more})
+
+
 def _row_key(id_col: str, text_col: str):
     """Names a row by its id and text; repeated rows share their findings."""
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
-def disclosing_words(near: DataFrame, texts: DataFrame, text_col: str) -> DataFrame:
+def disclosing_words(found: DataFrame) -> DataFrame:
     """(entity, word, disclosure) for the words that reveal more than ``MAX_DISCLOSURE`` of an entity.
 
-    ``near`` has entity, word, row and place. Equal surroundings, as in copied
-    passages, count as one piece of evidence.
+    ``found`` has one row per text with its different entities and words. Equal
+    surroundings, as in copied passages, count as one piece of evidence.
     """
-    met = near.groupBy("entity", "word").agg(F.count_distinct("place").alias("support"), F.count_distinct("row").alias("both"))
-    met = stored(met.filter(F.col("support") >= MIN_SUPPORT), "words")
-    holders = near.groupBy("entity").agg(F.count_distinct("row").alias("holders"))
+    held = found.filter(F.size("entities") > 0).select(F.explode("entities").alias("e"), "words").select("e.*", "words")
+    # An entity with too few surroundings can't meet any word in enough of them.
+    known = stored(
+        held.groupBy("entity")
+        .agg(F.count(F.lit(1)).alias("holders"), F.count_distinct("place").alias("places"))
+        .filter(F.col("places") >= MIN_SUPPORT),
+        "entities",
+    )
+    met = (
+        held.join(known.select("entity"), "entity")
+        .select("entity", "place", F.explode("words").alias("word"))
+        .groupBy("entity", "word")
+        .agg(F.count(F.lit(1)).alias("both"), F.count_distinct("place").alias("support"))
+        .filter(F.col("support") >= MIN_SUPPORT)
+    )
     # Counted per word over all documents before the join, so a frequent word is one row by then.
-    words = F.array_distinct(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+"))
-    spread = texts.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
-    total = F.lit(texts.count())
-    joined = met.join(holders, "entity").join(spread, "word", "left")
-    joined = joined.withColumn("texts", F.greatest(F.coalesce("texts", "both"), "both"))
-    shares = joined.withColumn(
+    spread = found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    total = F.lit(found.count())
+    shares = met.join(known, "entity").join(spread, "word").withColumn(
         "disclosure",
         F.when(F.col("holders") < total, F.log(total * F.col("both") / (F.col("holders") * F.col("texts"))) / F.log(total / F.col("holders"))),
     )
@@ -153,7 +193,7 @@ def disclosing_words(near: DataFrame, texts: DataFrame, text_col: str) -> DataFr
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts and spans of personal data in every row, and of the words that disclose it.
+    """Counts and spans of personal data in every row, and of all words that disclose any of it.
 
     Returns doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the spans
     found by form), spans (all, "kind:start:end" joined by commas, in code
@@ -163,15 +203,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Ids travel as text: pandas would turn a nullable number into a float.
     picked = docs.select(F.col(id_col).cast("string").alias("doc_id"), _row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = stored(picked.mapInPandas(_scan, _SCAN), "personal")
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    words = stored(disclosing_words(near, docs.select(text_col), text_col), "disclosing")
-    more = (
-        near.join(words, ["entity", "word"])
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("more"))
-    )
+    words = stored(disclosing_words(found).select("word").distinct(), "disclosing")
+    hits = found.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row").agg(F.collect_set("word").alias("words"))
+    hits = stored(hits, "hits")
+    more = picked.select("row", "text").join(hits, "row").mapInPandas(_locate, f"row long, more {_SPANS}").dropDuplicates(["row"])
     kinds = F.array(*map(F.lit, KINDS))
-    spans = F.array_sort(F.concat("base", F.coalesce("more", F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)"))))
+    spans = F.array_sort(F.concat("base", F.coalesce("more", F.expr(f"cast(array() as {_SPANS})"))))
     text = F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"]))
     return found.join(more, "row", "left").select(
         F.col("doc_id").cast(docs.schema[id_col].dataType).alias("doc_id"),
