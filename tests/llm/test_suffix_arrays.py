@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vitrine.llm import suffix_arrays as sa
@@ -60,3 +61,24 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch):
     want = plain([(t or "").encode() for t in texts])
     assert [got[i] for i in range(len(texts))] == want
     assert sa.remove_repeats(docs.filter(F.lit(False))).count() == 0
+    # The same with every anchor too common for one task.
+    monkeypatch.setattr(sa, "ANCHOR_ROWS", 0)
+    again = {r.doc_id // 2: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in sa.remove_repeats(docs).collect()}
+    assert again == got
+
+
+def first_runs(found):
+    return found.loc[found["row"] == 0, ["key", "start", "count", "met"]].itertuples(index=False)
+
+
+def test_copies_are_not_gathered_by_anchor():
+    rng = random.Random(3)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(600)).encode()
+    texts = pd.DataFrame({"row": range(1000), "doc": range(1000), "text": [text] * 1000})
+    found = pd.concat(sa._find_anchors(100)(iter([texts])))
+    assert (~found["met"]).sum() == 2 * found["key"].nunique()
+    runs = [{"key": k, "start": s, "count": c, "large": False} for k, s, c, _ in first_runs(found)]
+    passages = pd.concat(sa._passages(100)(iter([texts.assign(runs=[runs] * 1000)])))
+    compared = passages[passages["size"] == 0]
+    assert len(compared) == len(runs) and set(compared["row"]) == {0}
+    assert (passages["size"] > 0).sum() == 999

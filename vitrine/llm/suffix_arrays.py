@@ -5,6 +5,10 @@ Every ``length``-byte string of a text belongs to the smallest hash of the
 wherever they stand. Anchors that occur once are dropped. The passages around
 the others are dealt out by anchor into shards; a suffix array and the common
 prefixes of its neighbours show which strings of a shard are equal.
+
+Text that a large part of the corpus shares doesn't gather in one task. Each
+task sends on only the earliest copies of a passage, and the strings of an
+anchor with very many passages are dealt out one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +34,12 @@ SHARD_BYTES = 1 << 16
 _PIECE = 1 << 20
 # A run of strings with one anchor is cut after so many; only periodic text has longer ones.
 _RUN = 2_000
+# Passages of one anchor that are compared in one task; the strings of more are dealt out one by one.
+ANCHOR_ROWS = 1 << 15
+# Anchors or passages that a task remembers having sent on.
+_REMEMBERED = 1 << 16
+# Passages that a task hands back at once.
+_FRAME_ROWS = 1 << 15
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _ODD = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9), np.uint64(0xD6E8FEB86659FD93), np.uint64(0xFF51AFD7ED558CCD)]
 
@@ -144,8 +155,20 @@ def anchors(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int]]
                     yield key, at + s, min(_RUN, end - s)
 
 
+def _has_company(keys: np.ndarray, sent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` need not be counted, since two of the same were or are sent on; and the keys sent on twice."""
+    order = np.argsort(keys, kind="stable")
+    ranked = keys[order]
+    third = np.zeros(len(keys), bool)
+    third[order[2:]] = ranked[2:] == ranked[:-2]
+    met = third | np.isin(keys, sent)
+    twice = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
+    return met, np.union1d(sent, twice) if len(sent) < _REMEMBERED else twice
+
+
 def _find_anchors(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent = np.empty(0, np.int64)
         for batch in batches:
             for at in range(0, len(batch), 128):
                 part = batch.iloc[at : at + 128]
@@ -157,13 +180,14 @@ def _find_anchors(length: int):
                         starts.append(start)
                         counts.append(count)
                     rows += [row] * (len(keys) - before)
-                yield pd.DataFrame({"key": keys, "row": rows, "start": starts, "count": counts})
+                met, sent = _has_company(np.array(keys, np.int64), sent)
+                yield pd.DataFrame({"key": keys, "row": rows, "start": starts, "count": counts, "met": met})
 
     return run
 
 
 def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows sorted by key, those whose key has another row."""
+    """Of rows sorted by key, those whose key has another row, here or (``met``) elsewhere."""
     last, pending = None, None  # the key before this batch, and its row if it has had no company yet
     for batch in batches:
         if not len(batch):
@@ -172,7 +196,7 @@ def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if pending is not None and key[0] == last:
             yield pending
         same = key[1:] == key[:-1]
-        again = np.append(same, False) | np.insert(same, 0, key[0] == last)
+        again = np.append(same, False) | np.insert(same, 0, key[0] == last) | batch["met"].to_numpy()
         yield batch[again]
         last, pending = key[-1], None if again[-1] else batch[-1:]
 
@@ -249,7 +273,9 @@ def _merged(rows: list[int], starts: list[int], sizes: list[int]) -> pd.DataFram
 
 def _later_copies(length: int):
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
-        out_row, out_start, out_count = [], [], []
+        known = rows["size"] > 0
+        out_row, out_start, out_count = (rows.loc[known, c].tolist() for c in ("row", "start", "size"))
+        rows = rows[~known]
         passages, owners = [], []
         rows = rows.sort_values(["key", "doc", "row", "start"]).drop_duplicates(["row", "start"])
         columns = (rows[c].tolist() for c in ("key", "doc", "row", "start", "passage"))
@@ -313,20 +339,61 @@ def _later_copies(length: int):
     return run
 
 
+class _Earliest(dict):
+    """The earliest place at which a task has met each passage."""
+
+    def later(self, passage: bytes, place: tuple[int, int, int]) -> bool | None:
+        """Whether an equal passage stands earlier; None if this very place is known."""
+        first = self.get(passage)
+        if first is not None and first <= place:
+            return None if first == place else True
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        self[passage] = place
+        return False
+
+
 def _passages(length: int):
-    columns = ["key", "doc", "row", "start", "passage"]
+    """Passages to compare (size 0), and spans already known to repeat earlier ones (size above 0)."""
+    columns = ["key", "doc", "row", "start", "passage", "size"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        earliest = _Earliest()
+        found, copies = [], []
+
+        def send(key: int, doc: int, row: int, start: int, passage: bytes) -> None:
+            later = earliest.later(passage, (doc, row, start))
+            if later:
+                copies.append((row, start, len(passage)))
+            elif later is False:
+                found.append((key, doc, row, start, passage, 0))
+
+        def frames() -> Iterator[pd.DataFrame]:
+            yield pd.DataFrame(found, columns=columns)
+            if copies:
+                spans = _merged(*map(list, zip(*copies)))
+                # Dealt out by text, not by anchor.
+                yield spans.assign(key=spans["row"], doc=0, passage=b"")[columns]
+            found.clear()
+            copies.clear()
+
         for batch in batches:
-            found, size = [], 0
-            for row, doc, text, runs in zip(batch["row"], batch["doc"], batch["text"], batch["runs"]):
+            for row, doc, text, runs in zip(batch["row"].tolist(), batch["doc"].tolist(), batch["text"], batch["runs"]):
                 text = bytes(text)
-                found += [(r["key"], doc, row, r["start"], text[r["start"] : r["start"] + r["count"] + length - 1]) for r in runs]
-                size += len(text)
-                if size >= _PIECE:
-                    yield pd.DataFrame(found, columns=columns)
-                    found, size = [], 0
-            yield pd.DataFrame(found, columns=columns)
+                for r in runs:
+                    start, count = r["start"], r["count"]
+                    passage = text[start : start + count + length - 1]
+                    if not r["large"]:
+                        send(r["key"], doc, row, start, passage)
+                    elif count > 1 and earliest.later(passage, (doc, row, start)):
+                        copies.append((row, start, len(passage)))
+                    else:
+                        for i in range(count):
+                            string = passage[i : i + length]
+                            send(xxhash.xxh64_intdigest(string) - (1 << 63), doc, row, start + i, string)
+                    if len(found) + len(copies) >= _FRAME_ROWS:
+                        yield from frames()
+            yield from frames()
 
     return run
 
@@ -370,12 +437,16 @@ def remove_repeats(
         F.col(id_col).cast("string").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    runs = "key long, row long, start long, count long"
+    runs = "key long, row long, start long, count long, met boolean"
     found = texts.filter(F.octet_length("text") >= length).select("row", "text").mapInPandas(_find_anchors(length), runs)
-    again = stored(found.repartition("key").sortWithinPartitions("key").mapInPandas(_repeated, runs), "anchors")
-    by_text = again.groupBy("row").agg(F.collect_list(F.struct("key", "start", "count")).alias("runs"))
+    # Anchors known to be repeated are dealt out by text, so a very common one doesn't fill a task.
+    dealt = found.repartition(F.when(F.col("met"), F.col("row")).otherwise(F.col("key"))).sortWithinPartitions("key")
+    again = stored(dealt.mapInPandas(_repeated, runs).drop("met"), "anchors")
+    large = stored(again.groupBy("key").count().filter(F.col("count") > ANCHOR_ROWS).select("key", F.lit(True).alias("large")), "large")
+    marked = again.join(large, "key", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    by_text = marked.groupBy("row").agg(F.collect_list(F.struct("key", "start", "count", "large")).alias("runs"))
     passages = texts.select("row", "doc", "text").join(by_text, "row").mapInPandas(
-        _passages(length), "key long, doc long, row long, start long, passage binary"
+        _passages(length), "key long, doc long, row long, start long, passage binary, size long"
     )
     later = passages.repartition("key").sortWithinPartitions("key").mapInPandas(
         _later_copies(length), "row long, start long, size long"
