@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination as d
@@ -44,13 +43,22 @@ def test_planted_items_are_found_and_clean_texts_left_alone(spark, monkeypatch):
     assert d.contaminated(table, benchmark.filter(F.lit(False))).count() == 0
 
 
-def test_the_index_finds_every_fingerprint_within_the_radius():
-    rng = np.random.default_rng(0)
-    prints = rng.integers(0, 2**63, 50, dtype=np.uint64)
-    queries = prints.copy()
-    for q in range(50):
-        for bit in rng.choice(64, q % 10, replace=False):
-            queries[q] ^= np.uint64(1) << np.uint64(bit)
-    where, items = d.Window(8, list(range(50)), prints).near(queries)
-    want = {(i, j) for i in range(50) for j in range(50) if int(queries[i] ^ prints[j]).bit_count() <= d.RADIUS}
-    assert set(zip(where.tolist(), items.tolist())) == want
+def test_every_copy_above_the_threshold_is_found_wherever_it_was_edited():
+    rng = random.Random(5)
+    found = 0
+    for size in [3, 5, 9, 14, 15, 20, 23, 24, 40, 59, 127, 200]:
+        item = _texts(size, 1, [size])[0].split()
+        matcher = d.Matcher([(7, " ".join(item))])
+        own = d.shingle_counts(item)
+        for at in range(size):
+            for edits in (1, 1 + size // 50, 1 + size // 45):
+                copy = list(item)
+                for k in range(edits):
+                    place = (at + k * rng.randrange(1, 9)) % len(copy)
+                    copy[place : place + rng.randrange(2)] = ["new"] * rng.randrange(2)
+                words = [*_texts(at, 1, [30])[0].split(), *copy, *_texts(at + 1, 1, [size])[0].split()]
+                runs = [d.shingle_similarity(own, d.shingle_counts(words[a : a + size])) for a in range(len(words))]
+                want = [(0, 7, runs.index(max(runs)), max(runs))] if max(runs) >= 0.8 else []
+                assert list(matcher.find([" ".join(words)])) == want
+                found += len(want)
+    assert found > 500

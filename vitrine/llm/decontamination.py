@@ -1,9 +1,8 @@
-"""Find benchmark items inside documents: SimHash windows, then exact shingle similarity.
+"""Find benchmark items inside documents: an index of shingles, then exact similarity.
 
-A document's windows have the size of an item. Their fingerprints are looked up
-in a multi-index: of the four 16-bit blocks of two fingerprints within seven
-bits, at least one differs by one bit at most, so looking for each block and
-its one-bit neighbours finds every fingerprint within the radius.
+A run of words as similar to an item as required holds at least that share of
+the item's shingles (runs of five words). So it holds one of any few shingles
+that make up more than the rest, and looking for those misses no place.
 """
 
 from __future__ import annotations
@@ -21,17 +20,16 @@ from pyspark.sql import functions as F
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 7
-# Item sizes are rounded down to a multiple of this many words; the rest of an item is only verified.
-SIZE_STEP = 8
 # Benchmark items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
-# Words of a document handled at once; longer documents go piece by piece with an overlap.
+# Words whose shingles are looked up at once.
 PIECE_WORDS = 1 << 16
-# Distinct words whose bits are kept by a task.
+# Distinct words whose hashes are kept by a task.
 _CACHE_WORDS = 1 << 17
+# Leading bits of a shingle's hash that tell at once that most are in no item.
+_KNOWN_BITS = 22
 
-_FLIPS = np.array([0] + [1 << b for b in range(16)], np.uint16)
+_FACTORS = np.random.default_rng(9).integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_of(piece: str) -> str:
@@ -78,62 +76,37 @@ class Words(dict):
         return found[found > 0]
 
 
-class Window:
-    """The multi-index of all items of one rounded size."""
-
-    def __init__(self, size: int, items: list[int], prints: np.ndarray):
-        self.size, self.prints = size, prints
-        self.items = np.array(items)
-        blocks = prints[:, None] >> np.arange(0, 64, 16, dtype=np.uint64)[None] & np.uint64(0xFFFF)
-        self.known = np.zeros((4, 1 << 16), bool)
-        self.lists = []
-        for k in range(4):
-            values = (blocks[:, k].astype(np.uint16)[:, None] ^ _FLIPS[None]).ravel()
-            owner = np.repeat(np.arange(len(items)), len(_FLIPS))
-            order = np.argsort(values, kind="stable")
-            self.known[k, values] = True
-            self.lists.append((np.searchsorted(values[order], np.arange((1 << 16) + 1)), owner[order]))
-
-    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position, item) of all pairs within the radius."""
-        blocks = prints.view("<u2").reshape(-1, 4)
-        found = []
-        for k in range(4):
-            at = np.nonzero(self.known[k][blocks[:, k]])[0]
-            starts, owner = self.lists[k]
-            first = starts[blocks[at, k]]
-            n = starts[blocks[at, k].astype(np.int64) + 1] - first
-            where = np.repeat(at, n)
-            own = owner[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)]
-            close = np.bitwise_count(prints[where] ^ self.prints[own]) <= RADIUS
-            found.append(np.stack([where[close], own[close]]))
-        pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pairs[0], self.items[pairs[1]]
-
-
-def _window_size(words: int) -> int:
-    return min(words - words % SIZE_STEP or words, 120)
-
-
-def _prints(hashes: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """(size, SimHash of every run of so many words), for ascending sizes."""
-    # Counts of set bits; a window has at most 120 words, so a byte holds them.
-    one = np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, 64)
-    step = one
-    for width in (1, 2, 4):
-        step = step[:-width] + step[width:]
-    count, size = one, 1
-    for wanted in sizes:
-        if wanted > len(hashes):
-            return
-        if wanted % SIZE_STEP == 0 and size < SIZE_STEP:
-            count, size = step, SIZE_STEP
-        part, more = (step, SIZE_STEP) if size >= SIZE_STEP else (one, 1)
-        while size < wanted:
-            n = len(hashes) - size - more + 1
-            count, size = count[:n] + part[size : size + n], size + more
-        bits = (count > wanted // 2).ravel()
-        yield wanted, np.packbits(bits).view(">u8").astype("<u8")
+def _shingle_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every run of ``n`` words."""
+    size = max(0, len(hashes) - n + 1)
+    mixed = sum(hashes[k : k + size] * _FACTORS[k] for k in range(n))
+    return (mixed ^ (mixed >> np.uint64(31))) * _FACTORS[0]
+
+
+def best_place(item: Counter, size: int, words: list[int], low: int, high: int) -> tuple[float, int]:
+    """(similarity, -start) of the run of ``size`` words most like ``item`` that starts in ``low..high``.
+
+    Runs are cut short by the end of the text; of equal ones the first counts.
+    """
+    n = min(SHINGLE, size)
+    runs = list(zip(*(words[low + i : high + size] for i in range(n))))
+    width, total = size - n + 1, item.total()
+    held, common, best = dict.fromkeys(item, 0), 0, (0.0, 0)
+    for end in range(min(width - 1, len(runs))):
+        if runs[end] in held:
+            held[runs[end]] += 1
+            common += held[runs[end]] <= item[runs[end]]
+    for start in range(min(high - low + 1, len(runs))):
+        end = start + width - 1
+        if end < len(runs) and runs[end] in held:
+            held[runs[end]] += 1
+            common += held[runs[end]] <= item[runs[end]]
+        similarity = common / (total + min(width, len(runs) - start) - common)
+        best = max(best, (similarity, -(low + start)))
+        if runs[start] in held:
+            common -= held[runs[start]] <= item[runs[start]]
+            held[runs[start]] -= 1
+    return best
 
 
 class Matcher:
@@ -142,58 +115,67 @@ class Matcher:
     def __init__(self, items: list[tuple[int, str]]):
         self.items = items
         self._start()
-        sizes: dict[int, list[int]] = {}
-        for i, w in self.words.items():
-            if len(w):
-                sizes.setdefault(_window_size(len(w)), []).append(i)
-        self.windows = {}
-        for n, own in sorted(sizes.items()):
-            prints = [next(_prints(self._hashes(self.words[i][:n]), [n]))[1] for i in own]
-            self.windows[n] = Window(n, own, np.concatenate(prints))
-        self.longest = max(map(len, self.words.values()), default=0)
 
     def _start(self) -> None:
         self.known = Words()
-        self.words = {i: self.known.of(t) for i, t in self.items}
-        self.shingles = {i: shingle_counts(w.tolist()) for i, w in self.words.items()}
+        words = {i: self.known.of(t).tolist() for i, t in self.items}
+        self.sizes = {i: len(w) for i, w in words.items() if w}
+        self.shingles = {i: shingle_counts(words[i]) for i in self.sizes}
+        # By shingle length: the items that each hash leads to, and the leading bits of all hashes.
+        self.index: dict[int, dict[int, list[int]]] = {}
+        spread = Counter(s for own in self.shingles.values() for s in own)
+        for i, own in self.shingles.items():
+            left = own.total()
+            # Shingles of few items lead to few wrong places.
+            for shingle in sorted(own, key=spread.__getitem__):
+                n = len(shingle)
+                key = int(_shingle_hashes(self._hashes(np.array(shingle)), n)[0])
+                self.index.setdefault(n, {}).setdefault(key, []).append(i)
+                left -= own[shingle]
+                if left / own.total() < SIMILARITY:
+                    break
+        self.leading = {}
+        for n, keys in self.index.items():
+            self.leading[n] = np.zeros(1 << _KNOWN_BITS, bool)
+            self.leading[n][[k >> (64 - _KNOWN_BITS) for k in keys]] = True
 
     def _hashes(self, words: np.ndarray) -> np.ndarray:
-        return np.array(self.known.hashes, np.uint64)[words]
+        return np.frombuffer(self.known.hashes, np.uint64)[words]
 
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, float]]:
-        """(text, item, first word, similarity): the best place found of each item in each text."""
+        """(text, item, first word, similarity): the best place of each item in each text."""
         if len(self.known) > _CACHE_WORDS:
             self._start()
-        best: dict[tuple[int, int], tuple[float, int]] = {}
         words = [self.known.of(t) for t in texts]
-        # Short texts are compared as one run of words; a window across two of them fails the check below.
-        run, owners, size = [], [], 0
-        for n, own in enumerate(words):
-            for at in range(0, len(own), PIECE_WORDS):
-                piece = own[at : at + PIECE_WORDS + self.longest]
-                run.append(piece)
-                owners.append((n, at, size))
-                size += len(piece)
-                if size >= PIECE_WORDS:
-                    self._match(run, owners, words, best)
-                    run, owners, size = [], [], 0
-        if size:
-            self._match(run, owners, words, best)
-        for (n, item), (similarity, at) in sorted(best.items()):
-            yield n, item, -at, similarity
-
-    def _match(self, run, owners, words, best) -> None:
-        starts = np.array([o[2] for o in owners])
-        for size, prints in _prints(self._hashes(np.concatenate(run)), list(self.windows)):
-            where, items = self.windows[size].near(prints)
-            piece = np.searchsorted(starts, where, "right") - 1
-            for at, item, p in zip(where.tolist(), items.tolist(), piece.tolist()):
-                n, offset, start = owners[p]
-                at += offset - start
-                held = words[n][at : at + len(self.words[item])].tolist()
-                similarity = shingle_similarity(self.shingles[item], shingle_counts(held))
-                if similarity >= SIMILARITY:
-                    best[n, item] = max(best.get((n, item), (0.0, 0)), (similarity, -at))
+        bounds = np.cumsum([0, *map(len, words)])
+        # Texts are searched as one run of words; a shingle across two of them only costs a comparison.
+        run = np.concatenate([np.empty(0, np.int32), *words])
+        places: dict[tuple[int, int], list[int]] = {}
+        for at in range(0, len(run), PIECE_WORDS):
+            for n, keys in self.index.items():
+                prints = _shingle_hashes(self._hashes(run[at : at + PIECE_WORDS + n - 1]), n)
+                near = np.nonzero(self.leading[n][prints >> np.uint64(64 - _KNOWN_BITS)])[0]
+                owners = np.searchsorted(bounds, near + at, "right") - 1
+                for place, key, text in zip((near + at - bounds[owners]).tolist(), prints[near].tolist(), owners.tolist()):
+                    for item in keys.get(key, ()):
+                        places.setdefault((text, item), []).append(place)
+        for (text, item), found in sorted(places.items()):
+            similarity, at = self._best(item, words[text].tolist(), found)
+            if similarity >= SIMILARITY:
+                yield text, item, -at, similarity
+
+    def _best(self, item: int, words: list[int], found: list[int]) -> tuple[float, int]:
+        """The best run that holds one of the shingles at ``found``."""
+        size, best, spans = self.sizes[item], (0.0, 0), []
+        for place in sorted(found):
+            low = max(0, place - size + min(SHINGLE, size))
+            if spans and low <= spans[-1][1] + 1:
+                spans[-1][1] = place
+            else:
+                spans.append([low, place])
+        for low, high in spans:
+            best = max(best, best_place(self.shingles[item], size, words, low, high))
+        return best
 
 
 @lru_cache(maxsize=1)
