@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination, language, privacy, sentencepiece, simhash
-from vitrine.llm.tables import stored, use_text_batches
+from vitrine.llm.tables import row_key, stored, use_text_batches
 
 # A text is rejected if its likeliest language has less than this mean probability.
 MIN_LANGUAGE_SCORE = 0.4
@@ -19,11 +19,11 @@ MIN_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
     use_text_batches(spark)
-    found = language.predict(docs, language.fit(docs))
+    found = language.predict(docs.withColumn("__row", row_key()), language.fit(docs), id_col="__row")
     bad = (F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)
-    # Stored first: the few rejected ids then need no shuffle of the texts.
+    # Stored first: the few rejected rows then need no shuffle of the texts.
     rejected = stored(found.filter(bad).select(F.col("doc_id").alias("__rejected")).distinct(), "rejected")
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["__rejected"]), "left_anti")
+    return docs.join(rejected, row_key() == F.col("__rejected"), "left_anti")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.tables import row_key
+
 SHINGLE = 5
 SIMILARITY = 0.8
 # Benchmark items compared in one pass over the documents; more items take more passes.
@@ -231,5 +233,5 @@ def contaminated(
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks, docs["doc_id"] == leaks["__leak"], "left_anti")
+    leaks = contaminated(docs.withColumn("__row", row_key()), benchmark, id_col="__row")
+    return docs.join(leaks.select(F.col("doc_id").alias("__leak")).distinct(), row_key() == F.col("__leak"), "left_anti")

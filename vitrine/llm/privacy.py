@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.tables import stored
+from vitrine.llm.tables import row_key, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 # Words on either side of an entity that tell one of its surroundings from another.
@@ -156,11 +156,6 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"row": batch["row"], "more": more})
 
 
-def _row_key(id_col: str, text_col: str):
-    """Names a row by its id and text; repeated rows share their findings."""
-    return F.xxhash64(F.col(id_col), F.col(text_col))
-
-
 def disclosing_words(found: DataFrame) -> DataFrame:
     """(entity, word, disclosure) for the words that reveal more than ``MAX_DISCLOSURE`` of an entity.
 
@@ -201,7 +196,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     equal results.
     """
     # Ids travel as text: pandas would turn a nullable number into a float.
-    picked = docs.select(F.col(id_col).cast("string").alias("doc_id"), _row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+    picked = docs.select(F.col(id_col).cast("string").alias("doc_id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = stored(picked.mapInPandas(_scan, _SCAN), "personal")
     words = stored(disclosing_words(found).select("word").distinct(), "disclosing")
     hits = found.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row").agg(F.collect_set("word").alias("words"))
@@ -238,6 +233,6 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
         return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     found = find_personal_data(docs).filter(F.col("spans") != "").select(F.col("row_key").alias("__row"), F.col("spans").alias("__spans"))
-    joined = docs.join(found.dropDuplicates(["__row"]), _row_key("doc_id", "text") == F.col("__row"), "left")
+    joined = docs.join(found.dropDuplicates(["__row"]), row_key("doc_id", "text") == F.col("__row"), "left")
     text = F.when(F.col("__spans").isNotNull(), masked(docs["text"], F.col("__spans"))).otherwise(docs["text"])
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

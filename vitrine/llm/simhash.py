@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.graph import connected_components
+from vitrine.llm.tables import row_key
 from vitrine.operators.sequence import checkpoint_dir
 
 # Rows of one candidate bucket that are compared in one task; larger buckets are cut into
@@ -248,10 +249,14 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``docs`` with one document left of each near-duplicate group.
 
-    The document with the smallest doc_id stays; rows that repeat its id go.
-    Rows with a null doc_id can't be told apart and all stay.
+    The document with the smallest doc_id stays, once if its row is repeated.
+    Different texts with one doc_id are different documents. Rows with a null
+    doc_id all stay.
     """
-    groups = near_duplicate_groups(docs, words=words, radius=radius)
-    stay = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__stay")).distinct()
-    kept = docs.join(stay, docs["doc_id"] == stay["__stay"], "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("__row", row_key())
+    groups = near_duplicate_groups(keyed, "__row", words=words, radius=radius).select(F.col("doc_id").alias("__row"), "component_id")
+    named = keyed.filter(F.col("doc_id").isNotNull()).select("__row", "doc_id").distinct().join(groups.distinct(), "__row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    stay = first.select(F.col("first.__row").alias("__row"))
+    kept = keyed.join(stay, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
     return kept.unionByName(docs.filter(F.col("doc_id").isNull()))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators.sequence import checkpoint_dir
 
@@ -26,6 +27,11 @@ def use_text_batches(spark: SparkSession) -> None:
         spark.conf.set(key, TEXTS_PER_BATCH)
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """Names a row by its id and text, as ids can be null or repeated; equal rows have equal keys."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
