@@ -24,3 +24,13 @@ def test_notices_are_found_with_spans_and_coverage(spark):
     assert 0.8 <= got[3][0][3] < 1
     assert all(got[i] == [] for i in (0, 1, 4, 5))
     assert licenses.find_licenses(docs.filter(F.lit(False))).count() == 0
+
+
+def test_every_notice_is_told_from_its_neighbours():
+    scanner = licenses.Scanner(licenses._templates())
+    for name, notices in licenses.NOTICES.items():
+        for notice in notices:
+            assert [f[0] for f in scanner.find(f"Some words first. {notice} And some after.")] == [name], notice
+    line = "This work is licensed under the GNU General Public License, version {}."
+    assert [f[0] for f in scanner.find(line.format(2))] == ["GPL-2.0"]
+    assert scanner.find(line.format(1)) == []

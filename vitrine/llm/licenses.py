@@ -26,17 +26,49 @@ WINDOW = 2
 BAND = 6
 MIN_COVERAGE = 0.8
 
-# Short notices by SPDX identifier, as licences or their stewards word them.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. "
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE "
+    "USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+# Notices by SPDX identifier, as licences or their stewards word them; short licences in full, long ones by their title.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004",
     ],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above "
+        "copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        'Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
+        "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT "
+        "SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION "
+        "OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+        "DEALINGS IN THE SOFTWARE.",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
@@ -48,12 +80,57 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
     "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    ],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_CONDITIONS + _BSD_DISCLAIMER],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
 }
+NOTICES["CC-BY-4.0"].append("Licensed under CC BY 4.0.")
+NOTICES["BSD-3-Clause"].append("Released under the BSD 3-Clause License.")
+
+# GNU licences share their wording: SPDX identifier, name, version and date.
+_GNU = [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+for _id, _kind, _version, _date in _GNU:
+    _name = f"GNU {_kind} Public License"
+    NOTICES.setdefault(_id, []).extend([
+        f"This work is licensed under the {_name}, version {_version}.",
+        f"This work is licensed under the {_name} v{_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} as "
+        f"published by the Free Software Foundation, either version {_version} of the License",
+        f"{_name} Version {_version}, {_date}",
+    ])
+    if "." not in _version:
+        NOTICES[_id].append(f"This work is licensed under the {_name}, version {_version}.0.")
+
+# Names and versions that tell a notice from its neighbours: one that has them is found only where they stand too.
+TELLING = [
+    *(f"GNU {kind} Public License" for kind in ("General", "Lesser General", "Affero General")),
+    *(f"{word} {n}" for word in ("version", "v.") for n in ("2", "2.0", "2.1", "3", "3.0")),
+    *("v2", "v2.1", "v3", "Apache License", "Mozilla Public License", "MIT License", "ISC License"),
+    *("BSD 2-Clause", "BSD 3-Clause", "Neither the name of"),
+    *(f"{kind} 4.0" for kind in ("BY", "BY-NC", "BY-SA", "Attribution", "Attribution-NonCommercial", "Attribution-ShareAlike")),
+]
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -92,6 +169,10 @@ def align(template: list[int], text: list[int], shift: int, band: int = BAND) ->
     return best[1:]
 
 
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[i : i + len(phrase)] == phrase for i in range(len(words) - len(phrase) + 1))
+
+
 class Scanner:
     """The inverted index of a set of templates."""
 
@@ -103,6 +184,8 @@ class Scanner:
         templates = self.sources
         self.words = Words()
         self.templates = [(name, self.words.of(text).tolist()) for name, text in templates]
+        telling = [self.words.of(text).tolist() for text in TELLING]
+        self.telling = [[p for p in telling if _holds(words, p)] for _, words in self.templates]
         self.index: dict[int, list[tuple[int, int]]] = {}
         for t, (_, words) in enumerate(self.templates):
             runs = _runs(self._hashes(np.array(words, np.int64)))
@@ -133,7 +216,7 @@ class Scanner:
                 low = max(0, shift - BAND)
                 near = words[low : shift + len(template) + 2 * BAND].tolist()
                 matched, first, end = align(template, near, shift - low)
-                if matched >= MIN_COVERAGE * len(template):
+                if matched >= MIN_COVERAGE * len(template) and all(_holds(near[first:end], p) for p in self.telling[t]):
                     found.append((matched, matched / len(template), name, low + first, low + end))
         kept: list[tuple[str, int, int, float]] = []
         for _, coverage, name, first, end in sorted(found, key=lambda f: (-f[0], -f[1], f[3], f[2])):
@@ -146,7 +229,7 @@ class Scanner:
 
 
 def _templates() -> list[tuple[str, str]]:
-    return [(name, text) for name, texts in NOTICES.items() for text in texts]
+    return [(name, text) for name, texts in NOTICES.items() for text in dict.fromkeys(texts)]
 
 
 @lru_cache(maxsize=1)
@@ -164,7 +247,8 @@ def find_licenses(
     """(doc_id, n_licenses, licenses) per row; each licence has name, start, end and coverage.
 
     ``templates`` are (name, notice) pairs, the built-in notices by default. A
-    notice counts if 80 % of its words are matched in order. Where notices
+    notice counts if 80 % of its words are matched in order, and the names and
+    versions in it (``TELLING``) are matched whole. Where notices
     overlap, the one with more matched words is reported. Null texts have none.
     """
     wanted = tuple(templates if templates is not None else _templates())
