@@ -62,3 +62,11 @@ def test_every_copy_above_the_threshold_is_found_wherever_it_was_edited():
                 assert list(matcher.find([" ".join(words)])) == want
                 found += len(want)
     assert found > 500
+
+
+def test_items_with_missing_or_repeated_ids_are_found(spark):
+    items = _texts(11, 4, [20])
+    benchmark = spark.createDataFrame(list(zip([None, None, 2**60 + 1, 2**60 + 1], items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate([*items, "clean"])), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in d.contaminated(docs, benchmark).collect()}
+    assert got == {(0, None), (1, None), (2, 2**60 + 1), (3, 2**60 + 1)}

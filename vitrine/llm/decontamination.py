@@ -186,8 +186,10 @@ def _matcher(items: tuple[tuple[int, str], ...]) -> Matcher:
     return Matcher(list(items))
 
 
-def _search(items: list[tuple[int, str]]):
-    wanted = tuple(items)
+def _search(items: list[tuple[int | None, str]]):
+    # Numbered by place, as item ids can be null or repeated.
+    wanted = tuple(enumerate(text for _, text in items))
+    item_ids = pd.array([i for i, _ in items], "Int64")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = _matcher(wanted)
@@ -196,7 +198,8 @@ def _search(items: list[tuple[int, str]]):
                 part = batch.iloc[at : at + 256]
                 ids = part["doc_id"].to_numpy()
                 rows = [(ids[n], i, w, s) for n, i, w, s in matcher.find(list(part["text"]))]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "similarity"])
+                found = pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "similarity"])
+                yield found.assign(item_id=item_ids[found["item_id"].to_numpy(np.int64)])
 
     return run
 
@@ -208,13 +211,13 @@ def contaminated(
 
     An item counts as held where a run of as many words has a five-word shingle
     similarity of 0.8 or more with it; the best place found is reported. Null and
-    wordless texts hold nothing and are not items; of equal item ids the last text counts. Rows with a null doc_id are
-    not reported. The benchmark is read in passes of bounded size.
+    wordless texts hold nothing and are not items. Different texts with one
+    item_id, or with none, are different items. Rows with a null doc_id are not reported. The benchmark is read in passes of bounded size.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     )
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna(subset=["text"]).distinct()
     found, block = None, []
     schema = "doc_id long, item_id long, first_word long, similarity double"
 
