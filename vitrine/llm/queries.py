@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
+    alignment,
     decontamination,
     language,
     licenses,
@@ -14,6 +15,7 @@ from vitrine.llm import (
     sharding,
     simhash,
     suffix_arrays,
+    toxicity,
     warc,
     weighted_sampling,
 )
@@ -55,6 +57,11 @@ def converted_pages(archives: DataFrame) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """A fifth of the documents by their id, which models don't learn from; a null id is held out too."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicate_groups(_documents(spark, root), words=4, radius=4)
@@ -64,10 +71,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document; a fifth of the documents is held out from learning."""
     docs = _documents(spark, root)
-    # A null id has no remainder and is held out too.
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    found = language.predict(docs, language.fit(docs.filter(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language.predict(docs, language.fit(docs.filter(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +103,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard of every document under the default byte limit."""
     return sharding.assign_shards(_documents(spark, root))
+
+
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of the documents is held out from learning."""
+    docs, labels = _documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    found = toxicity.score_texts(docs, toxicity.fit(docs, labels.filter(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    found = alignment.align_documents(_documents(spark, root), *alignment.read_tokenizers(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
