@@ -1,14 +1,16 @@
-"""Incremental warehouse load: one extract at a time, resumable and repeatable.
-
-For each extract, in ascending order: staging is replaced by the batch, then
-dim_date, dim_customer, dim_seller, dim_product, fact_order_item and
-fact_payment are merged and written, each as a new version. The batch rows of
-a table carry in-plan checks (NULL key, repeated key) and are first counted to
-number the new keys, so a bad batch fails before its table is written; a
-write that fails anyway is never committed. An extract is marked applied only
-after all six tables are written, together with them, and a restart resumes at
-the first extract not marked. Re-applying an extract is harmless: every merge
-matches on natural keys and the batch's values are already stored.
+"""Incremental warehouse load: one extract at a time, or a backlog at once.
+
+For each batch, in ascending order: staging is replaced by it, then dim_date,
+dim_customer, dim_seller, dim_product, fact_order_item and fact_payment are
+merged and written, each as a new version. What a batch changes in a table is
+one record per key, folded over the extracts of the batch. These records carry
+in-plan checks (NULL key, repeated key within an extract) and are stored before
+anything reads them, so they are computed once and a bad batch fails before its
+table is written; a write that fails anyway is never committed. Extracts are
+marked applied only after all six tables are written, together with them, and a
+restart resumes at the first extract not marked. Re-applying an extract is
+harmless: every merge matches on natural keys and the batch's values are
+already stored.
 """
 
 from __future__ import annotations
@@ -29,9 +31,9 @@ from vitrine.plans.warehouse import (
     PRODUCT,
     SELLER,
     Warehouse,
-    dimension_rows,
-    item_rows,
-    payment_rows,
+    fold_dimension,
+    fold_items,
+    fold_payments,
     upsert_dim_date,
     upsert_dimension,
     upsert_fact_order_item,
@@ -41,9 +43,9 @@ from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse_store import (
-    SEGMENT_KEYS,
     SURROGATE_KEYS,
     Transaction,
+    Version,
     WarehouseStore,
     segment_of,
 )
@@ -81,25 +83,24 @@ def merge_segments(
     tx: Transaction,
     table: str,
     keys: tuple[str, ...],
-    rows: DataFrame,
-    merge: Callable[[DataFrame, int, int], tuple[DataFrame, int]],
-    on_write: WriteHook | None,
-    extract_date,
+    changes: DataFrame,
+    merge: Callable[[DataFrame, DataFrame, int, int], tuple[DataFrame, int]],
 ) -> None:
-    """Merge a batch into the segments it touches and write only those.
-
-    One probe joins the batch's keys to the stored key and surrogate-key
-    columns, and yields both the touched segments (a set bounded by the
-    number of segments) and the number of new keys. Running it also runs the
-    batch's NULL and repeated key checks, before anything is written.
-    ``merge`` gets the rows of those segments, the high-water mark and the
-    new-key count, and returns the merged rows with the new mark.
+    """Merge a batch's change records into the segments they touch and write only those.
+
+    The records are stored first, which runs their checks. One probe then joins
+    their keys to the stored key and surrogate-key columns, and yields both the
+    touched segments (a set bounded by the number of segments) and the number
+    of new keys. ``merge`` gets the rows of those segments, the records, the
+    high-water mark and the new-key count, and returns the merged rows with the
+    new mark.
     """
     sk = SURROGATE_KEYS[table]
     size = tx.store.segment_keys
+    changes = tx.keep_changes(table, changes)
     target = tx.read(table)
     seg = segment_of(F.col(sk), size)
-    probe = rows.select(*keys).join(target.select(*keys, seg.alias("__segment")), list(keys), "left")
+    probe = changes.select(*keys).join(target.select(*keys, seg.alias("__segment")), list(keys), "left")
     found = probe.agg(
         F.collect_set("__segment").alias("touched"),
         F.count_if(F.col("__segment").isNull()).alias("new_keys"),
@@ -110,70 +111,71 @@ def merge_segments(
         # New keys continue the last, partly filled segment: it is rewritten whole.
         touched.add(start // size)
     part = target.filter(seg.isin(*sorted(touched))) if touched else target.filter(F.lit(False))
-    merged, high = merge(part, start, int(found.new_keys))
+    merged, high = merge(part, changes, start, int(found.new_keys))
     fresh = set(range(start // size, (high - 1) // size + 1)) if high > start else set()
     tx.write_segments(table, merged, high, sorted(touched | fresh))
-    if on_write is not None:
-        on_write(extract_date, table)
 
 
-def apply_extract(
+def apply_extracts(
     store: WarehouseStore,
     staging: Staging,
-    batch: Feed,
-    extract_date,
+    feed: Feed,
+    extracts: list,
     on_write: WriteHook | None = None,
 ) -> None:
-    """Replace staging with one batch and merge it into the six warehouse tables.
+    """Merge pending extracts (ascending) of ``feed`` into the six warehouse tables as one batch.
+
+    The tables end up as if the extracts had been applied one by one: a row
+    meets only orders, customers, sellers and products of its own extract, and
+    folding keeps or overwrites values in the order of the extracts. Staging
+    holds the latest extract afterwards.
 
     The four dimensions are independent of each other, and so are the two
     facts once the dimensions are written, so each group runs concurrently.
     Nothing becomes visible until the final commit, which also marks the
-    extract applied; an interruption before it leaves the warehouse as it was.
+    extracts applied; an interruption before it leaves the warehouse as it was.
     """
+    latest = feed.batch(extracts[-1])
+    batch = feed.where_extract(F.col(EXTRACT).isin(*extracts))
     # A join would drop such an order without a word; the other required keys are checked where they are merged.
     require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
-    staging.replace({t: batch.table(t) for t in SOURCE_TABLES})
-    staged = Feed.from_tables(staging.tables())
+    staging.replace({t: latest.table(t) for t in SOURCE_TABLES})
+    if len(extracts) == 1:
+        batch = Feed.from_tables(staging.tables())
     tx = store.begin()
 
-    def write(table: str, df: DataFrame, high_water: int) -> None:
-        tx.write(table, df, high_water)
+    def written(table: str) -> None:
         if on_write is not None:
-            on_write(extract_date, table)
+            on_write(extracts[-1], table)
 
     def dim_date() -> None:
-        write("dim_date", upsert_dim_date(tx.read("dim_date"), staged), 0)
+        tx.write("dim_date", upsert_dim_date(tx.read("dim_date"), batch), 0)
+        written("dim_date")
 
     def dimension(spec) -> Callable[[], None]:
         def step() -> None:
-            rows = dimension_rows(spec, staged)
             merge_segments(
-                tx, spec.name, (spec.key,), rows,
-                lambda part, start, n: upsert_dimension(spec, part, rows, start, n), on_write, extract_date,
+                tx, spec.name, (spec.key,), fold_dimension(spec, batch),
+                lambda part, changes, start, n: upsert_dimension(spec, part, changes, start, n),
             )
+            written(spec.name)
         return step
 
     def items() -> None:
-        rows = item_rows(staged)
+        dims = [tx.read(spec.name) for spec in (CUSTOMER, SELLER, PRODUCT)]
         merge_segments(
-            tx, "fact_order_item", ITEM_KEYS, rows,
-            lambda part, start, n: upsert_fact_order_item(
-                part, rows, tx.read(CUSTOMER.name), tx.read(SELLER.name), tx.read(PRODUCT.name), start, n
-            ),
-            on_write, extract_date,
+            tx, "fact_order_item", ITEM_KEYS, fold_items(batch),
+            lambda part, changes, start, n: upsert_fact_order_item(part, changes, *dims, start, n),
         )
+        written("fact_order_item")
 
     def payments() -> None:
-        rows = payment_rows(staged)
-        merge_segments(
-            tx, "fact_payment", PAYMENT_KEYS, rows,
-            lambda part, start, n: upsert_fact_payment(part, rows, start, n), on_write, extract_date,
-        )
+        merge_segments(tx, "fact_payment", PAYMENT_KEYS, fold_payments(batch), upsert_fact_payment)
+        written("fact_payment")
 
     _in_parallel([dim_date, *[dimension(spec) for spec in DIMENSIONS]])
     _in_parallel([items, payments])
-    tx.commit(extract_date)
+    tx.commit(extracts)
 
 
 def load_warehouse(
@@ -182,25 +184,82 @@ def load_warehouse(
     store_root: str,
     staging_root: str,
     on_write: WriteHook | None = None,
-    segment_keys: int = SEGMENT_KEYS,
+    segment_keys: int | None = None,
 ) -> DataFrame:
     """Apply every extract not yet applied, in order, then check the foreign keys.
 
     Returns one row per warehouse table with its final row count.
-    ``segment_keys`` (surrogate keys per storage segment) must stay the same
-    for the life of a store.
+    ``segment_keys`` (surrogate keys per storage segment) is chosen when the
+    store is created; later loads may leave it out.
     """
-    store = WarehouseStore(spark, store_root, segment_keys)
-    staging = Staging(spark, staging_root)
+    store, staging = _open(spark, store_root, staging_root, segment_keys)
+    for e in pending_extracts(store, feed):
+        apply_extracts(store, staging, feed, [e], on_write)
+    require_foreign_keys(stored_warehouse(store))
+    return store.row_counts().orderBy("table_name")
+
+
+def _open(spark: SparkSession, store_root: str, staging_root: str, segment_keys: int | None) -> tuple[WarehouseStore, Staging]:
+    """The warehouse and the staging tables, created where they are missing."""
+    store, staging = WarehouseStore(spark, store_root, segment_keys), Staging(spark, staging_root)
     staging.create_missing()
     store.create_missing()
+    return store, staging
+
+
+def pending_extracts(store: WarehouseStore, feed: Feed) -> list:
+    """Extracts of the feed that the warehouse does not hold yet, ascending."""
     applied = store.applied()
-    for e in feed_extract_dates(feed):
-        if e in applied:
-            continue
-        apply_extract(store, staging, feed.batch(e), e, on_write)
-    require_foreign_keys(stored_warehouse(store))
-    return store.row_counts().orderBy("table_name")
+    return [e for e in feed_extract_dates(feed) if e not in applied]
+
+
+def catch_up(
+    spark: SparkSession,
+    feed: Feed,
+    store_root: str,
+    staging_root: str,
+    on_write: WriteHook | None = None,
+    segment_keys: int | None = None,
+) -> DataFrame:
+    """Apply all pending extracts as one batch, for instance after an outage, then check the foreign keys.
+
+    Each table is merged and written once, whatever the number of extracts. An
+    extract that breaks a rule rejects the whole backlog. Returns, per
+    warehouse table, its rows before and after and how many of the rows it had
+    before were changed.
+    """
+    store, staging = _open(spark, store_root, staging_root, segment_keys)
+    before = store.versions()
+    if pending := pending_extracts(store, feed):
+        apply_extracts(store, staging, feed, pending, on_write)
+        require_foreign_keys(stored_warehouse(store))
+    return updated_rows(store, before, store.versions()).orderBy("table_name")
+
+
+def updated_rows(store: WarehouseStore, before: dict[str, Version], after: dict[str, Version]) -> DataFrame:
+    """(table_name, rows_before, rows_after, updated_rows) between two states of a warehouse.
+
+    Only folders that one state has and the other hasn't are compared: all
+    other rows are the same ones.
+    """
+    counts = []
+    for table, keys in NATURAL_KEYS.items():
+        old, new = before[table], after[table]
+        values = [F.col(c) for c in WAREHOUSE_SCHEMAS[table].fieldNames() if c not in keys]
+        left = store.read_version(table, old.without(new)).select(*keys, F.struct(*values).alias("__old"))
+        right = store.read_version(table, new.without(old)).select(*keys, F.struct(*values).alias("__new"))
+        changed = left.join(right, list(keys)).filter(~F.col("__old").eqNullSafe(F.col("__new")))
+        counts.append((table, store.read_version(table, old).count(), store.read_version(table, new).count(), changed.count()))
+    return store.spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint, updated_rows bigint")
+
+
+def version_counts(store: WarehouseStore) -> DataFrame:
+    """(extract_date, table_name, row_count) of every version that can still be read."""
+    rows = [
+        (e, table, store.read_version(table, version).count())
+        for e in store.kept_versions() for table, version in store.state_after(e).items()
+    ]
+    return store.spark.createDataFrame(rows, "extract_date date, table_name string, row_count bigint")
 
 
 def foreign_keys(wh: Warehouse) -> DataFrame:
@@ -259,14 +318,13 @@ def rerun_latest_extract(
     feed: Feed,
     store_root: str,
     staging_root: str,
-    segment_keys: int = SEGMENT_KEYS,
+    segment_keys: int | None = None,
 ) -> DataFrame:
     """Load everything, then apply the latest extract once more and compare the two states."""
     load_warehouse(spark, feed, store_root, staging_root, segment_keys=segment_keys)
     store = WarehouseStore(spark, store_root, segment_keys)
     before = stored_warehouse(store)
-    latest = feed_extract_dates(feed)[-1]
-    apply_extract(store, Staging(spark, staging_root), feed.batch(latest), latest)
+    apply_extracts(store, Staging(spark, staging_root), feed, feed_extract_dates(feed)[-1:])
     after = stored_warehouse(WarehouseStore(spark, store_root, segment_keys))
     return compare_states(spark, before, after)
 

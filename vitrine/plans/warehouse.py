@@ -182,26 +182,27 @@ def max_key(df: DataFrame, column: str) -> int:
 
 
 def _numbered_new(
-    fresh: DataFrame, order: list[str], sk: str, start: int, new_count: int | None = None
+    fresh: DataFrame, keys: list[str], sk: str, start: int, new_count: int | None = None
 ) -> tuple[DataFrame, int]:
     """Number the new keys of one batch after ``start``; returns them and the new high-water mark.
 
-    ``new_count`` is the number of new keys when the caller already knows it.
+    Keys of earlier extracts come first, as if the extracts had been loaded one
+    by one. ``new_count`` is the number of new keys when the caller already
+    knows it.
     """
     n = fresh.count() if new_count is None else new_count
-    return number_rows(fresh, order, sk, start), start + n
+    return number_rows(fresh, [FIRST, *keys], sk, start), start + n
 
 
 def upsert_dimension(
     spec: DimensionSpec, target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
 ) -> tuple[DataFrame, int]:
-    """Merge one batch's ``dimension_rows`` into the stored dimension.
+    """Merge a batch, folded by ``fold_dimension``, into the stored dimension.
 
     Stored rows take each incoming non-NULL attribute; new keys are numbered
-    after ``start`` (the largest key ever given), in natural-key order.
-    Returns the merged table and its new high-water mark.
+    after ``start`` (the largest key ever given), by first extract and natural
+    key. Returns the merged table and its new high-water mark.
     """
-    rows = rows.drop(E)
     attrs = list(spec.attributes)
     updated = coalesce_existing(target, rows, [spec.key], attrs)
     fresh, high = _numbered_new(new_keys(target, rows, [spec.key]), [spec.key], spec.sk, start, new_count)
@@ -353,18 +354,16 @@ def build_fact_order_item(
     return _finish("fact_order_item", numbered)
 
 
-def build_fact_payment(feed: Feed) -> DataFrame:
-    """Payment fact after every extract: purchase date from first use, three updatable from last."""
-    folded = fold_update_columns(
-        payment_rows(feed),
-        list(PAYMENT_KEYS),
-        list(PAYMENT_FROZEN),
-        list(PAYMENT_UPDATABLE),
-        E,
-        FIRST,
-        LAST,
+def fold_payments(feed: Feed) -> DataFrame:
+    """Payments after every extract: purchase date from first use, three updatable columns from last."""
+    return fold_update_columns(
+        payment_rows(feed), list(PAYMENT_KEYS), list(PAYMENT_FROZEN), list(PAYMENT_UPDATABLE), E, FIRST, LAST
     )
-    numbered = number_rows(folded, [FIRST, *PAYMENT_KEYS], "payment_id")
+
+
+def build_fact_payment(feed: Feed) -> DataFrame:
+    """The folded payments with their own surrogate keys."""
+    numbered = number_rows(fold_payments(feed), [FIRST, *PAYMENT_KEYS], "payment_id")
     return _finish("fact_payment", numbered)
 
 
@@ -377,8 +376,7 @@ def upsert_fact_order_item(
     start: int,
     new_count: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Merge one batch's ``item_rows`` into the stored item fact; returns it and its high-water mark."""
-    rows = rows.drop(E)
+    """Merge a batch, folded by ``fold_items``, into the stored item fact; returns it and its high-water mark."""
     updated = update_existing(target, rows.select(*ITEM_KEYS, *ITEM_UPDATABLE), list(ITEM_KEYS), list(ITEM_UPDATABLE))
     fresh = _attach_surrogates(new_keys(target, rows, list(ITEM_KEYS)), dim_customer, dim_seller, dim_product)
     fresh, high = _numbered_new(fresh, list(ITEM_KEYS), "fact_id", start, new_count)
@@ -388,8 +386,7 @@ def upsert_fact_order_item(
 def upsert_fact_payment(
     target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
 ) -> tuple[DataFrame, int]:
-    """Merge one batch's ``payment_rows`` into the stored payment fact; returns it and its high-water mark."""
-    rows = rows.drop(E)
+    """Merge a batch, folded by ``fold_payments``, into the stored payment fact; returns it and its high-water mark."""
     updated = update_existing(
         target, rows.select(*PAYMENT_KEYS, *PAYMENT_UPDATABLE), list(PAYMENT_KEYS), list(PAYMENT_UPDATABLE)
     )

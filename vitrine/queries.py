@@ -249,6 +249,23 @@ def warehouse_rerun_same_extract(spark: SparkSession, root: str) -> DataFrame:
     return load.rerun_latest_extract(spark, _feed(spark, root), f"{base}/warehouse", f"{base}/staging")
 
 
+def warehouse_catch_up_load(spark: SparkSession, root: str, applied_through: str = "2020-08-31") -> DataFrame:
+    """Load the extracts up to a date, then all later ones as one backlog; returns what the backlog changed."""
+    feed = _feed(spark, root)
+    base = work_dir(spark, "catch-up")
+    load.catch_up(spark, feed.up_to(applied_through), f"{base}/warehouse", f"{base}/staging")
+    return load.catch_up(spark, feed, f"{base}/warehouse", f"{base}/staging")
+
+
+def warehouse_version_cleanup(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Load every extract, remove all but the latest versions, and count what the kept ones hold."""
+    base = work_dir(spark, "versions")
+    load.load_warehouse(spark, _feed(spark, root), f"{base}/warehouse", f"{base}/staging")
+    store = load.WarehouseStore(spark, f"{base}/warehouse")
+    store.remove_old_versions(keep)
+    return load.version_counts(store).orderBy(E, "table_name")
+
+
 # ------------------------------------------------------------------ quality
 
 

@@ -25,6 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -109,6 +110,11 @@ class Version:
     def paths(self) -> list[str]:
         return [p for p in self.segments.values() if p]
 
+    def without(self, other: Version) -> Version:
+        """The folders that ``other`` does not have."""
+        shared = set(other.paths())
+        return Version(self.version, self.high_water, {s: p for s, p in self.segments.items() if p not in shared})
+
 
 class WarehouseStore:
     """The six warehouse tables kept as versioned Parquet folders under ``root``.
@@ -117,6 +123,9 @@ class WarehouseStore:
     naming every table folder it wrote, plus the extract it applied. That
     single append is the atomic step: before it, none of the new folders is
     visible and the extract does not count as applied.
+
+    ``segment_keys`` is recorded when the store is created and can't change
+    later, as it decides which segment a stored row is replaced in.
     """
 
     COMMITS = "commit_log"
@@ -126,12 +135,17 @@ class WarehouseStore:
     )
     _EXTRACT_MARK = "*"
     _UNDONE = "undone"
+    # Entries about the store itself; the value is the high-water mark or the extract date.
+    _SEGMENT_KEYS, _OLDEST = "segment keys", "oldest version"
 
-    def __init__(self, spark: SparkSession, root: str, segment_keys: int = SEGMENT_KEYS):
+    def __init__(self, spark: SparkSession, root: str, segment_keys: int | None = None):
         self.spark = spark
         self.root = root
-        self.segment_keys = segment_keys
         self._log: list | None = None
+        recorded = next((r.high_water for r in self._entries() if r.table_name == self._SEGMENT_KEYS), None)
+        if None not in (recorded, segment_keys) and recorded != segment_keys:
+            raise ValueError(f"{root} has {recorded} keys a segment, not {segment_keys}")
+        self.segment_keys = recorded or segment_keys or SEGMENT_KEYS
 
     def _entries(self) -> list:
         if self._log is None:
@@ -146,7 +160,7 @@ class WarehouseStore:
         """
         current: dict[str, Version] = {}
         for r in sorted(self._entries(), key=lambda r: (r.version, r.segment is not None)):
-            if r.table_name == self._EXTRACT_MARK:
+            if r.table_name not in WAREHOUSE_SCHEMAS:
                 continue
             if before is not None and r.extract_date is not None and r.extract_date >= before:
                 continue
@@ -166,13 +180,14 @@ class WarehouseStore:
     def next_mark(self) -> int:
         return 1 + max((r.version for r in self._marks()), default=0)
 
-    def _applied_in_order(self) -> list:
+    def _applied_in_order(self) -> dict:
+        """Applied extracts in order, each with the time of its commit, which names the batch it came in."""
         done: dict = {}
         for r in self._marks():
             done.pop(r.extract_date, None)
             if r.path != self._UNDONE:
-                done[r.extract_date] = r.version
-        return list(done)
+                done[r.extract_date] = r.committed_at
+        return done
 
     def applied(self) -> set:
         """Extracts whose six tables were all written and committed, and not undone since."""
@@ -184,15 +199,22 @@ class WarehouseStore:
         The tables point to the folders they had before again, in one append to
         the log; no rows are read or written. Needs extracts that were applied
         in ascending order, as an earlier extract applied late is part of what
-        the others left behind.
+        the others left behind. Extracts that were applied in one batch are
+        undone together.
         """
-        order = self._applied_in_order()
-        undone = [e for e in order if e >= extract_date]
+        applied = self._applied_in_order()
+        order = list(applied)
+        batches = {at for e, at in applied.items() if e >= extract_date}
+        undone = [e for e, at in applied.items() if at in batches]
         if not undone:
             return False
         if order != sorted(order):
             raise ValueError(f"{self.root}: extracts were not applied in ascending order, so none can be undone")
+        extract_date = min(undone)
         last_kept = max((e for e in order if e < extract_date), default=None)
+        oldest = self._oldest()
+        if oldest is not None and (last_kept is None or last_kept < oldest):
+            raise ValueError(f"{self.root}: the state before {extract_date} was removed")
         now = dt.datetime.now()
         current, earlier = self.versions(), self.versions(before=extract_date)
         rows = []
@@ -211,8 +233,11 @@ class WarehouseStore:
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows, or an empty table of its schema."""
-        found = self.versions().get(table)
-        return _read_paths(self.spark, table, [] if found is None else found.paths())
+        return self.read_version(table, self.versions().get(table))
+
+    def read_version(self, table: str, version: Version | None) -> DataFrame:
+        """The table's rows in one of its states."""
+        return _read_paths(self.spark, table, [] if version is None else version.paths())
 
     def high_water(self, table: str) -> int:
         found = self.versions().get(table)
@@ -230,6 +255,56 @@ class WarehouseStore:
             for table in missing:
                 tx.write(table, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table]), 0)
             tx.commit()
+        if not any(r.table_name == self._SEGMENT_KEYS for r in self._entries()):
+            self._publish([(self._SEGMENT_KEYS, 1, None, "", self.segment_keys, None, dt.datetime.now())])
+
+    def _oldest(self):
+        """The extract of the oldest version that was kept, or None if none was removed."""
+        return max((r.extract_date for r in self._entries() if r.table_name == self._OLDEST), default=None)
+
+    def kept_versions(self) -> list:
+        """The versions that can be read, ascending: one per applied batch, named by its last extract."""
+        oldest = self._oldest()
+        last = {at: e for e, at in sorted(self._applied_in_order().items())}
+        return sorted(e for e in last.values() if oldest is None or e >= oldest)
+
+    def state_after(self, extract_date) -> dict[str, Version]:
+        """Every table as the batch that ended with ``extract_date`` left it."""
+        return self.versions(before=extract_date + dt.timedelta(days=1))
+
+    def remove_old_versions(self, keep: int = 2) -> list[str]:
+        """Keep the latest ``keep`` versions and delete the data that only older ones or stopped loads need.
+
+        Folders are deleted only if this process wrote them. Unneeded ones of
+        earlier runs are returned, for whoever owns them to delete. Segments that
+        a kept version shares with a removed one stay. No load may run meanwhile.
+        """
+        if keep < 1:
+            raise ValueError("the current version can't be removed")
+        versions = self.kept_versions()
+        if len(versions) > keep:
+            self._publish([(self._OLDEST, 1, None, "", 0, versions[-keep], dt.datetime.now())])
+        if self._oldest() is None:
+            paths = [r.path for r in self._entries()]
+        else:
+            paths = [p for e in versions[-keep:] for v in self.state_after(e).values() for p in v.paths()]
+        # Compared below the root, which can be written in several ways.
+        needed = {p.rpartition("/tables/")[2] for p in paths}
+        files, others = Files(self.spark, self.root), []
+        for table in WAREHOUSE_SCHEMAS:
+            for folder in files.folders(f"{self.root}/tables/{table}"):
+                if folder.rpartition("/tables/")[2] in needed:
+                    continue
+                parts = files.folders(folder)
+                unneeded = [p for p in parts if p.rpartition("/tables/")[2] not in needed]
+                if len(unneeded) == len(parts):
+                    unneeded = [folder]
+                if folder in _WRITTEN:
+                    for path in unneeded:
+                        files.delete(path)
+                else:
+                    others += unneeded
+        return others
 
     def _publish(self, rows: list) -> None:
         self.spark.createDataFrame(rows, self._LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -243,6 +318,27 @@ class WarehouseStore:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
+# Version folders that this process wrote.
+_WRITTEN: set[str] = set()
+
+
+class Files:
+    """Folders below a root in any store that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def folders(self, path: str) -> list[str]:
+        """Folders directly in ``path``, none if it does not exist."""
+        if not self._fs.exists(self._path(path)):
+            return []
+        return [f"{path}/{s.getPath().getName()}" for s in self._fs.listStatus(self._path(path)) if s.isDirectory()]
+
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
+
 def _read_paths(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], WAREHOUSE_SCHEMAS[table])
@@ -274,7 +370,18 @@ class Transaction:
     def _next(self, table: str) -> tuple[int, str]:
         found = self.store.versions().get(table)
         version = 1 if found is None else found.version + 1
-        return version, f"{self.store.root}/tables/{table}/v{version:06d}-{self.token}"
+        return version, self._folder(table, f"v{version:06d}")
+
+    def _folder(self, table: str, name: str) -> str:
+        path = f"{self.store.root}/tables/{table}/{name}-{self.token}"
+        _WRITTEN.add(path)
+        return path
+
+    def keep_changes(self, table: str, changes: DataFrame) -> DataFrame:
+        """Store what a batch changes in ``table``, so that every use reads the same rows; never published."""
+        path = self._folder(table, "changes")
+        changes.write.mode("errorifexists").parquet(path)
+        return self.store.spark.read.schema(changes.schema).parquet(path)
 
     def _rows(self, table: str, df: DataFrame) -> DataFrame:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields])
@@ -308,9 +415,10 @@ class Transaction:
         with self._lock:
             self.pending[table] = Version(version, high_water, merged)
 
-    def commit(self, extract_date=None) -> None:
-        """Publish every pending folder, and mark ``extract_date`` applied, in one append."""
+    def commit(self, extracts: Sequence = ()) -> None:
+        """Publish every pending folder, and mark the ``extracts`` (ascending) applied, in one append."""
         now = dt.datetime.now()
+        extract_date = extracts[-1] if extracts else None
         rows = []
         for t, v in self.pending.items():
             base = self.store.versions().get(t)
@@ -318,7 +426,7 @@ class Transaction:
                 # Only folders this transaction wrote; a whole-table entry replaces all segments.
                 if base is None or base.segments.get(segment) != path:
                     rows.append((t, v.version, segment, path, v.high_water, extract_date, now))
-        if extract_date is not None:
-            rows.append((self.store._EXTRACT_MARK, self.store.next_mark(), None, "", 0, extract_date, now))
+        mark = self.store.next_mark()
+        rows += [(self.store._EXTRACT_MARK, mark + n, None, "", 0, e, now) for n, e in enumerate(extracts)]
         self.store._publish(rows)
         self.pending = {}

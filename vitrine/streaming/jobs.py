@@ -89,12 +89,9 @@ class WarehouseFollower:
 
     def _apply(self, before) -> None:
         feed = landed_feed(self.spark, self.landing, self.lookup_path)
-        done = self.store.applied()
-        for e in load.feed_extract_dates(feed):
-            if before is not None and e >= before:
-                break
-            if e not in done:
-                load.apply_extract(self.store, self.staging, feed.batch(e), e)
+        complete = [e for e in load.pending_extracts(self.store, feed) if before is None or e < before]
+        if complete:
+            load.apply_extracts(self.store, self.staging, feed, complete)
 
     def row_counts(self) -> DataFrame:
         load.require_foreign_keys(load.stored_warehouse(self.store))
