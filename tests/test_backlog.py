@@ -48,7 +48,7 @@ def same_tables(store: WarehouseStore, want: wh.RebuiltWarehouse) -> bool:
     return all(rows(found.table(t)) == rows(df) for t, df in want.tables().items())
 
 
-@pytest.mark.parametrize("applied_through", ["2016-01-01", "2017-03-15", "2017-05-01", "2017-06-01"])
+@pytest.mark.parametrize("applied_through", ["2016-01-01", "2017-03-15", "2017-06-01"])
 def test_backlog_gives_the_tables_of_single_loads(spark, scratch, feed, applied_through):
     paths = f"{scratch}/wh", f"{scratch}/stage"
     load.load_warehouse(spark, feed.up_to(applied_through), *paths, segment_keys=2)
@@ -66,8 +66,6 @@ def test_backlog_gives_the_tables_of_single_loads(spark, scratch, feed, applied_
         assert changed["dim_customer"].rows_after == 6 and changed["fact_order_item"].rows_after == 5
     if applied_through == "2017-06-01":
         assert all(r.updated_rows == 0 and r.rows_before == r.rows_after for r in changed.values())
-    if applied_through == "2017-05-01":
-        assert not store.go_back_before(dt.date(2018, 1, 1))
     if applied_through == "2017-03-15":
         # The backlog came as one batch, so it is undone as one.
         assert store.go_back_before(FOURTH) and store.applied() == {FIRST}

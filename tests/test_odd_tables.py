@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from reference import assert_same_rows
 from vitrine import queries
 from vitrine.plans import warehouse as wh
+from vitrine.plans.sql import reference_sql
 from vitrine.sources.feed import Feed
 
 
@@ -30,6 +32,11 @@ def test_reports_measure_dirty_batches(spark, odd_dir, name):
     assert rows
 
 
+@pytest.mark.parametrize("name", ["warehouse_unloaded_rows", "dq_payment_gap_distribution", "review_score_by_delivery_delay"])
+def test_reports_on_dirty_batches_match_reference(spark, odd_dir, name):
+    assert_same_rows(getattr(queries, name)(spark, odd_dir), reference_sql()[name], odd_dir)
+
+
 def test_uniqueness_counts_null_keys_as_surplus(spark, odd_dir, odd):
     got = {(r.extract_date, r.entity): r.duplicates for r in queries.dq_unique_keys(spark, odd_dir).collect()}
     nulls = odd.raw_orders.filter("order_id is null").groupBy("extract_date").count().collect()

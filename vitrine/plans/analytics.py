@@ -17,12 +17,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.rates import money_ratio_half_up
 from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.sequence import number_rows
+from vitrine.schemas import EXTRACT
+from vitrine.sources.feed import Feed
 
 
 def revenue():
@@ -160,3 +162,44 @@ def seller_monthly_revenue(items: DataFrame) -> DataFrame:
         F.col("items").cast("long").alias("items"),
         F.col("orders").cast("long").alias("orders"),
     ).orderBy("seller_id", "year", "month")
+
+
+def cohort_retention(items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of each month's new buyers who bought again so many months later.
+
+    ``customers`` tells which person (customer_unique_id) stands behind each
+    customer_id; items without a person or a purchase date are left out. A
+    person is first reduced to the months with a purchase.
+    """
+    bought = items.filter(F.col("purchase_date_id").isNotNull()).select(
+        "customer_id", F.trunc("purchase_date_id", "month").alias("month")
+    )
+    months = bought.distinct().join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    persons = (
+        months.filter(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+        .select("cohort_month", F.explode("months").alias("month"))
+    )
+    since = F.months_between("month", "cohort_month").cast("int")
+    buyers = persons.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    # Everybody bought in the first month, so the greatest count is the cohort. One row per pair of months is left here.
+    cohort = F.max("buyers").over(Window.partitionBy("cohort_month"))
+    return buyers.withColumn("retention_pct", F.lit(100.0) * F.col("buyers") / cohort)
+
+
+def review_score_by_delay(feed: Feed) -> DataFrame:
+    """Mean review score by days between the promised and the real delivery; early ones are negative.
+
+    Repeated reviews count once, and one shared by two orders counts for both.
+    An order's dates are those of its latest extract; reviews of unknown orders
+    are left out, and those of orders without both dates form a row of their own.
+    """
+    reviews = feed.raw_reviews.select("review_id", "order_id", "review_score").dropna(subset=["order_id", "review_score"]).distinct()
+    dates = ("order_delivered_customer_date", "order_estimated_delivery_date")
+    per_extract = feed.raw_orders.groupBy("order_id", EXTRACT).agg(*[F.max(c).alias(c) for c in dates])
+    latest = per_extract.groupBy("order_id").agg(F.max_by(F.struct(*dates), EXTRACT).alias("latest"))
+    delay = F.datediff(*[F.col("latest")[c].cast("date") for c in dates])
+    return reviews.join(latest, "order_id").groupBy(delay.alias("delay_days")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")
+    )

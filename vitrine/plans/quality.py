@@ -25,6 +25,7 @@ from vitrine.functions.rates import (
 )
 from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.histogram import equal_width_histogram
+from vitrine.operators.sequence import number_rows
 from vitrine.plans.warehouse import CUSTOMER, ITEM_KEYS, PRODUCT, dimension_rows, fold_dimension, fold_items, item_rows
 from vitrine.schemas import BRAZIL_STATE_CODES, EXTRACT
 from vitrine.sources.feed import Feed
@@ -303,12 +304,11 @@ def shipping_limit(feed: Feed) -> DataFrame:
 PAYMENT_TOLERANCE = "1.00"
 
 
-def payment_reconciliation(feed: Feed) -> DataFrame:
-    """Orders whose payments match item price plus freight within 1.00, per batch.
+def _payment_gaps(feed: Feed) -> DataFrame:
+    """(extract, gap) for every order with payments and items in one extract: |paid - billed|, exact.
 
     Both sides are aggregated per (batch, order) before the join, so the join
-    carries one row per order. The tolerance is absolute, inclusive and exact
-    in decimals; a NULL total fails; orders on one side only are not counted.
+    carries one row per order. A total without terms is NULL, and so is its gap.
     """
     paid = (
         feed.raw_payments.filter(F.col("order_id").isNotNull())
@@ -320,10 +320,17 @@ def payment_reconciliation(feed: Feed) -> DataFrame:
         .groupBy(E, "order_id")
         .agg(F.sum(F.col("price") + F.col("freight_value")).alias("billed"))
     )
-    ok = F.abs(F.col("paid") - F.col("billed")) <= F.lit(PAYMENT_TOLERANCE).cast("decimal(12,2)")
-    per_batch = paid.join(billed, [E, "order_id"]).groupBy(E).agg(
-        F.count_if(ok).alias("p"), F.count(F.lit(1)).alias("n")
-    )
+    return paid.join(billed, [E, "order_id"]).select(E, F.abs(F.col("paid") - F.col("billed")).alias("gap"))
+
+
+def payment_reconciliation(feed: Feed) -> DataFrame:
+    """Orders whose payments match item price plus freight within 1.00, per batch.
+
+    The tolerance is absolute, inclusive and exact in decimals; a NULL total
+    fails; orders on one side only are not counted.
+    """
+    ok = F.col("gap") <= F.lit(PAYMENT_TOLERANCE).cast("decimal(12,2)")
+    per_batch = _payment_gaps(feed).groupBy(E).agg(F.count_if(ok).alias("p"), F.count(F.lit(1)).alias("n"))
     batches = feed.raw_payments.select(E).unionByName(feed.raw_order_items.select(E)).distinct()
     return batches.join(per_batch, E, "left").select(
         E,
@@ -334,6 +341,22 @@ def payment_reconciliation(feed: Feed) -> DataFrame:
     )
 
 
+def payment_gap_distribution(feed: Feed) -> DataFrame:
+    """How many orders of each extract miss their billed total by how much, with the cumulative share.
+
+    Orders without a gap count towards the total and form a row without a
+    share. An extract may have as many gaps as orders, so the running total
+    does not gather it: rows are numbered in ranges over all extracts, and each
+    extract's start is taken off again.
+    """
+    counts = _payment_gaps(feed).groupBy(E, "gap").agg(F.count(F.lit(1)).alias("n_orders"))
+    running = number_rows(counts, [F.col(E), F.col("gap").asc_nulls_last()], "__row", running_sums={"__upto": "n_orders"})
+    totals = running.groupBy(E).agg(F.sum("n_orders").alias("__all"), F.max("__upto").alias("__end"))
+    within = F.col("__upto") - F.col("__end") + F.col("__all")
+    share = F.when(F.col("gap").isNotNull(), F.lit(100.0) * within / F.col("__all"))
+    return running.join(totals, E).select(E, F.col("gap").cast("decimal(38,2)").alias("gap"), "n_orders", share.alias("cum_pct"))
+
+
 def consistency(feed: Feed) -> DataFrame:
     """The consistency report: four business rules, per batch, ordered by batch then rule."""
     return _union(

@@ -11,14 +11,20 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every query that has a reference file.
+def sql_files(package: str) -> dict[str, str]:
+    """Query name -> SQL text for every query file of a package.
 
-    Files whose name starts with an underscore hold shared common table
-    expressions that the query files include; they are not queries.
+    {warehouse} in a file stands for the common table expressions of the six
+    warehouse tables, which are kept in _warehouse.sql.
     """
+    warehouse = resources.files(__name__).joinpath("_warehouse.sql").read_text(encoding="utf-8").strip()
     out = {}
-    for entry in resources.files(__name__).iterdir():
+    for entry in resources.files(package).iterdir():
         if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8").replace("{warehouse}", warehouse)
     return dict(sorted(out.items()))
+
+
+def reference_sql() -> dict[str, str]:
+    """The SQL of every query over the feed that has a reference file."""
+    return sql_files(__name__)

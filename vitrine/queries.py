@@ -17,7 +17,7 @@ from vitrine.functions.guards import fail_when
 from vitrine.operators.constraints import duplicate_keys, null_counts, union_all
 from vitrine.operators.merge import fold_coalesce, fold_first, fold_update_columns, reduce_batch
 from vitrine.operators.sequence import checkpoint_dir, number_rows
-from vitrine.plans import analytics, load, quality
+from vitrine.plans import analytics, audit, load, quality
 from vitrine.plans import warehouse as wh
 from vitrine.schemas import EXTRACT, SOURCE_KEYS, SOURCE_SCHEMAS
 from vitrine.sources.feed import Feed
@@ -75,6 +75,15 @@ def seller_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ warehouse
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    return analytics.cohort_retention(wh.fold_items(feed), wh.fold_dimension(wh.CUSTOMER, feed))
+
+
+def review_score_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.review_score_by_delay(_feed(spark, root))
+
+
 def date_harvest(spark: SparkSession, root: str) -> DataFrame:
     return wh.harvest_dates(_feed(spark, root))
 
@@ -192,6 +201,17 @@ def order_current_state(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ audit
+
+
+def dimension_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return audit.dimension_change_log(_feed(spark, root))
+
+
+def warehouse_unloaded_rows(spark: SparkSession, root: str) -> DataFrame:
+    return audit.unloaded_rows(_feed(spark, root))
+
+
 # ------------------------------------------------------------------ constraints
 
 REQUIRED_SOURCE_COLUMNS = {
@@ -353,6 +373,10 @@ def dq_on_time_metric(spark: SparkSession, root: str) -> DataFrame:
     return quality.on_time_metric(_feed(spark, root))
 
 
+def dq_payment_gap_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_gap_distribution(_feed(spark, root))
+
+
 def _reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     feed = _feed(spark, root)
     return {

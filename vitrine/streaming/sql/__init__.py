@@ -8,17 +8,9 @@ pass per rule) so that the Spark plans can be checked against them.
 
 from __future__ import annotations
 
-from importlib import resources
+from vitrine.plans.sql import sql_files
 
 
 def reference_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every query that has a reference file.
-
-    Files whose name starts with an underscore hold shared common table
-    expressions that the query files include; they are not queries.
-    """
-    out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return dict(sorted(out.items()))
+    """The SQL of every streaming query that has a reference file."""
+    return sql_files(__name__)
