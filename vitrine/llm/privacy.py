@@ -17,7 +17,9 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +30,14 @@ KINDS = ("email", "ip", "card", "phone", "term")
 # Words on either side of an entity that tell one of its surroundings from another.
 NEAR_WORDS = 8
 # Different surroundings in which a word must meet an entity before the corpus says anything about them.
+# With fewer, most words of a text would meet its entity nowhere else and count as disclosing.
 MIN_SUPPORT = 3
 # Share of an entity's information above which a word is masked.
 MAX_DISCLOSURE = 0.8
+# Largest filter of disclosing words that every task gets.
+FILTER_BYTES = 1 << 26
+# Words that a Python worker remembers.
+_CACHE = 1 << 18
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -141,22 +148,66 @@ def _scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ])
 
 
-def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every place of each text's disclosing words."""
+class WordFilter:
+    """One bit per hash value: all of its words pass, and few others."""
+
+    def __init__(self, bits: bytes):
+        self.bits, self.size = bits, 8 * len(bits)
+
+    @staticmethod
+    def of(words: DataFrame) -> WordFilter:
+        """Built in parts by the tasks; 16 bits a word keep others out, up to ``FILTER_BYTES``."""
+        size = min(FILTER_BYTES, 1 << max(10, int(2 * words.count()).bit_length()))
+
+        def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            bits = bytearray(size)
+            for batch in batches:
+                for word in batch["word"]:
+                    place = crc32(word.encode()) % (8 * size)
+                    bits[place >> 3] |= 1 << (place & 7)
+            yield pd.DataFrame({"bits": [bytes(bits)]})
+
+        whole = np.zeros(size, np.uint8)
+        for part in words.select("word").coalesce(8).mapInPandas(mark, "bits binary").toLocalIterator():
+            whole |= np.frombuffer(part["bits"], np.uint8)
+        return WordFilter(whole.tobytes())
+
+    def __contains__(self, word: str) -> bool:
+        place = crc32(word.encode()) % self.size
+        return bool(self.bits[place >> 3] >> (place & 7) & 1)
+
+
+def _places(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """(row, more): every place of each text's disclosing ``words``.
+
+    Texts are not shuffled: the tasks look for words that pass a filter, and
+    only the places found are joined to the words themselves.
+    """
     term = KINDS.index("term")
-    for batch in batches:
-        more = []
-        for text, words in zip(batch["text"], batch["words"]):
-            wanted = set(words)
-            more.append(_as_structs([
-                (m.start(), term, m.end())
-                for m in _WORD.finditer(_blanked(text, base_spans(text)))
-                if m[0].lower() in wanted
-            ]))
-        yield pd.DataFrame({"row": batch["row"], "more": more})
-
-
-def disclosing_words(found: DataFrame) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(WordFilter.of(words))
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        wanted, known = shared.value, {}
+        for batch in batches:
+            found = []
+            for row, text in zip(batch["row"], batch["text"]):
+                text = text or ""
+                for m in _WORD.finditer(_blanked(text, base_spans(text))):
+                    passes = known.get(m[0])
+                    if passes is None:
+                        passes = known[m[0]] = m[0].lower() in wanted
+                    if passes:
+                        found.append((row, m[0].lower(), m.start(), term, m.end()))
+                if len(known) > _CACHE:
+                    known.clear()
+            yield pd.DataFrame(found, columns=["row", "word", "start", "kind", "end"])
+
+    places = texts.select("row", "text").mapInPandas(locate, "row long, word string, start int, kind int, end int")
+    # Rows with equal ids and texts share a name, and so their places.
+    return places.join(words, "word").groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
+
+
+def disclosing_words(found: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(entity, word, disclosure) for the words that reveal more than ``MAX_DISCLOSURE`` of an entity.
 
     ``found`` has one row per text with its different entities and words. Equal
@@ -167,7 +218,7 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     known = stored(
         held.groupBy("entity")
         .agg(F.count(F.lit(1)).alias("holders"), F.count_distinct("place").alias("places"))
-        .filter(F.col("places") >= MIN_SUPPORT),
+        .filter(F.col("places") >= min_support),
         "entities",
     )
     met = (
@@ -175,7 +226,7 @@ def disclosing_words(found: DataFrame) -> DataFrame:
         .select("entity", "place", F.explode("words").alias("word"))
         .groupBy("entity", "word")
         .agg(F.count(F.lit(1)).alias("both"), F.count_distinct("place").alias("support"))
-        .filter(F.col("support") >= MIN_SUPPORT)
+        .filter(F.col("support") >= min_support)
     )
     # Counted per word over all documents before the join, so a frequent word is one row by then.
     spread = found.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
@@ -187,7 +238,9 @@ def disclosing_words(found: DataFrame) -> DataFrame:
     return shares.filter(F.col("disclosure") > MAX_DISCLOSURE).select("entity", "word", "disclosure")
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_support: int = MIN_SUPPORT
+) -> DataFrame:
     """Counts and spans of personal data in every row, and of all words that disclose any of it.
 
     Returns doc_id, n_email, n_ip, n_card, n_phone, base_sha256 (of the spans
@@ -198,10 +251,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Ids travel as text: pandas would turn a nullable number into a float.
     picked = docs.select(F.col(id_col).cast("string").alias("doc_id"), row_key(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     found = stored(picked.mapInPandas(_scan, _SCAN), "personal")
-    words = stored(disclosing_words(found).select("word").distinct(), "disclosing")
-    hits = found.select("row", F.explode("words").alias("word")).join(words, "word").groupBy("row").agg(F.collect_set("word").alias("words"))
-    hits = stored(hits, "hits")
-    more = picked.select("row", "text").join(hits, "row").mapInPandas(_locate, f"row long, more {_SPANS}").dropDuplicates(["row"])
+    words = stored(disclosing_words(found, min_support).select("word").distinct(), "disclosing")
+    more = _places(picked, words)
     kinds = F.array(*map(F.lit, KINDS))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.expr(f"cast(array() as {_SPANS})"))))
     text = F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"]))
