@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.llm import weighted_sampling as ws
@@ -57,3 +58,24 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     got = ws.fingerprint_with_edits(docs).collect()
     assert sorted(str(r.doc_id) for r in got) == ["3", "3", "None", "None"]
     assert ws.fingerprint_with_edits(docs.filter(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize("ids", ["hashed", "far off"])
+def test_ids_may_lie_anywhere(spark, monkeypatch, ids):
+    monkeypatch.setattr(ws, "BUCKET_ROWS", 4)
+    numbers = range(600)
+    if ids == "hashed":
+        keys = [int.from_bytes(hashlib.sha256(str(i).encode()).digest()[:8], "big", signed=True) for i in numbers]
+    else:
+        keys = [-(2**63) + 1, *numbers[1:-1], 2**63 - 1]
+    docs = spark.createDataFrame([(k, f"w{i} w{i % 7}") for i, k in enumerate(keys)], "doc_id long, text string")
+    placed, _ = ws._in_buckets(docs, "doc_id", "text")
+    largest = max(r["count"] for r in placed.filter(~F.col("borrowed")).groupBy("b").count().collect())
+    assert largest <= 40
+    text = dict(docs.collect())
+    order = sorted(text)
+    following = dict(zip(order, order[1:] + order[:1]))
+    for r in ws.fingerprint_with_edits(docs).collect():
+        own, then = text[r.doc_id], text[following[r.doc_id]]
+        half = len(own) // 2
+        assert r.edited_sha256 == hashlib.sha256((own[: len(own) - half] + then[:half]).encode()).hexdigest()

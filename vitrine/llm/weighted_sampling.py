@@ -22,6 +22,8 @@ SAMPLES = 24
 BUCKET_ROWS = 256
 # At most this many buckets, so the table of their first rows stays small enough to broadcast.
 MAX_BUCKETS = 100_000
+# Ranges of ids with equal numbers of rows, which are then cut into buckets evenly.
+RANGES = 128
 
 
 def _uniform(h: Column, shift: int) -> Column:
@@ -91,12 +93,20 @@ def _in_buckets(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
     Each range also gets the first rows of the next, marked ``borrowed``. "o" is
     the id, or one less than the smallest for a null.
     """
-    low, high, n = docs.agg(F.min(id_col), F.max(id_col), F.count(F.lit(1))).first()
+    shares = [i / RANGES for i in range(RANGES)]
+    low, high, n, cuts = docs.agg(
+        F.min(id_col), F.max(id_col), F.count(F.lit(1)), F.percentile_approx(id_col, shares, 100 * RANGES)
+    ).first()
     if low is None:
-        low = high = 0
-    buckets = min(MAX_BUCKETS, n // BUCKET_ROWS + 1)
-    width = (high - low) // buckets + 1
-    bucket = F.coalesce(F.floor((F.col("id") - low) / width), F.lit(0)).cast("long")
+        low, high, cuts = 0, 0, [0]
+    cuts = sorted({int(c) for c in cuts})
+    per_range = min(MAX_BUCKETS, n // BUCKET_ROWS + 1) // len(cuts) + 1
+    # Ranges hold equal numbers of rows, wherever the ids lie; each is cut evenly. Doubles can't overflow and keep the order.
+    starts, ends = (F.array(*[F.lit(float(c)) for c in bounds]) for bounds in (cuts, [*cuts[1:], high]))
+    at = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c <= F.col("id"))) - 1
+    start, end = F.get(starts, at), F.get(ends, at)
+    inside = F.when(end > start, F.floor((F.col("id").cast("double") - start) / (end - start) * per_range))
+    bucket = (F.greatest(at, F.lit(0)) * per_range + F.least(F.coalesce(inside, F.lit(0)), F.lit(per_range - 1))).cast("long")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     order = F.coalesce("id", F.lit(low - 1))
     heads = rows.select(bucket.alias("b"), order.alias("o")).groupBy("b").agg(F.min("o").alias("head"))
@@ -132,7 +142,7 @@ def fingerprint_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and rows with equal ids are ordered by a hash of their text.
 
     Texts are shuffled once, by ranges of ids; all later steps keep that
-    partitioning. Ids should be spread evenly, as running numbers or hashes are.
+    partitioning. Ids can be any whole numbers, running or hashed.
     """
     ordered = Window.partitionBy("b").orderBy("borrowed", "o", "tie")
     placed, low = _in_buckets(docs, id_col, text_col)
