@@ -47,3 +47,7 @@ def test_held_out_accuracy_and_odd_texts(spark, data_root):
     assert language.predict(odd.filter(F.lit(False)), model).count() == 0
     unlabelled = docs.limit(3).withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language.predict(docs.limit(3), language.fit(unlabelled)).collect()} == {"und"}
+
+
+def test_signs_for_numbers_are_no_letters():
+    assert language.letter_words("² ½ ① Ⅷ 12 m² Été") == ["m²", "été"]

@@ -39,8 +39,8 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Runs of letters, in lower case."""
-    return _LETTERS.findall((text or "").lower())
+    """Runs of letters, in lower case; signs that only stand for a number are no words."""
+    return [w for w in _LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def word_features(word: str) -> list[str]:
