@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -157,7 +157,7 @@ def _places(words: list[str]) -> dict[str, tuple[str, str]]:
     return out
 
 
-@lru_cache(maxsize=_CACHE)
+@lru_cache(maxsize=1 << 16)
 def _stems(word: str) -> tuple[str, ...]:
     """The word and all stems it may have."""
     return word, *[word[:end] + "*" for end in range(MIN_STEM, len(word) + 1)]
@@ -165,7 +165,9 @@ def _stems(word: str) -> tuple[str, ...]:
 
 def learn_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
     """Words and stems that toxic texts use surely more often, each where no shorter or longer one says the same."""
-    seen: dict[str, set] = defaultdict(set)
+    # Most words and stems stand in one place only, so a set is made for a second one.
+    alone: dict[str, tuple[str, str]] = {}
+    seen: dict[str, set] = {}
     for words in toxic:
         # One place a text and term: copies count once, and so does a text that repeats a word.
         first: dict[str, tuple[str, str]] = {}
@@ -174,7 +176,10 @@ def learn_terms(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
                 if term not in first:
                     first[term] = place
         for term, place in first.items():
-            seen[term].add(place)
+            if term in seen:
+                seen[term].add(place)
+            elif alone.setdefault(term, place) != place:
+                seen[term] = {alone[term], place}
     counts = {term: len(places) for term, places in seen.items() if len(places) >= 3}
     others: Counter = Counter()
     for words in clean:
