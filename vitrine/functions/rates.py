@@ -65,8 +65,3 @@ def round_half_even_2(x: Column) -> Column:
     integer with ties to even, and scaled back. NULL stays NULL.
     """
     return F.rint(x * 100.0) / 100.0
-
-
-def round_decimal_half_up(x: Column, scale: int = 2) -> Column:
-    """Round a decimal half away from zero; decimals keep exact arithmetic."""
-    return F.round(x, scale)

@@ -109,12 +109,3 @@ def require_no_null_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
     bad = df.filter(any_null(keys)).limit(1).count()
     if bad:
         raise DataRuleViolation(f"{what}: NULL in required column(s) {', '.join(keys)}")
-
-
-def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Raise before a write when a key occurs on more than one row of the batch."""
-    keys = list(keys)
-    dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(3).collect()
-    if dup:
-        sample = "; ".join("|".join(str(r[k]) for k in keys) for r in dup)
-        raise DataRuleViolation(f"{what}: repeated key(s) {sample}")

@@ -112,8 +112,3 @@ def latest_counts(staging: Staging) -> DataFrame:
     return staging.spark.createDataFrame(
         list(staging.row_counts().items()), "table_name string, row_count bigint"
     ).orderBy("table_name")
-
-
-def extract_dates_of(df: DataFrame) -> list:
-    """The distinct extract dates of a feed table (one per monthly batch)."""
-    return [r[0] for r in df.select(EXTRACT).distinct().orderBy(EXTRACT).collect()]
