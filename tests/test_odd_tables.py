@@ -32,7 +32,7 @@ def test_reports_measure_dirty_batches(spark, odd_dir, name):
     assert rows
 
 
-@pytest.mark.parametrize("name", ["warehouse_unloaded_rows", "dq_payment_gap_distribution", "review_score_by_delivery_delay"])
+@pytest.mark.parametrize("name", ["warehouse_unloaded_rows", "dq_payment_gap_distribution", "review_score_by_delivery_delay", "extract_profile"])
 def test_reports_on_dirty_batches_match_reference(spark, odd_dir, name):
     assert_same_rows(getattr(queries, name)(spark, odd_dir), reference_sql()[name], odd_dir)
 

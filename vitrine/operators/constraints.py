@@ -7,8 +7,9 @@ inspects before it writes anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,37 +67,44 @@ def null_counts(
     )
 
 
-def foreign_key_report(
-    child: DataFrame,
-    child_col: str,
-    parent: DataFrame,
-    parent_col: str,
-    child_label: str,
-    parent_label: str,
-) -> DataFrame:
-    """Checked and orphan rows of one foreign key; NULL references are never orphans.
+class ForeignKey(NamedTuple):
+    """A column of one table whose values must stand in a column of another."""
+
+    child: str
+    column: str
+    parent: str
+    parent_column: str
+
 
-    The child is first reduced to its distinct references with their row counts
-    (map-side combined), so a reference held by many rows is joined once.
+def foreign_key_report(table: Callable[[str], DataFrame], keys: Sequence[ForeignKey]) -> DataFrame:
+    """Checked and orphan rows of every foreign key; NULL references are never orphans.
+
+    ``table`` gives a table by its name. Each table is read once, whatever the
+    number of its keys. References are reduced to distinct ones with their row
+    counts (map-side combined) before they meet their parents, so one held by
+    many rows is joined once.
     """
-    refs = (
-        child.filter(F.col(child_col).isNotNull())
-        .groupBy(F.col(child_col).alias("__ref"))
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    parents = parent.select(F.col(parent_col).alias("__ref")).distinct().withColumn("__has", F.lit(True))
-    flagged = refs.join(parents, "__ref", "left")
-    totals = flagged.agg(
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(F.col("__has").isNull(), F.col("__n"))), F.lit(0))
-        .cast("long")
-        .alias("orphan_rows"),
+
+    def values(name: str, columns: dict[int, str]) -> DataFrame:
+        pairs = [F.struct(F.lit(k).alias("__key"), F.col(c).cast("string").alias("__ref")) for k, c in columns.items()]
+        return table(name).select(F.explode(F.array(*pairs)).alias("__v")).select("__v.*").filter(F.col("__ref").isNotNull())
+
+    children: dict[str, dict[int, str]] = {}
+    parents: dict[str, dict[int, str]] = {}
+    for n, key in enumerate(keys):
+        children.setdefault(key.child, {})[n] = key.column
+        parents.setdefault(key.parent, {})[n] = key.parent_column
+    refs = union_all([values(t, c) for t, c in children.items()]).groupBy("__key", "__ref").agg(F.count(F.lit(1)).alias("__n"))
+    known = union_all([values(t, c) for t, c in parents.items()]).distinct().withColumn("__has", F.lit(True))
+    totals = refs.join(known, ["__key", "__ref"], "left").groupBy("__key").agg(
+        F.sum("__n").alias("checked"), F.sum(F.when(F.col("__has").isNull(), F.col("__n"))).alias("orphans")
     )
-    return totals.select(
-        F.lit(child_label).alias("child"),
-        F.lit(parent_label).alias("parent"),
-        "checked_rows",
-        "orphan_rows",
+    names = [(n, f"{k.child}.{k.column}", f"{k.parent}.{k.parent_column}") for n, k in enumerate(keys)]
+    labels = refs.sparkSession.createDataFrame(names, "__key int, child string, parent string")
+    return labels.join(totals, "__key", "left").select(
+        "child", "parent",
+        F.coalesce("checked", F.lit(0)).cast("long").alias("checked_rows"),
+        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphan_rows"),
     )
 
 

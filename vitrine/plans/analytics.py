@@ -17,12 +17,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.rates import money_ratio_half_up
+from vitrine.functions.rates import money_ratio_half_up, percent_unrounded
 from vitrine.operators.distinct import distinct_per_group
-from vitrine.operators.sequence import number_rows
+from vitrine.operators.sequence import checkpoint_dir, number_rows
 from vitrine.schemas import EXTRACT
 from vitrine.sources.feed import Feed
 
@@ -203,3 +203,81 @@ def review_score_by_delay(feed: Feed) -> DataFrame:
     return reviews.join(latest, "order_id").groupBy(delay.alias("delay_days")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score")
     )
+
+
+def seller_scorecard(items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Orders, revenue, cancellations, late deliveries and review scores of every seller.
+
+    Shares are percentages of the seller's items; lateness counts only items
+    with both dates. A repeated review counts once, and once for each seller in
+    its order. Items and reviews are both reduced to orders before they meet.
+    """
+    dated = F.col("delivered_customer_date_id").isNotNull() & F.col("estimated_delivery_date_id").isNotNull()
+    late = F.col("delivered_customer_date_id") > F.col("estimated_delivery_date_id")
+    orders = items.groupBy("seller_id", "order_id").agg(
+        F.sum(revenue()).alias("rev"), F.count(F.lit(1)).alias("items"),
+        F.count_if(F.col("order_status") == "canceled").alias("canceled"),
+        F.count_if(dated).alias("dated"), F.count_if(late).alias("late"),
+    )
+    scores = (
+        reviews.select("review_id", "order_id", "review_score").dropna(subset=["order_id", "review_score"]).distinct()
+        .groupBy("order_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("review_score").alias("score"))
+    )
+    sellers = orders.join(scores, "order_id", "left").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("rev").cast("decimal(38,2)").alias("receita"),
+        *[F.sum(c).alias(c) for c in ("items", "canceled", "dated", "late", "reviews", "score")],
+    )
+    return sellers.select(
+        "seller_id", "orders", "receita",
+        percent_unrounded(F.col("canceled"), F.col("items")).alias("canceled_pct"),
+        percent_unrounded(F.col("late"), F.col("dated")).alias("late_pct"),
+        F.coalesce("reviews", F.lit(0)).cast("long").alias("reviews"),
+        (F.col("score").cast("double") / F.col("reviews")).alias("avg_score"),
+    )
+
+
+RFM_CLASSES = 5
+
+
+def customer_rfm(items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Recency, frequency and value of every person, each scored from 1 to 5 (best).
+
+    A score is 1 plus the whole part of five times the share of persons with a
+    strictly worse value, so equal values score alike. Persons are counted per
+    distinct value, in ranges; only the lowest value of each score, at most 15
+    numbers, is read back.
+    """
+    dated = items.filter(F.col("purchase_date_id").isNotNull())
+    orders = dated.groupBy("customer_id", "order_id").agg(
+        F.max("purchase_date_id").alias("last"), F.sum(F.coalesce(revenue(), F.lit(0))).alias("rev")
+    )
+    people = customers.filter(F.col("customer_unique_id").isNotNull()).select("customer_id", "customer_unique_id")
+    # An order can belong to two customers of one person if its items came in different extracts.
+    per_order = orders.join(people, "customer_id").groupBy("customer_unique_id", "order_id").agg(
+        F.max("last").alias("last"), F.sum("rev").alias("rev")
+    )
+    checkpoint_dir(items.sparkSession)
+    persons = per_order.groupBy("customer_unique_id").agg(
+        F.max("last").alias("last"), F.count(F.lit(1)).alias("frequency"), F.sum("rev").cast("decimal(38,2)").alias("monetary")
+    ).checkpoint()
+
+    n, latest = persons.agg(F.count(F.lit(1)), F.max("last")).first()
+    measures = {"r_score": F.unix_date("last"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    cells = [F.struct(F.lit(k).alias("m"), c.cast("decimal(38,2)").alias("value")) for k, c in enumerate(measures.values())]
+    counts = persons.select(F.explode(F.array(*cells)).alias("c")).groupBy("c.m", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    running = number_rows(counts, ["m", "value"], "__row", running_sums={"upto": "n"})
+    # Every measure before this one has counted all persons.
+    worse = F.col("upto") - F.col("n") - F.col("m") * F.lit(n)
+    edges = (
+        running.withColumn("worse", worse * RFM_CLASSES)
+        .groupBy("m", F.expr(f"1 + worse div {max(n, 1)}").alias("score")).agg(F.min("value").alias("lowest")).collect()
+    )
+
+    def score(k: int, value: Column) -> Column:
+        reached = [F.when(value >= F.lit(e["lowest"]), F.lit(e["score"])) for e in edges if e["m"] == k]
+        return F.greatest(F.lit(1), F.lit(1), *reached).cast("int")
+
+    return persons.select(
+        "customer_unique_id", F.datediff(F.lit(latest).cast("date"), "last").alias("recency_days"), "frequency", "monetary",
+        *[score(k, c).alias(name) for k, (name, c) in enumerate(measures.items())],
+    )

@@ -1,4 +1,4 @@
-"""What a load does without a trace: overwritten dimension values, and rows that reach no fact."""
+"""What a load does without a trace: overwritten values, restated revenue, and rows that reach no fact."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.constraints import union_all
-from vitrine.plans.warehouse import DIMENSIONS, DimensionSpec, dimension_rows
+from vitrine.plans.analytics import revenue
+from vitrine.plans.warehouse import DIMENSIONS, ITEM_KEYS, DimensionSpec, dimension_rows, item_rows
 from vitrine.schemas import EXTRACT
 from vitrine.sources.feed import Feed
 
@@ -92,3 +93,30 @@ def unloaded_rows(feed: Feed) -> DataFrame:
         unknown.alias("missing_seller"), unknown.alias("missing_product"),
     )
     return _unloaded(items, "raw_order_items").unionByName(_unloaded(payments, "raw_payments"))
+
+
+def revenue_restatement(feed: Feed) -> DataFrame:
+    """What each load added to, and changed in, the revenue of every purchase month.
+
+    One row per extract and purchase month that it has an item of. An item stays
+    in the month of its first purchase date; an item without price or freight
+    counts 0. ``total_revenue`` is the month's revenue as reported after that
+    extract. An item has one row an extract, and a month one sum an extract, so
+    both windows stay short.
+    """
+    history = Window.partitionBy(*ITEM_KEYS).orderBy(E)
+    loads = item_rows(feed).select(
+        E, F.trunc(F.first("purchase_date_id").over(history), "month").alias("purchase_month"),
+        F.coalesce(revenue(), F.lit(0)).alias("after"),
+        F.lag(F.coalesce(revenue(), F.lit(0))).over(history).alias("before"),
+    )
+    new, change = F.col("before").isNull(), F.col("after") - F.col("before")
+    months = loads.groupBy(E, "purchase_month").agg(
+        F.count_if(new).alias("new_items"),
+        F.coalesce(F.sum(F.when(new, F.col("after"))), F.lit(0)).cast("decimal(38,2)").alias("new_revenue"),
+        F.count_if(F.coalesce(change != 0, F.lit(False))).alias("corrected_items"),
+        F.coalesce(F.sum(change), F.lit(0)).cast("decimal(38,2)").alias("correction"),
+    )
+    so_far = Window.partitionBy("purchase_month").orderBy(E)
+    total = F.sum("new_revenue").over(so_far) + F.sum("correction").over(so_far)
+    return months.withColumn("total_revenue", total.cast("decimal(38,2)"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.guards import DataRuleViolation
-from vitrine.operators.constraints import foreign_key_report, require_no_null_keys, union_all
+from vitrine.operators.constraints import ForeignKey, foreign_key_report, require_no_null_keys
 from vitrine.plans.warehouse import (
     CUSTOMER,
     DIMENSIONS,
@@ -262,24 +262,23 @@ def version_counts(store: WarehouseStore) -> DataFrame:
     return store.spark.createDataFrame(rows, "extract_date date, table_name string, row_count bigint")
 
 
+DATE_COLUMNS = (
+    "purchase_date_id",
+    "approved_date_id",
+    "shipping_limit_date_id",
+    "delivered_customer_date_id",
+    "estimated_delivery_date_id",
+)
+FOREIGN_KEYS = (
+    *[ForeignKey("fact_order_item", spec.sk, spec.name, spec.sk) for spec in (CUSTOMER, SELLER, PRODUCT)],
+    *[ForeignKey("fact_order_item", column, "dim_date", "date_id") for column in DATE_COLUMNS],
+    ForeignKey("fact_payment", "purchase_date_id", "dim_date", "date_id"),
+)
+
+
 def foreign_keys(wh: Warehouse) -> DataFrame:
     """The nine foreign keys of the two facts with their checked and orphan rows."""
-    fi, fp, dd = wh.fact_order_item, wh.fact_payment, wh.dim_date
-    checks = [
-        (fi, "customer_sk", wh.dim_customer, "customer_sk", "fact_order_item.customer_sk", "dim_customer.customer_sk"),
-        (fi, "seller_sk", wh.dim_seller, "seller_sk", "fact_order_item.seller_sk", "dim_seller.seller_sk"),
-        (fi, "product_sk", wh.dim_product, "product_sk", "fact_order_item.product_sk", "dim_product.product_sk"),
-    ]
-    for col in (
-        "purchase_date_id",
-        "approved_date_id",
-        "shipping_limit_date_id",
-        "delivered_customer_date_id",
-        "estimated_delivery_date_id",
-    ):
-        checks.append((fi, col, dd, "date_id", f"fact_order_item.{col}", "dim_date.date_id"))
-    checks.append((fp, "purchase_date_id", dd, "date_id", "fact_payment.purchase_date_id", "dim_date.date_id"))
-    return union_all([foreign_key_report(*c) for c in checks])
+    return foreign_key_report(wh.table, FOREIGN_KEYS)
 
 
 def require_foreign_keys(wh: Warehouse) -> None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,16 @@ from vitrine.functions.rates import (
 from vitrine.operators.distinct import distinct_per_group
 from vitrine.operators.histogram import equal_width_histogram
 from vitrine.operators.sequence import number_rows
-from vitrine.plans.warehouse import CUSTOMER, ITEM_KEYS, PRODUCT, dimension_rows, fold_dimension, fold_items, item_rows
+from vitrine.plans.warehouse import (
+    CUSTOMER,
+    ITEM_KEYS,
+    PRODUCT,
+    SELLER,
+    dimension_rows,
+    fold_dimension,
+    fold_items,
+    item_rows,
+)
 from vitrine.schemas import BRAZIL_STATE_CODES, EXTRACT
 from vitrine.sources.feed import Feed
 
@@ -387,9 +397,14 @@ def lead_time(feed: Feed) -> DataFrame:
     )
 
 
-def lead_time_histogram(feed: Feed, bins: int = LEAD_TIME_BINS) -> DataFrame:
+def histogram_of(lead_times: DataFrame, bins: int = LEAD_TIME_BINS) -> DataFrame:
     """Equal-width bins of each batch's lead times, empty bins included."""
-    return equal_width_histogram(lead_time(feed), "lead_time_days", [E], bins).orderBy(E, "bin")
+    return equal_width_histogram(lead_times, "lead_time_days", [E], bins).orderBy(E, "bin")
+
+
+def lead_time_histogram(feed: Feed, bins: int = LEAD_TIME_BINS) -> DataFrame:
+    """The histogram over the lead times of a feed."""
+    return histogram_of(lead_time(feed), bins)
 
 
 def on_time_rate(feed: Feed) -> DataFrame:
@@ -406,13 +421,18 @@ def on_time_rate(feed: Feed) -> DataFrame:
     return agg.select(E, percent_unrounded(F.col("p"), F.col("n")).alias("ontime_pct"))
 
 
-def on_time_metric(feed: Feed) -> DataFrame:
-    """The on-time rate as one labelled metric per batch, rounded half to even."""
-    return on_time_rate(feed).select(
+def metric_of(rates: DataFrame) -> DataFrame:
+    """On-time rates as one labelled metric per batch, rounded half to even."""
+    return rates.select(
         E, F.lit("on_time_delivery_rate").alias("metric"), round_half_even_2(F.col("ontime_pct")).alias("value")
     )
 
 
+def on_time_metric(feed: Feed) -> DataFrame:
+    """The labelled on-time metric of a feed."""
+    return metric_of(on_time_rate(feed))
+
+
 # -------------------------------------------------------------------- suite
 
 PERCENT_DIMENSIONS = ("completeness", "validity", "consistency", "timeliness")
@@ -468,3 +488,34 @@ def findings_below_target(suite_rows: DataFrame, target: float = 98.0) -> DataFr
         & F.col("value").isNotNull()
         & (F.col("value") < F.lit(float(target)))
     ).withColumn("target", F.lit(float(target)))
+
+
+# ------------------------------------------------------------------- repair
+
+
+def state_repairs(feed: Feed) -> DataFrame:
+    """The right state for every customer and seller whose stored state is invalid or missing.
+
+    A code that is only written wrongly (spaces around it, small letters) is
+    corrected. Otherwise the state that most customers and sellers with the
+    same zip prefix have is proposed, the alphabetically first among equals;
+    without one, both new columns are NULL.
+    """
+    places = _union([
+        fold_dimension(spec, feed).select(
+            F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("natural_key"), "zip_prefix", "state"
+        )
+        for spec in (CUSTOMER, SELLER)
+    ])
+    valid = F.coalesce(F.col("state").isin(*BRAZIL_STATE_CODES), F.lit(False))
+    usual = (
+        places.filter(valid & F.col("zip_prefix").isNotNull())
+        .groupBy("zip_prefix", "state").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("zip_prefix").agg(F.min_by("state", F.struct(-F.col("n"), "state")).alias("usual"))
+    )
+    spelled = F.translate(F.trim("state"), ascii_lowercase, ascii_uppercase)
+    spelled = F.when(spelled.isin(*BRAZIL_STATE_CODES), spelled)
+    return places.filter(~valid).join(usual, "zip_prefix", "left").select(
+        "table_name", "natural_key", "state", F.coalesce(spelled, "usual").alias("repaired_state"),
+        F.when(spelled.isNotNull(), "spelling").when(F.col("usual").isNotNull(), "zip_prefix").alias("source"),
+    )

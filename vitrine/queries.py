@@ -17,11 +17,11 @@ from vitrine.functions.guards import fail_when
 from vitrine.operators.constraints import duplicate_keys, null_counts, union_all
 from vitrine.operators.merge import fold_coalesce, fold_first, fold_update_columns, reduce_batch
 from vitrine.operators.sequence import checkpoint_dir, number_rows
-from vitrine.plans import analytics, audit, load, quality
+from vitrine.plans import analytics, audit, load, profile, quality
 from vitrine.plans import warehouse as wh
 from vitrine.schemas import EXTRACT, SOURCE_KEYS, SOURCE_SCHEMAS
 from vitrine.sources.feed import Feed
-from vitrine.sources.reports import export_reports, save_histogram
+from vitrine.sources.reports import export_reports, save_histogram, saved_reports
 from vitrine.sources.warehouse_store import read_fact_items, write_fact_items
 
 E = EXTRACT
@@ -84,6 +84,16 @@ def review_score_by_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     return analytics.review_score_by_delay(_feed(spark, root))
 
 
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    return analytics.seller_scorecard(wh.fold_items(feed), feed.raw_reviews)
+
+
+def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    return analytics.customer_rfm(wh.fold_items(feed), wh.fold_dimension(wh.CUSTOMER, feed))
+
+
 def date_harvest(spark: SparkSession, root: str) -> DataFrame:
     return wh.harvest_dates(_feed(spark, root))
 
@@ -212,6 +222,14 @@ def warehouse_unloaded_rows(spark: SparkSession, root: str) -> DataFrame:
     return audit.unloaded_rows(_feed(spark, root))
 
 
+def monthly_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return audit.revenue_restatement(_feed(spark, root))
+
+
+def extract_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.extract_profile(_feed(spark, root))
+
+
 # ------------------------------------------------------------------ constraints
 
 REQUIRED_SOURCE_COLUMNS = {
@@ -377,6 +395,10 @@ def dq_payment_gap_distribution(spark: SparkSession, root: str) -> DataFrame:
     return quality.payment_gap_distribution(_feed(spark, root))
 
 
+def dimension_state_repair(spark: SparkSession, root: str) -> DataFrame:
+    return quality.state_repairs(_feed(spark, root))
+
+
 def _reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     feed = _feed(spark, root)
     return {
@@ -386,8 +408,6 @@ def _reports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "consistency": quality.consistency(feed),
         "timeliness_ontime": quality.on_time_rate(feed),
         "timeliness_leadtime": quality.lead_time(feed),
-        "on_time_metric": quality.on_time_metric(feed),
-        "lead_time_histogram": quality.lead_time_histogram(feed),
     }
 
 
@@ -397,17 +417,18 @@ def _summary(reports: dict[str, DataFrame]) -> DataFrame:
         reports["uniqueness"],
         reports["validity"],
         reports["consistency"],
-        reports["on_time_metric"],
+        quality.metric_of(reports["timeliness_ontime"]),
     )
 
 
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run the five dimensions, save every report, return the summary rows."""
+    """Run the five dimensions, save every report, return the summary rows of the saved ones."""
     reports = _reports(spark, root)
     out = work_dir(spark, "quality")
     export_reports(reports, out)
-    save_histogram(reports["lead_time_histogram"], f"{out}/lead_time_histogram")
-    return _summary(reports)
+    saved = saved_reports(reports, out)
+    save_histogram(quality.histogram_of(saved["timeliness_leadtime"]), f"{out}/lead_time_histogram")
+    return _summary(saved)
 
 
 def dq_findings_below_target(spark: SparkSession, root: str, target: float = 98.0) -> DataFrame:

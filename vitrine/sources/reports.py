@@ -40,6 +40,14 @@ def export_reports(reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "file_name string, header string, row_count bigint").orderBy("file_name")
 
 
+def saved_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """The reports as ``export_reports`` wrote them, so that what follows does not compute them again."""
+    return {
+        name: read_csv_report(reports[name].sparkSession, f"{out_dir}/{file_name}", reports[name].schema)
+        for name, file_name in REPORT_FILES.items()
+    }
+
+
 def save_histogram(hist: DataFrame, path: str) -> None:
     """Keep the lead-time histogram as a Parquet table (the chart, as data)."""
     hist.write.mode("overwrite").parquet(path)
