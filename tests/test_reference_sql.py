@@ -90,6 +90,11 @@ def test_warehouse_report_matches_reference(built, feed_dir, name):
     assert_same_rows(df, SQL[name], feed_dir, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name", ["dq_suite", "dq_findings_below_target"])
+def test_summary_of_saved_reports_matches_reference(spark, data_root, name):
+    assert_same_rows(getattr(queries, name)(spark, f"{data_root}/sf0.001"), SQL[name], f"{data_root}/sf0.001")
+
+
 def test_every_reference_file_names_a_query():
     for name in SQL:
         assert hasattr(queries, name), name
