@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from vitrine.llm import decontamination as d
@@ -64,6 +65,26 @@ def test_every_copy_above_the_threshold_is_found_wherever_it_was_edited():
     assert found > 500
 
 
+def test_stored_fingerprints_within_the_radius_are_all_found():
+    rng = np.random.default_rng(4)
+    stored = rng.integers(0, 2**63, 50, dtype=np.uint64)
+    changed = [sum(1 << int(b) for b in rng.choice(64, n % (d.RADIUS + 3), replace=False)) for n in range(2000)]
+    asked = stored[np.arange(2000) % 50] ^ np.array(changed, np.uint64)
+    want = {(i, j) for i in range(2000) for j in range(50) if (int(asked[i]) ^ int(stored[j])).bit_count() <= d.RADIUS}
+    assert set(d.NearPrints(stored).pairs(asked)) == want and len(want) > 1500
+
+
+def test_window_fingerprints_are_majorities_of_each_bit():
+    hashes = np.random.default_rng(5).integers(0, 2**63, 700, dtype=np.uint64)
+    for lengths in ([1, 2, 7, 255], [3, 256, 600]):
+        for length, prints in d.window_prints(hashes, lengths):
+            assert len(prints) == len(hashes) - length + 1
+            for at in (0, len(prints) // 2, len(prints) - 1):
+                run = hashes[at : at + length].tolist()
+                ones = [sum(h >> b & 1 for h in run) for b in range(64)]
+                assert int(prints[at]) == sum(1 << b for b in range(64) if 2 * ones[b] > length)
+
+
 def test_items_with_missing_or_repeated_ids_are_found(spark):
     items = _texts(11, 4, [20])
     benchmark = spark.createDataFrame(list(zip([None, None, 2**60 + 1, 2**60 + 1], items)), "item_id long, text string")

@@ -1,16 +1,17 @@
-"""Find benchmark items inside documents: an index of shingles, then exact similarity.
+"""Find benchmark items inside documents: SimHash fingerprints of item-sized windows, then exact similarity.
 
-A run of words as similar to an item as required holds at least that share of
-the item's shingles (runs of five words). So it holds one of any few shingles
-that make up more than the rest, and looking for those misses no place.
+Every run of words as long as an item's window gets a 64-bit SimHash. Runs
+within a few bits of an item's fingerprint are looked up by blocks of bits, which
+misses none of them, and are then compared with the item by their shingles.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Benchmark items compared in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
-# Words whose shingles are looked up at once.
-PIECE_WORDS = 1 << 16
+# Fingerprints of a copy's window and of the item's may differ by this many bits.
+RADIUS = 7
+# Fingerprints are looked up by four blocks of 16 bits, one of which differs by at most a quarter of the radius.
+BLOCKS, BLOCK_BITS = 4, 16
+# Words whose windows are looked up at once: their bit counts then fit the processor's cache.
+PIECE_WORDS = 1 << 14
 # Distinct words whose hashes are kept by a task.
 _CACHE_WORDS = 1 << 17
-# Leading bits of a shingle's hash that tell at once that most are in no item.
-_KNOWN_BITS = 22
-
-_FACTORS = np.random.default_rng(9).integers(1, 2**63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_of(piece: str) -> str:
@@ -78,11 +79,64 @@ class Words(dict):
         return found[found > 0]
 
 
-def _shingle_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """A hash of every run of ``n`` words."""
-    size = max(0, len(hashes) - n + 1)
-    mixed = sum(hashes[k : k + size] * _FACTORS[k] for k in range(n))
-    return (mixed ^ (mixed >> np.uint64(31))) * _FACTORS[0]
+def window_words(size: int) -> int:
+    """Length of the windows that stand for an item of ``size`` words.
+
+    An item has one at its start and one at its end. They leave out as many words
+    as a copy may lack at one end, so such a copy still holds one of them whole.
+    Longer ones are rounded down to three leading bits, so that few different ones are searched.
+    """
+    spare = int((1 - SIMILARITY) * max(0, size - SHINGLE + 1) + 1e-9)
+    length = size - spare
+    step = 1 << max(0, length.bit_length() - 3)
+    return length // step * step
+
+
+def window_prints(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, SimHash of every run of so many words), from the words' hashes.
+
+    A bit is set where it is set in over half of the words. Running totals of each bit serve all lengths.
+    """
+    lengths = list(lengths)
+    # A machine word holds the counts of several bits side by side. Running totals overflow from one
+    # count into the next, but the difference of two of them is the window's own counts again.
+    count = np.min_scalar_type(max(lengths, default=1))
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(count, copy=False).view(np.uint64)
+    totals = np.concatenate([np.zeros_like(bits[:1]), np.cumsum(bits, axis=0, dtype=np.uint64)])
+    for length in lengths:
+        ones = (totals[length:] - totals[:-length]).view(count)
+        yield length, np.packbits(ones > length // 2).view(np.uint64)
+
+
+class NearPrints:
+    """Finds all pairs of a given and a stored fingerprint within the radius."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints
+        near = [sum(1 << b for b in c) for n in range(RADIUS // BLOCKS + 1) for c in combinations(range(BLOCK_BITS), n)]
+        slots = self._slots(prints)[:, None] ^ np.array(near)
+        order = np.argsort(slots, axis=None, kind="stable")
+        self.owners = order // (BLOCKS * len(near))
+        self.counts = np.bincount(slots.ravel(), minlength=BLOCKS << BLOCK_BITS)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.known = self.counts > 0
+
+    @staticmethod
+    def _slots(prints: np.ndarray) -> np.ndarray:
+        """Four table places for each fingerprint, one per block of its bits."""
+        return (prints.view(np.uint16).reshape(-1, BLOCKS) + (np.arange(BLOCKS) << BLOCK_BITS)).ravel()
+
+    def pairs(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(place in ``prints``, place in the stored ones); a pair can come up once per block."""
+        slots = self._slots(prints)
+        at = np.flatnonzero(self.known.take(slots))
+        slots = slots[at]
+        n = self.counts[slots]
+        # The entries of one table place follow each other.
+        entries = np.arange(n.sum()) + np.repeat(self.starts[slots] - np.cumsum(n) + n, n)
+        at, stored = np.repeat(at // BLOCKS, n), self.owners[entries]
+        close = np.flatnonzero(np.bitwise_count(prints[at] ^ self.prints[stored]) <= RADIUS)
+        return zip(at[close].tolist(), stored[close].tolist())
 
 
 def best_place(item: Counter, size: int, words: list[int], low: int, high: int) -> tuple[float, int]:
@@ -123,23 +177,16 @@ class Matcher:
         words = {i: self.known.of(t).tolist() for i, t in self.items}
         self.sizes = {i: len(w) for i, w in words.items() if w}
         self.shingles = {i: shingle_counts(words[i]) for i in self.sizes}
-        # By shingle length: the items that each hash leads to, and the leading bits of all hashes.
-        self.index: dict[int, dict[int, list[int]]] = {}
-        spread = Counter(s for own in self.shingles.values() for s in own)
-        for i, own in self.shingles.items():
-            left = own.total()
-            # Shingles of few items lead to few wrong places.
-            for shingle in sorted(own, key=spread.__getitem__):
-                n = len(shingle)
-                key = int(_shingle_hashes(self._hashes(np.array(shingle)), n)[0])
-                self.index.setdefault(n, {}).setdefault(key, []).append(i)
-                left -= own[shingle]
-                if left / own.total() < SIMILARITY:
-                    break
-        self.leading = {}
-        for n, keys in self.index.items():
-            self.leading[n] = np.zeros(1 << _KNOWN_BITS, bool)
-            self.leading[n][[k >> (64 - _KNOWN_BITS) for k in keys]] = True
+        # By window length: the fingerprints, and the item and place in it that each belongs to.
+        self.windows: dict[int, tuple[NearPrints, list[tuple[int, int]]]] = {}
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for i, size in self.sizes.items():
+            length = window_words(size)
+            by_length.setdefault(length, []).extend((i, at) for at in sorted({0, size - length}))
+        for length, owners in by_length.items():
+            runs = [self._hashes(np.array(words[i][at : at + length])) for i, at in owners]
+            prints = [next(window_prints(run, [length]))[1] for run in runs]
+            self.windows[length] = NearPrints(np.concatenate(prints)), owners
 
     def _hashes(self, words: np.ndarray) -> np.ndarray:
         return np.frombuffer(self.known.hashes, np.uint64)[words]
@@ -150,31 +197,35 @@ class Matcher:
             self._start()
         words = [self.known.of(t) for t in texts]
         bounds = np.cumsum([0, *map(len, words)])
-        # Texts are searched as one run of words; a shingle across two of them only costs a comparison.
-        run = np.concatenate([np.empty(0, np.int32), *words])
-        places: dict[tuple[int, int], list[int]] = {}
+        # Texts are searched as one run of words; windows across two of them are left out.
+        run = self._hashes(np.concatenate([np.empty(0, np.int32), *words]))
+        places: dict[tuple[int, int], set[int]] = {}
+        longest = max(self.windows, default=1)
         for at in range(0, len(run), PIECE_WORDS):
-            for n, keys in self.index.items():
-                prints = _shingle_hashes(self._hashes(run[at : at + PIECE_WORDS + n - 1]), n)
-                near = np.nonzero(self.leading[n][prints >> np.uint64(64 - _KNOWN_BITS)])[0]
-                owners = np.searchsorted(bounds, near + at, "right") - 1
-                for place, key, text in zip((near + at - bounds[owners]).tolist(), prints[near].tolist(), owners.tolist()):
-                    for item in keys.get(key, ()):
-                        places.setdefault((text, item), []).append(place)
+            piece = run[at : at + PIECE_WORDS + longest - 1]
+            fitting = [n for n in self.windows if n <= len(piece)]
+            for length, prints in window_prints(piece, fitting):
+                near, owners = self.windows[length]
+                for place, owner in near.pairs(prints[:PIECE_WORDS]):
+                    text = int(np.searchsorted(bounds, place + at, "right")) - 1
+                    if place + at + length <= bounds[text + 1]:
+                        item, offset = owners[owner]
+                        places.setdefault((text, item), set()).add(max(0, place + at - int(bounds[text]) - offset))
         for (text, item), found in sorted(places.items()):
             similarity, at = self._best(item, words[text].tolist(), found)
             if similarity >= SIMILARITY:
                 yield text, item, -at, similarity
 
-    def _best(self, item: int, words: list[int], found: list[int]) -> tuple[float, int]:
-        """The best run that holds one of the shingles at ``found``."""
+    def _best(self, item: int, words: list[int], found: set[int]) -> tuple[float, int]:
+        """The best run that starts near one of the places ``found``; words put in or left out move it a little."""
         size, best, spans = self.sizes[item], (0.0, 0), []
+        slack = size - window_words(size)
         for place in sorted(found):
-            low = max(0, place - size + min(SHINGLE, size))
+            low, high = max(0, place - slack), place + slack
             if spans and low <= spans[-1][1] + 1:
-                spans[-1][1] = place
+                spans[-1][1] = high
             else:
-                spans.append([low, place])
+                spans.append([low, high])
         for low, high in spans:
             best = max(best, best_place(self.shingles[item], size, words, low, high))
         return best
