@@ -27,6 +27,7 @@ FEED_QUERIES = [
     "surrogate_keys", "check_duplicate_keys", "check_not_null", "metrics_csv_export",
     "dimension_change_log", "warehouse_unloaded_rows", "customer_cohort_retention", "review_score_by_delivery_delay",
     "monthly_revenue_restatement", "extract_profile", "seller_scorecard", "customer_rfm_segments", "dimension_state_repair",
+    "products_bought_together",
 ]
 
 ORDERED = {

@@ -17,7 +17,7 @@ from vitrine.functions.guards import fail_when
 from vitrine.operators.constraints import duplicate_keys, null_counts, union_all
 from vitrine.operators.merge import fold_coalesce, fold_first, fold_update_columns, reduce_batch
 from vitrine.operators.sequence import checkpoint_dir, number_rows
-from vitrine.plans import analytics, audit, load, profile, quality
+from vitrine.plans import analytics, audit, load, profile, quality, recommendations
 from vitrine.plans import warehouse as wh
 from vitrine.schemas import EXTRACT, SOURCE_KEYS, SOURCE_SCHEMAS
 from vitrine.sources.feed import Feed
@@ -94,6 +94,11 @@ def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     return analytics.customer_rfm(wh.fold_items(feed), wh.fold_dimension(wh.CUSTOMER, feed))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    feed = _feed(spark, root)
+    return recommendations.bought_together(wh.fold_items(feed), wh.fold_dimension(wh.CUSTOMER, feed))
+
+
 def date_harvest(spark: SparkSession, root: str) -> DataFrame:
     return wh.harvest_dates(_feed(spark, root))
 
