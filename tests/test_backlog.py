@@ -131,3 +131,14 @@ def test_segment_size_is_fixed_at_creation(spark, scratch, feed):
     assert WarehouseStore(spark, f"{scratch}/wh").segment_keys == 3
     with pytest.raises(ValueError, match="3 keys a segment"):
         load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", segment_keys=4)
+
+
+def test_each_extract_of_a_load_takes_few_jobs(spark, scratch, feed):
+    tracker, last = spark.sparkContext.statusTracker(), {}
+
+    def note(extract, table):
+        last[extract] = max(tracker.getJobIdsForGroup(None))
+
+    load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", on_write=note)
+    # Eight staging tables, six warehouse tables and the commit; the rest is worked out once for all extracts.
+    assert max(last[b] - last[a] for a, b in ((FIRST, SECOND), (SECOND, THIRD), (THIRD, FOURTH))) <= 25

@@ -2,15 +2,18 @@
 
 For each batch, in ascending order: staging is replaced by it, then dim_date,
 dim_customer, dim_seller, dim_product, fact_order_item and fact_payment are
-merged and written, each as a new version. What a batch changes in a table is
-one record per key, folded over the extracts of the batch. These records carry
-in-plan checks (NULL key, repeated key within an extract) and are stored before
-anything reads them, so they are computed once and a bad batch fails before its
-table is written; a write that fails anyway is never committed. Extracts are
-marked applied only after all six tables are written, together with them, and a
-restart resumes at the first extract not marked. Re-applying an extract is
-harmless: every merge matches on natural keys and the batch's values are
-already stored.
+merged and written, each as a new version.
+
+What pending extracts change is worked out for all of them together, before the
+first is applied: one record per key and extract, with its surrogate key (see
+``Changes``). A batch then only folds its records onto the stored rows of the
+segments they touch. The records carry in-plan checks (NULL key, repeated key
+within an extract) and are stored before anything reads them, so they are
+computed once and a bad batch fails before its table is written; a write that
+fails anyway is never committed. Extracts are marked applied only after all six
+tables are written, together with them, and a restart resumes at the first
+extract not marked. Re-applying an extract is harmless: every merge matches on
+natural keys and the batch's values are already stored.
 """
 
 from __future__ import annotations
@@ -26,25 +29,27 @@ from vitrine.operators.constraints import ForeignKey, foreign_key_report, requir
 from vitrine.plans.warehouse import (
     CUSTOMER,
     DIMENSIONS,
-    ITEM_KEYS,
-    PAYMENT_KEYS,
+    FIRST,
+    ITEM_FACT,
+    PAYMENT_FACT,
     PRODUCT,
     SELLER,
+    DimensionSpec,
+    FactSpec,
     Warehouse,
-    fold_dimension,
-    fold_items,
-    fold_payments,
-    upsert_dim_date,
-    upsert_dimension,
-    upsert_fact_order_item,
-    upsert_fact_payment,
+    dimension_rows,
+    item_rows,
+    merged_dimension,
+    merged_fact,
+    new_dates,
+    payment_rows,
+    with_surrogate_keys,
 )
 from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse_store import (
     SURROGATE_KEYS,
-    Transaction,
     Version,
     WarehouseStore,
     segment_of,
@@ -79,103 +84,128 @@ def _in_parallel(steps: list[Callable[[], None]]) -> None:
             f.result()
 
 
-def merge_segments(
-    tx: Transaction,
-    table: str,
-    keys: tuple[str, ...],
-    changes: DataFrame,
-    merge: Callable[[DataFrame, DataFrame, int, int], tuple[DataFrame, int]],
-) -> None:
-    """Merge a batch's change records into the segments they touch and write only those.
-
-    The records are stored first, which runs their checks. One probe then joins
-    their keys to the stored key and surrogate-key columns, and yields both the
-    touched segments (a set bounded by the number of segments) and the number
-    of new keys. ``merge`` gets the rows of those segments, the records, the
-    high-water mark and the new-key count, and returns the merged rows with the
-    new mark.
+class Changes:
+    """What pending extracts change in the six tables, worked out for all of them in one pass.
+
+    Each keyed table gets one record per key and extract, in a folder per
+    extract. A record has its surrogate key, so that applying an extract needs
+    no look-up in the warehouse: its records name the segments they belong to.
+    Raises if any of the extracts breaks a rule.
     """
-    sk = SURROGATE_KEYS[table]
-    size = tx.store.segment_keys
-    changes = tx.keep_changes(table, changes)
-    target = tx.read(table)
-    seg = segment_of(F.col(sk), size)
-    probe = changes.select(*keys).join(target.select(*keys, seg.alias("__segment")), list(keys), "left")
-    found = probe.agg(
-        F.collect_set("__segment").alias("touched"),
-        F.count_if(F.col("__segment").isNull()).alias("new_keys"),
-    ).first()
-    touched = set(found.touched)
-    start = tx.high_water(table)
-    if start % size:
-        # New keys continue the last, partly filled segment: it is rewritten whole.
-        touched.add(start // size)
-    part = target.filter(seg.isin(*sorted(touched))) if touched else target.filter(F.lit(False))
-    merged, high = merge(part, changes, start, int(found.new_keys))
-    fresh = set(range(start // size, (high - 1) // size + 1)) if high > start else set()
-    tx.write_segments(table, merged, high, sorted(touched | fresh))
 
+    def __init__(self, store: WarehouseStore, feed: Feed, extracts: list):
+        self.store = store
+        self._records: dict[str, DataFrame] = {}
+        # Per table and extract: the segments touched and the largest surrogate key.
+        self._extent: dict[str, dict] = {}
+        batch = feed.where_extract(F.col(EXTRACT).isin(*extracts))
+        # A join would drop such an order without a word; the other required keys are checked in the records.
+        require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
+
+        def dimension(spec: DimensionSpec) -> Callable[[], None]:
+            firsts = batch.table(spec.source).groupBy(spec.key).agg(F.min(EXTRACT).alias(FIRST))
+            return lambda: self._number(spec.name, (spec.key,), dimension_rows(spec, batch), firsts)
+
+        def fact(spec: FactSpec, rows: DataFrame) -> None:
+            rows = store.keep_records(spec.name, rows)
+            self._number(spec.name, spec.keys, rows, rows.groupBy(*spec.keys).agg(F.min(EXTRACT).alias(FIRST)))
+
+        def dates() -> None:
+            fresh = new_dates(store.read("dim_date"), batch)
+            self._records["dim_date"] = store.keep_records("dim_date", fresh, by=EXTRACT)
+
+        _in_parallel([
+            dates, *[dimension(spec) for spec in DIMENSIONS], lambda: fact(PAYMENT_FACT, payment_rows(batch))
+        ])
+        fact(ITEM_FACT, item_rows(batch, self._records))
+
+    def _number(self, table: str, keys: tuple[str, ...], rows: DataFrame, firsts: DataFrame) -> None:
+        sk, store = SURROGATE_KEYS[table], self.store
+        numbered = with_surrogate_keys(rows, firsts, store.read(table), keys, sk, store.high_water(table))
+        self._records[table] = records = store.keep_records(table, numbered, by=EXTRACT)
+        extent = records.groupBy(EXTRACT).agg(
+            F.collect_set(segment_of(F.col(sk), store.segment_keys)).alias("segments"), F.max(sk).alias("largest")
+        )
+        self._extent[table] = {r[EXTRACT]: r for r in extent.collect()}
 
-def apply_extracts(
-    store: WarehouseStore,
-    staging: Staging,
-    feed: Feed,
-    extracts: list,
-    on_write: WriteHook | None = None,
+    def records(self, table: str, extracts: list) -> DataFrame:
+        return self._records[table].filter(F.col(EXTRACT).isin(*extracts))
+
+    def extent(self, table: str, extracts: list) -> tuple[set[int], int]:
+        """The segments that the extracts touch, new ones included, and their largest surrogate key."""
+        found = [self._extent[table][e] for e in extracts if e in self._extent[table]]
+        return {s for r in found for s in r.segments}, max((r.largest for r in found), default=0)
+
+
+def apply_changes(
+    changes: Changes, staging: Staging, feed: Feed, extracts: list, on_write: WriteHook | None = None
 ) -> None:
-    """Merge pending extracts (ascending) of ``feed`` into the six warehouse tables as one batch.
+    """Merge ``extracts`` (ascending) into the six warehouse tables as one batch.
 
     The tables end up as if the extracts had been applied one by one: a row
     meets only orders, customers, sellers and products of its own extract, and
     folding keeps or overwrites values in the order of the extracts. Staging
     holds the latest extract afterwards.
 
-    The four dimensions are independent of each other, and so are the two
-    facts once the dimensions are written, so each group runs concurrently.
+    Staging and the four dimensions are independent of each other, and so are
+    the two facts once these are written, so each group runs concurrently.
     Nothing becomes visible until the final commit, which also marks the
     extracts applied; an interruption before it leaves the warehouse as it was.
     """
     latest = feed.batch(extracts[-1])
-    batch = feed.where_extract(F.col(EXTRACT).isin(*extracts))
-    # A join would drop such an order without a word; the other required keys are checked where they are merged.
-    require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
-    staging.replace({t: latest.table(t) for t in SOURCE_TABLES})
-    if len(extracts) == 1:
-        batch = Feed.from_tables(staging.tables())
-    tx = store.begin()
+    tx = changes.store.begin()
 
     def written(table: str) -> None:
         if on_write is not None:
             on_write(extracts[-1], table)
 
+    def stage() -> None:
+        staging.replace({t: latest.table(t) for t in SOURCE_TABLES})
+
     def dim_date() -> None:
-        tx.write("dim_date", upsert_dim_date(tx.read("dim_date"), batch), 0)
+        fresh = changes.records("dim_date", extracts).drop(EXTRACT)
+        tx.write("dim_date", tx.read("dim_date").unionByName(fresh), 0)
         written("dim_date")
 
-    def dimension(spec) -> Callable[[], None]:
+    def keyed(spec: DimensionSpec | FactSpec, merged: Callable[..., DataFrame]) -> Callable[[], None]:
         def step() -> None:
-            merge_segments(
-                tx, spec.name, (spec.key,), fold_dimension(spec, batch),
-                lambda part, changes, start, n: upsert_dimension(spec, part, changes, start, n),
-            )
+            segments, largest = changes.extent(spec.name, extracts)
+            if segments:
+                rows = merged(spec, tx.read(spec.name, segments), changes.records(spec.name, extracts))
+                tx.write_segments(spec.name, rows, max(largest, tx.high_water(spec.name)), segments)
             written(spec.name)
         return step
 
-    def items() -> None:
-        dims = [tx.read(spec.name) for spec in (CUSTOMER, SELLER, PRODUCT)]
-        merge_segments(
-            tx, "fact_order_item", ITEM_KEYS, fold_items(batch),
-            lambda part, changes, start, n: upsert_fact_order_item(part, changes, *dims, start, n),
-        )
-        written("fact_order_item")
+    _in_parallel([stage, dim_date, *[keyed(spec, merged_dimension) for spec in DIMENSIONS]])
+    _in_parallel([keyed(spec, merged_fact) for spec in (ITEM_FACT, PAYMENT_FACT)])
+    tx.commit(extracts)
 
-    def payments() -> None:
-        merge_segments(tx, "fact_payment", PAYMENT_KEYS, fold_payments(batch), upsert_fact_payment)
-        written("fact_payment")
 
-    _in_parallel([dim_date, *[dimension(spec) for spec in DIMENSIONS]])
-    _in_parallel([items, payments])
-    tx.commit(extracts)
+def apply_extracts(
+    store: WarehouseStore, staging: Staging, feed: Feed, extracts: list, on_write: WriteHook | None = None
+) -> None:
+    """Merge pending extracts (ascending) of ``feed`` into the warehouse as one batch."""
+    apply_changes(Changes(store, feed, extracts), staging, feed, extracts, on_write)
+
+
+def apply_in_order(
+    store: WarehouseStore, staging: Staging, feed: Feed, extracts: list, on_write: WriteHook | None = None
+) -> None:
+    """Merge pending extracts (ascending) one after another, each as a batch of its own.
+
+    If one of them breaks a rule, those before it are applied all the same.
+    """
+    try:
+        changes = Changes(store, feed, extracts)
+    except Exception:
+        if len(extracts) == 1:
+            raise
+        half = len(extracts) // 2
+        apply_in_order(store, staging, feed, extracts[:half], on_write)
+        apply_in_order(store, staging, feed, extracts[half:], on_write)
+        return
+    for e in extracts:
+        apply_changes(changes, staging, feed, [e], on_write)
 
 
 def load_warehouse(
@@ -193,8 +223,8 @@ def load_warehouse(
     store is created; later loads may leave it out.
     """
     store, staging = _open(spark, store_root, staging_root, segment_keys)
-    for e in pending_extracts(store, feed):
-        apply_extracts(store, staging, feed, [e], on_write)
+    if pending := pending_extracts(store, feed):
+        apply_in_order(store, staging, feed, pending, on_write)
     require_foreign_keys(stored_warehouse(store))
     return store.row_counts().orderBy("table_name")
 

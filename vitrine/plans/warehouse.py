@@ -7,7 +7,8 @@ feed two ways of maintaining the warehouse:
 
 * ``build_warehouse`` folds the whole feed at once: one shuffle per table on its
   key, the earliest/latest values picked by aggregation;
-* ``upsert_*`` merge one batch into stored tables, as a monthly load does.
+* ``merged_dimension`` / ``merged_fact`` fold the records of one or more batches,
+  which ``with_surrogate_keys`` has numbered, onto stored rows, as a monthly load does.
 
 Both produce the same tables. Surrogate keys are numbered in order of first
 load and then natural key, starting after the largest stored key, so the two
@@ -17,6 +18,7 @@ ways agree on them too.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
@@ -27,12 +29,10 @@ from vitrine.functions.calendar import calendar_columns, to_date
 from vitrine.functions.guards import fail_when
 from vitrine.operators.merge import (
     any_null,
-    coalesce_existing,
     fold_coalesce,
     fold_update_columns,
     new_keys,
     reduce_batch,
-    update_existing,
 )
 from vitrine.operators.sequence import number_rows
 from vitrine.schemas import EXTRACT, WAREHOUSE_SCHEMAS
@@ -54,20 +54,25 @@ REVIEW_DATE_COLUMNS = ("review_creation_date", "review_answer_timestamp")
 # ------------------------------------------------------------------ dim_date
 
 
+def _dated_rows(feed: Feed) -> DataFrame:
+    """(extract_date, d) for seven timestamps of orders, items and reviews; NULLs are skipped."""
+    orders = feed.raw_orders.select(
+        E, F.explode(F.array(*[to_date(F.col(c)) for c in ORDER_DATE_COLUMNS])).alias("d")
+    )
+    items = feed.raw_order_items.select(E, to_date(F.col("shipping_limit_date")).alias("d"))
+    reviews = feed.raw_reviews.select(
+        E, F.explode(F.array(*[to_date(F.col(c)) for c in REVIEW_DATE_COLUMNS])).alias("d")
+    )
+    return orders.unionByName(items).unionByName(reviews).filter(F.col("d").isNotNull())
+
+
 def harvest_dates(feed: Feed) -> DataFrame:
     """Distinct calendar dates of seven timestamps of orders, items and reviews.
 
     The carrier hand-over date is not part of the calendar. NULLs are skipped;
     every row of every extract contributes. One scan per table.
     """
-    orders = feed.raw_orders.select(
-        F.explode(F.array(*[to_date(F.col(c)) for c in ORDER_DATE_COLUMNS])).alias("d")
-    )
-    items = feed.raw_order_items.select(to_date(F.col("shipping_limit_date")).alias("d"))
-    reviews = feed.raw_reviews.select(
-        F.explode(F.array(*[to_date(F.col(c)) for c in REVIEW_DATE_COLUMNS])).alias("d")
-    )
-    return orders.unionByName(items).unionByName(reviews).filter(F.col("d").isNotNull()).distinct()
+    return _dated_rows(feed).select("d").distinct()
 
 
 def date_rows(dates: DataFrame, column: str = "d") -> DataFrame:
@@ -80,12 +85,11 @@ def build_dim_date(feed: Feed) -> DataFrame:
     return date_rows(harvest_dates(feed))
 
 
-def upsert_dim_date(target: DataFrame, batch: Feed) -> DataFrame:
-    """Insert the batch's dates not yet stored; stored dates keep their rows."""
-    fresh = harvest_dates(batch).join(
-        target.select(F.col("date_id").alias("d")), "d", "left_anti"
-    )
-    return target.unionByName(date_rows(fresh))
+def new_dates(target: DataFrame, batch: Feed) -> DataFrame:
+    """Calendar rows of the batch's dates that are not stored yet, each with the first extract that holds it."""
+    first = _dated_rows(batch).groupBy(F.col("d").alias("date_id")).agg(F.min(E).alias(E))
+    d = F.col("date_id")
+    return new_keys(target, first, ["date_id"]).select(d, *calendar_columns(d), E)
 
 
 # ------------------------------------------------------------- keyed dimensions
@@ -175,38 +179,31 @@ def build_dimension(spec: DimensionSpec, feed: Feed) -> DataFrame:
     return _finish_dimension(spec, numbered)
 
 
-def max_key(df: DataFrame, column: str) -> int:
-    """Largest stored surrogate key (0 for an empty table); a single scalar."""
-    value = df.agg(F.max(column)).first()[0]
-    return int(value or 0)
+def _history(target: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored rows and the records of later extracts, to be folded: stored rows come before every extract."""
+    return target.withColumn(E, F.lit("0001-01-01").cast("date")).unionByName(records)
 
 
-def _numbered_new(
-    fresh: DataFrame, keys: list[str], sk: str, start: int, new_count: int | None = None
-) -> tuple[DataFrame, int]:
-    """Number the new keys of one batch after ``start``; returns them and the new high-water mark.
+def with_surrogate_keys(
+    records: DataFrame, firsts: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int
+) -> DataFrame:
+    """Add each record's surrogate key: the stored one, or a new one after ``start``.
 
-    Keys of earlier extracts come first, as if the extracts had been loaded one
-    by one. ``new_count`` is the number of new keys when the caller already
-    knows it.
+    ``firsts`` holds every key of the records once, with its first extract as
+    ``FIRST``. New keys are numbered by it and then by natural key, as if the
+    extracts had been loaded one by one.
     """
-    n = fresh.count() if new_count is None else new_count
-    return number_rows(fresh, [FIRST, *keys], sk, start), start + n
-
+    keys = list(keys)
+    fresh = number_rows(new_keys(target, firsts, keys), [FIRST, *keys], sk, start)
+    known = firsts.select(*keys).join(target.select(*keys, sk), keys)
+    numbers = known.unionByName(fresh.select(*keys, F.col(sk).cast(target.schema[sk].dataType).alias(sk)))
+    return records.join(numbers, keys)
 
-def upsert_dimension(
-    spec: DimensionSpec, target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
-) -> tuple[DataFrame, int]:
-    """Merge a batch, folded by ``fold_dimension``, into the stored dimension.
 
-    Stored rows take each incoming non-NULL attribute; new keys are numbered
-    after ``start`` (the largest key ever given), by first extract and natural
-    key. Returns the merged table and its new high-water mark.
-    """
-    attrs = list(spec.attributes)
-    updated = coalesce_existing(target, rows, [spec.key], attrs)
-    fresh, high = _numbered_new(new_keys(target, rows, [spec.key]), [spec.key], spec.sk, start, new_count)
-    return _finish_dimension(spec, updated.unionByName(_finish_dimension(spec, fresh))), high
+def merged_dimension(spec: DimensionSpec, target: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored rows of a dimension after the records of one or more extracts: a NULL never erases a value."""
+    folded = fold_coalesce(_history(target, records), [spec.sk, spec.key], list(spec.attributes), E, FIRST)
+    return _finish_dimension(spec, folded)
 
 
 # ------------------------------------------------------------------- facts
@@ -221,6 +218,8 @@ ITEM_FROZEN = (
     "shipping_limit_date_id",
     "estimated_delivery_date_id",
 )
+# The same columns with the dimensions' surrogate keys in place of the natural ones.
+ITEM_FROZEN_SK = ("customer_sk", "seller_sk", "product_sk", *ITEM_FROZEN[3:])
 ITEM_UPDATABLE = ("price", "freight_value", "order_status", "delivered_customer_date_id")
 
 PAYMENT_KEYS = ("order_id", "payment_sequential")
@@ -260,18 +259,29 @@ def _single_use_per_batch(
     return grouped.select(*keys_l, E, *[F.col("__row")[a].alias(a) for a in attrs])
 
 
-def _present(df: DataFrame, key: str, count_col: str) -> DataFrame:
-    """One row per (extract, key) with the number of rows holding it in that extract."""
-    return df.groupBy(E, key).agg(F.count(F.lit(1)).alias(count_col))
+def _present(feed: Feed, spec: DimensionSpec, count_col: str, dims: dict[str, DataFrame] | None) -> DataFrame:
+    """One row per (extract, key) with the number of rows holding it in that extract.
+
+    With ``dims``, each row also has the key's surrogate key.
+    """
+    rows = feed.table(spec.source).groupBy(E, spec.key).agg(F.count(F.lit(1)).alias(count_col))
+    if dims is None:
+        return rows
+    # Numbered records of a load hold a key once per extract, a finished dimension once.
+    dim = dims[spec.name]
+    on = [c for c in (E, spec.key) if c in dim.columns]
+    return rows.join(dim.select(*on, spec.sk), on)
 
 
-def item_rows(feed: Feed) -> DataFrame:
+def item_rows(feed: Feed, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Order items a batch may load, one per (order_id, order_item_id, extract).
 
     An item is used only when its extract also holds its order, the order's
     customer, its seller and its product, once per such combination (a repeated
     lookup row counts as a second use, which rejects the batch); the five
-    timestamps become calendar dates.
+    timestamps become calendar dates. ``dims`` (the three keyed dimensions by
+    name) replaces the natural keys by surrogate keys, which are looked up
+    once per extract and id and not once per item.
     """
     orders = feed.raw_orders.select(
         E,
@@ -285,9 +295,9 @@ def item_rows(feed: Feed) -> DataFrame:
     )
     # The batch's lookups, reduced to one row per id with its multiplicity: a row
     # repeated in the batch multiplies the item's uses without multiplying rows.
-    customers = _present(feed.raw_customers, "customer_id", "__nc")
-    sellers = _present(feed.raw_sellers, "seller_id", "__ns")
-    products = _present(feed.raw_products, "product_id", "__np")
+    customers = _present(feed, CUSTOMER, "__nc", dims)
+    sellers = _present(feed, SELLER, "__ns", dims)
+    products = _present(feed, PRODUCT, "__np", dims)
     items = feed.raw_order_items.select(
         E,
         "order_id",
@@ -298,14 +308,18 @@ def item_rows(feed: Feed) -> DataFrame:
         "price",
         "freight_value",
     )
-    orders_of_batch = orders.join(customers, [E, "customer_id"])
-    used = (
-        items.join(orders_of_batch, [E, "order_id"])
-        .join(sellers, [E, "seller_id"])
-        .join(products, [E, "product_id"])
-    )
+    frozen = ITEM_FROZEN if dims is None else ITEM_FROZEN_SK
+    kept = {*ITEM_KEYS, E, *frozen, *ITEM_UPDATABLE}
+
+    def looked_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+        found = rows.join(lookup, [E, key])
+        return found if key in kept else found.drop(key)
+
+    # Orders come last: the rows are then already dealt out by order for the check of repeated keys.
+    sold = looked_up(looked_up(items, sellers, "seller_id"), products, "product_id")
+    used = sold.join(looked_up(orders, customers, "customer_id"), [E, "order_id"])
     used = used.select(
-        *ITEM_KEYS, E, *ITEM_FROZEN, *ITEM_UPDATABLE,
+        *ITEM_KEYS, E, *frozen, *ITEM_UPDATABLE,
         (F.col("__nc") * F.col("__ns") * F.col("__np")).alias("__uses_per_row"),
     )
     return _single_use_per_batch(used, ITEM_KEYS, "fact_order_item", weight="__uses_per_row")
@@ -322,26 +336,19 @@ def payment_rows(feed: Feed) -> DataFrame:
     return _single_use_per_batch(used, PAYMENT_KEYS, "fact_payment")
 
 
-def _attach_surrogates(
-    rows: DataFrame, dim_customer: DataFrame, dim_seller: DataFrame, dim_product: DataFrame
-) -> DataFrame:
-    """Replace the three natural keys by the dimensions' surrogate keys."""
-    return (
-        rows.join(dim_customer.select("customer_id", "customer_sk"), "customer_id")
-        .join(dim_seller.select("seller_id", "seller_sk"), "seller_id")
-        .join(dim_product.select("product_id", "product_sk"), "product_id")
-    )
-
-
 def _finish(name: str, df: DataFrame) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS[name]
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def fold_items(feed: Feed) -> DataFrame:
-    """Items with their natural keys after every extract: frozen columns from first use, four updatable from last."""
+def fold_items(feed: Feed, dims: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Items after every extract: frozen columns from first use, four updatable from last.
+
+    They hold their natural keys, or with ``dims`` the surrogate keys.
+    """
+    frozen = ITEM_FROZEN if dims is None else ITEM_FROZEN_SK
     return fold_update_columns(
-        item_rows(feed), list(ITEM_KEYS), list(ITEM_FROZEN), list(ITEM_UPDATABLE), E, FIRST, LAST
+        item_rows(feed, dims), list(ITEM_KEYS), list(frozen), list(ITEM_UPDATABLE), E, FIRST, LAST
     )
 
 
@@ -349,8 +356,8 @@ def build_fact_order_item(
     feed: Feed, dim_customer: DataFrame, dim_seller: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
     """The folded items with the dimensions' surrogate keys and their own."""
-    with_keys = _attach_surrogates(fold_items(feed), dim_customer, dim_seller, dim_product)
-    numbered = number_rows(with_keys, [FIRST, *ITEM_KEYS], "fact_id")
+    dims = {CUSTOMER.name: dim_customer, SELLER.name: dim_seller, PRODUCT.name: dim_product}
+    numbered = number_rows(fold_items(feed, dims), [FIRST, *ITEM_KEYS], "fact_id")
     return _finish("fact_order_item", numbered)
 
 
@@ -367,33 +374,27 @@ def build_fact_payment(feed: Feed) -> DataFrame:
     return _finish("fact_payment", numbered)
 
 
-def upsert_fact_order_item(
-    target: DataFrame,
-    rows: DataFrame,
-    dim_customer: DataFrame,
-    dim_seller: DataFrame,
-    dim_product: DataFrame,
-    start: int,
-    new_count: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Merge a batch, folded by ``fold_items``, into the stored item fact; returns it and its high-water mark."""
-    updated = update_existing(target, rows.select(*ITEM_KEYS, *ITEM_UPDATABLE), list(ITEM_KEYS), list(ITEM_UPDATABLE))
-    fresh = _attach_surrogates(new_keys(target, rows, list(ITEM_KEYS)), dim_customer, dim_seller, dim_product)
-    fresh, high = _numbered_new(fresh, list(ITEM_KEYS), "fact_id", start, new_count)
-    return _finish("fact_order_item", updated.unionByName(_finish("fact_order_item", fresh))), high
-
-
-def upsert_fact_payment(
-    target: DataFrame, rows: DataFrame, start: int, new_count: int | None = None
-) -> tuple[DataFrame, int]:
-    """Merge a batch, folded by ``fold_payments``, into the stored payment fact; returns it and its high-water mark."""
-    updated = update_existing(
-        target, rows.select(*PAYMENT_KEYS, *PAYMENT_UPDATABLE), list(PAYMENT_KEYS), list(PAYMENT_UPDATABLE)
-    )
-    fresh, high = _numbered_new(
-        new_keys(target, rows, list(PAYMENT_KEYS)), list(PAYMENT_KEYS), "payment_id", start, new_count
+@dataclass(frozen=True)
+class FactSpec:
+    """A fact: natural key, surrogate key, and the columns that keep their first or take their last value."""
+
+    name: str
+    keys: tuple[str, ...]
+    sk: str
+    frozen: tuple[str, ...]
+    updatable: tuple[str, ...]
+
+
+ITEM_FACT = FactSpec("fact_order_item", ITEM_KEYS, "fact_id", ITEM_FROZEN_SK, ITEM_UPDATABLE)
+PAYMENT_FACT = FactSpec("fact_payment", PAYMENT_KEYS, "payment_id", PAYMENT_FROZEN, PAYMENT_UPDATABLE)
+
+
+def merged_fact(spec: FactSpec, target: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored rows of a fact after the records of one or more extracts."""
+    folded = fold_update_columns(
+        _history(target, records), [spec.sk, *spec.keys], spec.frozen, spec.updatable, E, FIRST, LAST
     )
-    return _finish("fact_payment", updated.unionByName(_finish("fact_payment", fresh))), high
+    return _finish(spec.name, folded)
 
 
 # --------------------------------------------------------------- the warehouse

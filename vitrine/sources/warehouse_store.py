@@ -110,6 +110,11 @@ class Version:
     def paths(self) -> list[str]:
         return [p for p in self.segments.values() if p]
 
+    def only(self, segments: set[int]) -> Version:
+        """The folders that can hold rows of these segments."""
+        kept = {s: p for s, p in self.segments.items() if s is None or s in segments}
+        return Version(self.version, self.high_water, kept)
+
     def without(self, other: Version) -> Version:
         """The folders that ``other`` does not have."""
         shared = set(other.paths())
@@ -246,6 +251,22 @@ class WarehouseStore:
     def begin(self) -> "Transaction":
         return Transaction(self)
 
+    def folder(self, table: str, name: str) -> str:
+        """A new folder for rows of ``table``, which no reader sees unless a commit names it."""
+        path = f"{self.root}/tables/{table}/{name}"
+        _WRITTEN.add(path)
+        return path
+
+    def keep_records(self, table: str, records: DataFrame, by: str | None = None) -> DataFrame:
+        """Store what extracts change in ``table``, so that every use reads the same rows; never published.
+
+        ``by`` names a column whose values get a folder each, so that one of them is read alone.
+        """
+        path = self.folder(table, f"changes-{uuid.uuid4().hex[:12]}")
+        writer = records.write.mode("errorifexists")
+        (writer if by is None else writer.partitionBy(by)).parquet(path)
+        return self.spark.read.schema(records.schema).parquet(path)
+
     def create_missing(self) -> None:
         """Give every absent table an empty first version."""
         have = self.versions()
@@ -359,9 +380,12 @@ class Transaction:
             return self.pending[table]
         return self.store.versions().get(table)
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, segments: set[int] | None = None) -> DataFrame:
+        """The table's rows, or only those in ``segments``."""
         found = self._state(table)
-        return _read_paths(self.store.spark, table, [] if found is None else found.paths())
+        if found is not None and segments is not None:
+            found = found.only(segments)
+        return self.store.read_version(table, found)
 
     def high_water(self, table: str) -> int:
         found = self._state(table)
@@ -370,18 +394,7 @@ class Transaction:
     def _next(self, table: str) -> tuple[int, str]:
         found = self.store.versions().get(table)
         version = 1 if found is None else found.version + 1
-        return version, self._folder(table, f"v{version:06d}")
-
-    def _folder(self, table: str, name: str) -> str:
-        path = f"{self.store.root}/tables/{table}/{name}-{self.token}"
-        _WRITTEN.add(path)
-        return path
-
-    def keep_changes(self, table: str, changes: DataFrame) -> DataFrame:
-        """Store what a batch changes in ``table``, so that every use reads the same rows; never published."""
-        path = self._folder(table, "changes")
-        changes.write.mode("errorifexists").parquet(path)
-        return self.store.spark.read.schema(changes.schema).parquet(path)
+        return version, self.store.folder(table, f"v{version:06d}-{self.token}")
 
     def _rows(self, table: str, df: DataFrame) -> DataFrame:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields])
@@ -397,16 +410,12 @@ class Transaction:
         with self._lock:
             self.pending[table] = Version(version, high_water, {None: path})
 
-    def write_segments(self, table: str, df: DataFrame, high_water: int, segments: list[int]) -> None:
-        """Write the rows of ``segments`` (and nothing else) as their next version.
-
-        One task per segment: a segment holds at most ``segment_keys`` rows.
-        """
+    def write_segments(self, table: str, df: DataFrame, high_water: int, segments: set[int]) -> None:
+        """Write the rows of ``segments`` (and nothing else) as their next version."""
         version, path = self._next(table)
-        size = self.store.segment_keys
-        seg = segment_of(F.col(SURROGATE_KEYS[table]), size)
-        rows = self._rows(table, df).withColumn("__segment", seg).repartition("__segment")
-        rows = rows.sortWithinPartitions(*(LAYOUT.get(table) or (SURROGATE_KEYS[table],)))
+        sk = SURROGATE_KEYS[table]
+        rows = self._rows(table, df).withColumn("__segment", segment_of(F.col(sk), self.store.segment_keys))
+        rows = rows.sortWithinPartitions("__segment", *(LAYOUT.get(table) or (sk,)))
         rows.write.mode("errorifexists").partitionBy("__segment").parquet(path)
         base = self._state(table)
         merged = dict(base.segments) if base is not None else {}
