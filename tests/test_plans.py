@@ -81,3 +81,14 @@ def test_item_layout_reads_one_month_by_partition_pruning(spark, built, scratch)
     assert sorted(everything.collect(), key=str) == sorted(built.fact_order_item.collect(), key=str)
     assert [(f.name, f.dataType) for f in everything.schema] == [(f.name, f.dataType) for f in built.fact_order_item.schema]
     assert one.count() == built.fact_order_item.filter(f"date_format(purchase_date_id, 'yyyy-MM') = '{month}'").count()
+
+
+def test_items_are_dealt_out_once_by_order(spark, feed):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(wh.item_rows(feed))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The check of repeated keys finds the rows where the join with their orders left them.
+    assert not re.search(r"hashpartitioning\(order_id#\d+L?, order_item_id", text)
