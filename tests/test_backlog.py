@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from handmade import FIRST, FIRST_BATCH, SECOND, SECOND_BATCH, feed_from_extracts, write_extracts
 from vitrine.plans import load
@@ -142,3 +144,21 @@ def test_each_extract_of_a_load_takes_few_jobs(spark, scratch, feed):
     load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", on_write=note)
     # Eight staging tables, six warehouse tables and the commit; the rest is worked out once for all extracts.
     assert max(last[b] - last[a] for a, b in ((FIRST, SECOND), (SECOND, THIRD), (THIRD, FOURTH))) <= 25
+
+
+def test_applying_an_extract_only_stages_and_publishes_it(spark, scratch, feed):
+    tracker, last = spark.sparkContext.statusTracker(), {}
+
+    def note(extract, table):
+        last[extract] = max(tracker.getJobIdsForGroup(None))
+
+    load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", on_write=note)
+    # Eight staging tables, the dates and the commit; the other tables were written for all extracts at once.
+    assert max(last[b] - last[a] for a, b in ((FIRST, SECOND), (SECOND, THIRD), (THIRD, FOURTH))) <= 12
+
+
+def test_segments_are_as_large_as_an_extract(spark):
+    extracts = F.date_add(F.lit("2017-01-01").cast("date"), (F.col("id") % 4).cast("int")).alias("extract_date")
+    items = spark.range(100_000).select(extracts)
+    assert load.keys_of_an_extract(SimpleNamespace(raw_order_items=items)) == 25_000
+    assert load.keys_of_an_extract(SimpleNamespace(raw_order_items=items.limit(0))) == 10_000

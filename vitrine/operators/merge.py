@@ -11,7 +11,8 @@ Each policy comes as a *pairwise* merge of a stored table with one batch (used
 by incremental loads) and as a *history* merge that folds many ordered batches
 in one aggregation (used to rebuild a table from its whole feed). Folding a
 history gives the same table as merging its batches one by one, and costs one
-shuffle on the key instead of one join per batch.
+shuffle on the key instead of one join per batch. Where the table is needed as
+every batch left it, the *running* form gives a key's row after each of them.
 
 Both forms expect at most one source row per key and batch; see
 ``reduce_batch`` and the checks in ``vitrine.operators.constraints``.
@@ -22,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vitrine.functions.guards import fail_when
@@ -135,6 +136,28 @@ def fold_update_columns(
     )
 
 
+# ---------------------------------------------------------------- running form
+
+
+def _so_far(keys: Sequence[str], order_col: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def running_coalesce(history: DataFrame, keys: Sequence[str], attrs: Sequence[str], order_col: str) -> DataFrame:
+    """Each row of the history as ``fold_coalesce`` leaves its key after that row's batch."""
+    so_far = _so_far(keys, order_col)
+    return history.withColumns({a: F.last(a, ignorenulls=True).over(so_far) for a in attrs})
+
+
+def running_update_columns(history: DataFrame, keys: Sequence[str], frozen: Sequence[str], order_col: str) -> DataFrame:
+    """Each row of the history as ``fold_update_columns`` leaves its key after that row's batch.
+
+    Columns that are not ``frozen`` already have the values of their batch.
+    """
+    so_far = _so_far(keys, order_col)
+    return history.withColumns({c: F.first(c).over(so_far) for c in frozen})
+
+
 # --------------------------------------------------------------- pairwise form
 
 

@@ -6,14 +6,16 @@ merged and written, each as a new version.
 
 What pending extracts change is worked out for all of them together, before the
 first is applied: one record per key and extract, with its surrogate key (see
-``Changes``). A batch then only folds its records onto the stored rows of the
-segments they touch. The records carry in-plan checks (NULL key, repeated key
-within an extract) and are stored before anything reads them, so they are
-computed once and a bad batch fails before its table is written; a write that
-fails anyway is never committed. Extracts are marked applied only after all six
-tables are written, together with them, and a restart resumes at the first
-extract not marked. Re-applying an extract is harmless: every merge matches on
-natural keys and the batch's values are already stored.
+``Changes``). What each of them makes of the stored segments that it touches is
+then written for all extracts in one pass, and applying an extract publishes its
+segments (see ``States``); a backlog is folded onto them at once. The records
+carry in-plan checks (NULL key, repeated key within an extract) and are stored
+before anything reads them, so they are computed once and a bad batch fails
+before its table is written; a write that fails anyway is never committed.
+Extracts are marked applied only after all six tables are written, together with
+them, and a restart resumes at the first extract not marked. Re-applying an
+extract is harmless: every merge matches on natural keys and the batch's values
+are already stored.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from vitrine.operators.constraints import ForeignKey, foreign_key_report, requir
 from vitrine.plans.warehouse import (
     CUSTOMER,
     DIMENSIONS,
-    FIRST,
     ITEM_FACT,
     PAYMENT_FACT,
     PRODUCT,
@@ -38,6 +39,8 @@ from vitrine.plans.warehouse import (
     FactSpec,
     Warehouse,
     dimension_rows,
+    dimension_states,
+    fact_states,
     item_rows,
     merged_dimension,
     merged_fact,
@@ -49,7 +52,10 @@ from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
 from vitrine.sources.feed import Feed
 from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse_store import (
+    SEGMENT,
+    SEGMENT_KEYS,
     SURROGATE_KEYS,
+    Transaction,
     Version,
     WarehouseStore,
     segment_of,
@@ -103,25 +109,22 @@ class Changes:
         require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
 
         def dimension(spec: DimensionSpec) -> Callable[[], None]:
-            firsts = batch.table(spec.source).groupBy(spec.key).agg(F.min(EXTRACT).alias(FIRST))
-            return lambda: self._number(spec.name, (spec.key,), dimension_rows(spec, batch), firsts)
-
-        def fact(spec: FactSpec, rows: DataFrame) -> None:
-            rows = store.keep_records(spec.name, rows)
-            self._number(spec.name, spec.keys, rows, rows.groupBy(*spec.keys).agg(F.min(EXTRACT).alias(FIRST)))
+            return lambda: self._number(spec.name, (spec.key,), dimension_rows(spec, batch))
 
         def dates() -> None:
             fresh = new_dates(store.read("dim_date"), batch)
             self._records["dim_date"] = store.keep_records("dim_date", fresh, by=EXTRACT)
 
         _in_parallel([
-            dates, *[dimension(spec) for spec in DIMENSIONS], lambda: fact(PAYMENT_FACT, payment_rows(batch))
+            dates,
+            *[dimension(spec) for spec in DIMENSIONS],
+            lambda: self._number(PAYMENT_FACT.name, PAYMENT_FACT.keys, payment_rows(batch)),
         ])
-        fact(ITEM_FACT, item_rows(batch, self._records))
+        self._number(ITEM_FACT.name, ITEM_FACT.keys, item_rows(batch, self._records))
 
-    def _number(self, table: str, keys: tuple[str, ...], rows: DataFrame, firsts: DataFrame) -> None:
+    def _number(self, table: str, keys: tuple[str, ...], rows: DataFrame) -> None:
         sk, store = SURROGATE_KEYS[table], self.store
-        numbered = with_surrogate_keys(rows, firsts, store.read(table), keys, sk, store.high_water(table))
+        numbered = with_surrogate_keys(rows, store.read(table), keys, sk, store.high_water(table))
         self._records[table] = records = store.keep_records(table, numbered, by=EXTRACT)
         extent = records.groupBy(EXTRACT).agg(
             F.collect_set(segment_of(F.col(sk), store.segment_keys)).alias("segments"), F.max(sk).alias("largest")
@@ -137,11 +140,51 @@ class Changes:
         return {s for r in found for s in r.segments}, max((r.largest for r in found), default=0)
 
 
+class States:
+    """The keyed tables as each of several extracts leaves them, written in one pass a table.
+
+    A version of a table is made of the segments that its extract touches and of
+    all others as they were before.
+    """
+
+    def __init__(self, changes: Changes, extracts: list):
+        self.changes, self.store = changes, changes.store
+        self._folders: dict[str, dict] = {}
+        _in_parallel([lambda spec=spec: self._write(spec, dimension_states, extracts) for spec in DIMENSIONS])
+        _in_parallel([lambda spec=spec: self._write(spec, fact_states, extracts) for spec in (ITEM_FACT, PAYMENT_FACT)])
+
+    def _write(self, spec: DimensionSpec | FactSpec, states: Callable[..., DataFrame], extracts: list) -> None:
+        table, store = spec.name, self.store
+        touched: dict[int, list] = {}
+        for e in extracts:
+            for s in self.changes.extent(table, [e])[0]:
+                touched.setdefault(s, []).append(e)
+        if touched:
+            stored = store.read_version(table, store.versions()[table].only(set(touched)))
+            stored, records = (store.with_segment(table, rows) for rows in (stored, self.changes.records(table, extracts)))
+            rows = states(spec, stored.filter(F.col(SEGMENT).isin(*touched)), records, [SEGMENT])
+            self._folders[table] = store.write_states(table, rows, touched)
+
+    def publish(self, tx: Transaction, table: str, extract) -> None:
+        """Make the table's next version the one that ``extract`` leaves."""
+        segments, largest = self.changes.extent(table, [extract])
+        if segments:
+            folders = {s: self._folders[table][extract, s] for s in segments}
+            tx.use_segments(table, folders, max(largest, tx.high_water(table)))
+
+
 def apply_changes(
-    changes: Changes, staging: Staging, feed: Feed, extracts: list, on_write: WriteHook | None = None
+    changes: Changes,
+    staging: Staging,
+    feed: Feed,
+    extracts: list,
+    on_write: WriteHook | None = None,
+    states: States | None = None,
 ) -> None:
     """Merge ``extracts`` (ascending) into the six warehouse tables as one batch.
 
+    A single extract whose ``states`` are written already only has to publish them.
+
     The tables end up as if the extracts had been applied one by one: a row
     meets only orders, customers, sellers and products of its own extract, and
     folding keeps or overwrites values in the order of the extracts. Staging
@@ -169,6 +212,10 @@ def apply_changes(
 
     def keyed(spec: DimensionSpec | FactSpec, merged: Callable[..., DataFrame]) -> Callable[[], None]:
         def step() -> None:
+            if states is not None:
+                states.publish(tx, spec.name, extracts[-1])
+                written(spec.name)
+                return
             segments, largest = changes.extent(spec.name, extracts)
             if segments:
                 rows = merged(spec, tx.read(spec.name, segments), changes.records(spec.name, extracts))
@@ -204,8 +251,9 @@ def apply_in_order(
         apply_in_order(store, staging, feed, extracts[:half], on_write)
         apply_in_order(store, staging, feed, extracts[half:], on_write)
         return
+    states = States(changes, extracts)
     for e in extracts:
-        apply_changes(changes, staging, feed, [e], on_write)
+        apply_changes(changes, staging, feed, [e], on_write, states)
 
 
 def load_warehouse(
@@ -219,19 +267,30 @@ def load_warehouse(
     """Apply every extract not yet applied, in order, then check the foreign keys.
 
     Returns one row per warehouse table with its final row count.
-    ``segment_keys`` (surrogate keys per storage segment) is chosen when the
-    store is created; later loads may leave it out.
+    ``segment_keys`` (surrogate keys per storage segment) is fixed when the
+    store is created, by default to about as many as an extract has items;
+    later loads may leave it out.
     """
-    store, staging = _open(spark, store_root, staging_root, segment_keys)
+    store, staging = _open(spark, feed, store_root, staging_root, segment_keys)
     if pending := pending_extracts(store, feed):
         apply_in_order(store, staging, feed, pending, on_write)
     require_foreign_keys(stored_warehouse(store))
     return store.row_counts().orderBy("table_name")
 
 
-def _open(spark: SparkSession, store_root: str, staging_root: str, segment_keys: int | None) -> tuple[WarehouseStore, Staging]:
+def keys_of_an_extract(feed: Feed) -> int:
+    """Keys per storage segment with which an extract touches few segments, and rewrites little besides its own keys."""
+    items = feed.raw_order_items.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(EXTRACT).alias("extracts")).first()
+    return min(SEGMENT_KEYS, max(SEGMENT_KEYS // 100, items.n // max(1, items.extracts)))
+
+
+def _open(
+    spark: SparkSession, feed: Feed, store_root: str, staging_root: str, segment_keys: int | None
+) -> tuple[WarehouseStore, Staging]:
     """The warehouse and the staging tables, created where they are missing."""
     store, staging = WarehouseStore(spark, store_root, segment_keys), Staging(spark, staging_root)
+    if segment_keys is None and not store.versions():
+        store = WarehouseStore(spark, store_root, keys_of_an_extract(feed))
     staging.create_missing()
     store.create_missing()
     return store, staging
@@ -258,7 +317,7 @@ def catch_up(
     warehouse table, its rows before and after and how many of the rows it had
     before were changed.
     """
-    store, staging = _open(spark, store_root, staging_root, segment_keys)
+    store, staging = _open(spark, feed, store_root, staging_root, segment_keys)
     before = store.versions()
     if pending := pending_extracts(store, feed):
         apply_extracts(store, staging, feed, pending, on_write)

@@ -33,6 +33,8 @@ from vitrine.operators.merge import (
     fold_update_columns,
     new_keys,
     reduce_batch,
+    running_coalesce,
+    running_update_columns,
 )
 from vitrine.operators.sequence import number_rows
 from vitrine.schemas import EXTRACT, WAREHOUSE_SCHEMAS
@@ -184,20 +186,22 @@ def _history(target: DataFrame, records: DataFrame) -> DataFrame:
     return target.withColumn(E, F.lit("0001-01-01").cast("date")).unionByName(records)
 
 
-def with_surrogate_keys(
-    records: DataFrame, firsts: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int
-) -> DataFrame:
+def with_surrogate_keys(records: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int) -> DataFrame:
     """Add each record's surrogate key: the stored one, or a new one after ``start``.
 
-    ``firsts`` holds every key of the records once, with its first extract as
-    ``FIRST``. New keys are numbered by it and then by natural key, as if the
-    extracts had been loaded one by one.
+    New keys are numbered by their first extract and then by natural key, as if
+    the extracts had been loaded one by one. A key's records, at most one per
+    extract, travel with it, so they need not be joined to the numbers.
     """
     keys = list(keys)
-    fresh = number_rows(new_keys(target, firsts, keys), [FIRST, *keys], sk, start)
-    known = firsts.select(*keys).join(target.select(*keys, sk), keys)
-    numbers = known.unionByName(fresh.select(*keys, F.col(sk).cast(target.schema[sk].dataType).alias(sk)))
-    return records.join(numbers, keys)
+    record = F.struct(*[F.col(c) for c in records.columns if c not in keys])
+    by_key = records.groupBy(*keys).agg(F.min(E).alias(FIRST), F.collect_list(record).alias("__records"))
+    found = by_key.join(target.select(*keys, sk), keys, "left")
+    # Stored keys come first, so the positions of the new ones follow their number.
+    placed = number_rows(found, [F.col(sk).isNull(), FIRST, *keys], "__position")
+    stored = placed.agg(F.count(sk)).first()[0]
+    number = F.coalesce(F.col(sk), F.col("__position") + F.lit(start - stored)).cast(target.schema[sk].dataType)
+    return placed.select(*keys, number.alias(sk), F.explode("__records").alias("__record")).select(*keys, sk, "__record.*")
 
 
 def merged_dimension(spec: DimensionSpec, target: DataFrame, records: DataFrame) -> DataFrame:
@@ -206,6 +210,15 @@ def merged_dimension(spec: DimensionSpec, target: DataFrame, records: DataFrame)
     return _finish_dimension(spec, folded)
 
 
+def dimension_states(spec: DimensionSpec, target: DataFrame, records: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A dimension's stored rows, and those of every key after each of its records.
+
+    ``within`` names columns, constant for a key, by which the rows are dealt out.
+    """
+    history = _history(target, records).repartition(*within)
+    return running_coalesce(history, [*within, spec.sk], list(spec.attributes), E)
+
+
 # ------------------------------------------------------------------- facts
 
 ITEM_KEYS = ("order_id", "order_item_id")
@@ -397,6 +410,12 @@ def merged_fact(spec: FactSpec, target: DataFrame, records: DataFrame) -> DataFr
     return _finish(spec.name, folded)
 
 
+def fact_states(spec: FactSpec, target: DataFrame, records: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A fact's stored rows, and those of every key after each of its records; see ``dimension_states``."""
+    history = _history(target, records).repartition(*within)
+    return running_update_columns(history, [*within, spec.sk], spec.frozen, E)
+
+
 # --------------------------------------------------------------- the warehouse
 
 

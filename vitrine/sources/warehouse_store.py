@@ -14,6 +14,7 @@ Keyed tables are stored in *segments* of consecutive surrogate keys. Keys are
 given in order of first load, so a monthly batch touches few segments: the
 newest ones for its new keys and the old ones holding the keys it re-sends.
 A batch rewrites only those segments; every other segment keeps its files.
+What several extracts make of their segments can be written in one pass.
 
 ``write_fact_items`` / ``read_fact_items`` give the item fact its lookup
 layout: partitioned by ``purchase_month`` (NULL purchase dates form a
@@ -28,12 +29,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
-from vitrine.schemas import WAREHOUSE_SCHEMAS
+from vitrine.schemas import EXTRACT, WAREHOUSE_SCHEMAS
 
 PURCHASE_MONTH = "purchase_month"
 LAYOUT_SORT = ("seller_sk", "product_sk")
@@ -91,6 +92,7 @@ SURROGATE_KEYS = {
 # Row order inside a segment's files, for min/max pruning of common lookups.
 LAYOUT = {"fact_order_item": ("purchase_date_id", "seller_sk", "product_sk")}
 SEGMENT_KEYS = 1_000_000
+SEGMENT = "__segment"
 
 
 def segment_of(sk: Column, size: int) -> Column:
@@ -267,6 +269,31 @@ class WarehouseStore:
         (writer if by is None else writer.partitionBy(by)).parquet(path)
         return self.spark.read.schema(records.schema).parquet(path)
 
+    def with_segment(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``SEGMENT``, the storage segment of each row."""
+        return rows.withColumn(SEGMENT, segment_of(F.col(SURROGATE_KEYS[table]), self.segment_keys))
+
+    def write_states(self, table: str, states: DataFrame, touched: dict[int, list]) -> dict[tuple, str]:
+        """Write segments as each of several extracts leaves them; no reader sees them unless a commit names them.
+
+        ``states`` has a row per key and extract that gives it a value, with its
+        ``SEGMENT``; ``touched`` has the extracts that change each segment.
+        Returns the folder of every (extract, segment).
+        """
+        path = self.folder(table, f"states-{uuid.uuid4().hex[:12]}")
+        sk = SURROGATE_KEYS[table]
+        extracts = self.spark.createDataFrame(list(touched.items()), f"{SEGMENT} int, __extracts array<date>")
+        replaced = F.lead(EXTRACT).over(Window.partitionBy(SEGMENT, sk).orderBy(EXTRACT))
+        rows = states.withColumn("__replaced", replaced).join(F.broadcast(extracts), SEGMENT)
+        # A row stands in every version of its segment from its own extract to the one that replaces it.
+        holds = F.filter("__extracts", lambda e: (e >= F.col(EXTRACT)) & (F.col("__replaced").isNull() | (e < F.col("__replaced"))))
+        rows = rows.withColumn("__version", F.explode(holds))
+        columns = [F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields]
+        rows = rows.select(*columns, F.concat_ws("_", "__version", SEGMENT).alias("__part"))
+        rows = rows.sortWithinPartitions("__part", *(LAYOUT.get(table) or (sk,)))
+        rows.write.mode("errorifexists").partitionBy("__part").parquet(path)
+        return {(e, s): f"{path}/__part={e}_{s}" for s, found in touched.items() for e in found}
+
     def create_missing(self) -> None:
         """Give every absent table an empty first version."""
         have = self.versions()
@@ -328,9 +355,8 @@ class WarehouseStore:
         return others
 
     def _publish(self, rows: list) -> None:
-        self.spark.createDataFrame(rows, self._LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{self.COMMITS}"
-        )
+        one_part = self.spark.sparkContext.parallelize(rows, 1)
+        self.spark.createDataFrame(one_part, self._LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{self.COMMITS}")
         names = [f.strip().split(" ")[0] for f in self._LOG_SCHEMA.split(",")]
         self._entries().extend(Row(**dict(zip(names, r))) for r in rows)
 
@@ -424,6 +450,14 @@ class Transaction:
         with self._lock:
             self.pending[table] = Version(version, high_water, merged)
 
+    def use_segments(self, table: str, folders: dict[int, str], high_water: int) -> None:
+        """Take written segments (see ``write_states``) into the table's next version."""
+        base = self._state(table)
+        with self._lock:
+            self.pending[table] = Version(
+                1 if base is None else base.version + 1, high_water, ({} if base is None else base.segments) | folders
+            )
+
     def commit(self, extracts: Sequence = ()) -> None:
         """Publish every pending folder, and mark the ``extracts`` (ascending) applied, in one append."""
         now = dt.datetime.now()
