@@ -162,3 +162,14 @@ def test_segments_are_as_large_as_an_extract(spark):
     items = spark.range(100_000).select(extracts)
     assert load.keys_of_an_extract(SimpleNamespace(raw_order_items=items)) == 25_000
     assert load.keys_of_an_extract(SimpleNamespace(raw_order_items=items.limit(0))) == 10_000
+
+
+def test_rows_joined_to_their_orders_are_not_moved_again(spark, feed):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = wh.fold_payments(feed)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for the payments and one for the orders.
+    assert plan.count("Exchange hashpartitioning") == 2

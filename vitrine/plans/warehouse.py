@@ -286,6 +286,19 @@ def _present(feed: Feed, spec: DimensionSpec, count_col: str, dims: dict[str, Da
     return rows.join(dim.select(*on, spec.sk), on)
 
 
+def _with_order(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """Join rows to their orders of the same extract, dealt out by order alone.
+
+    All extracts of an order then stand together, so neither the check of
+    repeated keys nor a fold over the extracts has to move the rows again. The
+    extracts are compared by their distance, as an equality would become part
+    of the key by which rows are dealt out.
+    """
+    orders = orders.withColumnsRenamed({"order_id": "__order_id", E: "__order_extract"})
+    same = (F.col("order_id") == F.col("__order_id")) & (F.datediff(E, "__order_extract") == 0)
+    return rows.join(orders, same).drop("__order_id", "__order_extract")
+
+
 def item_rows(feed: Feed, dims: dict[str, DataFrame] | None = None) -> DataFrame:
     """Order items a batch may load, one per (order_id, order_item_id, extract).
 
@@ -328,9 +341,9 @@ def item_rows(feed: Feed, dims: dict[str, DataFrame] | None = None) -> DataFrame
         found = rows.join(lookup, [E, key])
         return found if key in kept else found.drop(key)
 
-    # Orders come last: the rows are then already dealt out by order for the check of repeated keys.
+    # Orders come last: the rows are then already dealt out by order for what follows.
     sold = looked_up(looked_up(items, sellers, "seller_id"), products, "product_id")
-    used = sold.join(looked_up(orders, customers, "customer_id"), [E, "order_id"])
+    used = _with_order(sold, looked_up(orders, customers, "customer_id"))
     used = used.select(
         *ITEM_KEYS, E, *frozen, *ITEM_UPDATABLE,
         (F.col("__nc") * F.col("__ns") * F.col("__np")).alias("__uses_per_row"),
@@ -343,7 +356,7 @@ def payment_rows(feed: Feed) -> DataFrame:
     orders = feed.raw_orders.select(
         E, "order_id", to_date(F.col("order_purchase_timestamp")).alias("purchase_date_id")
     )
-    used = feed.raw_payments.join(orders, [E, "order_id"]).select(
+    used = _with_order(feed.raw_payments, orders).select(
         *PAYMENT_KEYS, E, *PAYMENT_FROZEN, *PAYMENT_UPDATABLE
     )
     return _single_use_per_batch(used, PAYMENT_KEYS, "fact_payment")
