@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from handmade import FIRST, FIRST_BATCH, SECOND, SECOND_BATCH, feed_from_extracts, write_extracts
 from vitrine.plans import load
 from vitrine.plans import warehouse as wh
+from vitrine.sources.staging import Staging
 from vitrine.sources.warehouse_store import WarehouseStore
 
 THIRD, FOURTH = dt.date(2017, 5, 1), dt.date(2017, 6, 1)
@@ -157,6 +158,29 @@ def test_applying_an_extract_only_stages_and_publishes_it(spark, scratch, feed):
     assert max(last[b] - last[a] for a, b in ((FIRST, SECOND), (SECOND, THIRD), (THIRD, FOURTH))) <= 12
 
 
+def test_an_extract_needs_no_pass_over_the_feed_once_all_are_written(spark, scratch, feed):
+    tracker, last = spark.sparkContext.statusTracker(), {}
+
+    def note(extract, table):
+        last[extract] = max(tracker.getJobIdsForGroup(None))
+
+    load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", on_write=note)
+    # The commit, and an empty staging table for the reviews that these extracts lack.
+    assert max(last[b] - last[a] for a, b in ((FIRST, SECOND), (SECOND, THIRD), (THIRD, FOURTH))) <= 3
+
+
+def test_staging_holds_each_extract_alone_while_it_is_applied(spark, scratch, feed):
+    staging, staged = Staging(spark, f"{scratch}/stage"), {}
+
+    def note(extract, table):
+        if table == "fact_payment":
+            staged[extract] = {t: rows(df) for t, df in staging.tables().items()}
+
+    load.load_warehouse(spark, feed, f"{scratch}/wh", f"{scratch}/stage", on_write=note)
+    assert staged == {e: {t: rows(df) for t, df in feed.batch(e).tables().items()} for e in BATCHES}
+    assert sorted(os.listdir(f"{scratch}/stage")) == sorted(feed.tables())
+
+
 def test_segments_are_as_large_as_an_extract(spark):
     extracts = F.date_add(F.lit("2017-01-01").cast("date"), (F.col("id") % 4).cast("int")).alias("extract_date")
     items = spark.range(100_000).select(extracts)

@@ -7,8 +7,8 @@ merged and written, each as a new version.
 What pending extracts change is worked out for all of them together, before the
 first is applied: one record per key and extract, with its surrogate key (see
 ``Changes``). What each of them makes of the stored segments that it touches is
-then written for all extracts in one pass, and applying an extract publishes its
-segments (see ``States``); a backlog is folded onto them at once. The records
+then written for all extracts in one pass, as are their staging batches, and
+applying an extract stages its batch and publishes its segments (see ``States``); a backlog is folded onto them at once. The records
 carry in-plan checks (NULL key, repeated key within an extract) and are stored
 before anything reads them, so they are computed once and a bad batch fails
 before its table is written; a write that fails anyway is never committed.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,7 @@ from vitrine.sources.warehouse_store import (
     Transaction,
     Version,
     WarehouseStore,
+    count_rows,
     segment_of,
 )
 
@@ -113,7 +115,8 @@ class Changes:
 
         def dates() -> None:
             fresh = new_dates(store.read("dim_date"), batch)
-            self._records["dim_date"] = store.keep_records("dim_date", fresh, by=EXTRACT)
+            self._records["dim_date"] = kept = store.keep_records("dim_date", fresh)
+            self.with_new_dates = sorted(r[0] for r in kept.select(EXTRACT).distinct().collect())
 
         _in_parallel([
             dates,
@@ -141,18 +144,25 @@ class Changes:
 
 
 class States:
-    """The keyed tables as each of several extracts leaves them, written in one pass a table.
+    """The tables as each of several extracts leaves them, written in one pass a table.
 
-    A version of a table is made of the segments that its extract touches and of
-    all others as they were before.
+    A version of a keyed table is made of the segments that its extract touches
+    and of all others as they were before. An extract with new dates has the
+    whole, small date dimension written.
     """
 
     def __init__(self, changes: Changes, extracts: list):
         self.changes, self.store = changes, changes.store
         self._folders: dict[str, dict] = {}
-        _in_parallel([lambda spec=spec: self._write(spec, dimension_states, extracts) for spec in DIMENSIONS])
+        _in_parallel([self._write_dates, *[lambda spec=spec: self._write(spec, dimension_states, extracts) for spec in DIMENSIONS]])
         _in_parallel([lambda spec=spec: self._write(spec, fact_states, extracts) for spec in (ITEM_FACT, PAYMENT_FACT)])
 
+    def _write_dates(self) -> None:
+        if found := self.changes.with_new_dates:
+            stored = self.store.read("dim_date").withColumn(EXTRACT, F.lit(None).cast("date"))
+            rows = stored.unionByName(self.changes.records("dim_date", found))
+            self._folders["dim_date"] = self.store.write_whole_states("dim_date", rows, found)
+
     def _write(self, spec: DimensionSpec | FactSpec, states: Callable[..., DataFrame], extracts: list) -> None:
         table, store = spec.name, self.store
         touched: dict[int, list] = {}
@@ -167,6 +177,10 @@ class States:
 
     def publish(self, tx: Transaction, table: str, extract) -> None:
         """Make the table's next version the one that ``extract`` leaves."""
+        if table == "dim_date":
+            if extract in self.changes.with_new_dates:
+                tx.use_segments(table, {None: self._folders[table][extract, None]}, 0)
+            return
         segments, largest = self.changes.extent(table, [extract])
         if segments:
             folders = {s: self._folders[table][extract, s] for s in segments}
@@ -179,12 +193,9 @@ def apply_changes(
     feed: Feed,
     extracts: list,
     on_write: WriteHook | None = None,
-    states: States | None = None,
 ) -> None:
     """Merge ``extracts`` (ascending) into the six warehouse tables as one batch.
 
-    A single extract whose ``states`` are written already only has to publish them.
-
     The tables end up as if the extracts had been applied one by one: a row
     meets only orders, customers, sellers and products of its own extract, and
     folding keeps or overwrites values in the order of the extracts. Staging
@@ -212,10 +223,6 @@ def apply_changes(
 
     def keyed(spec: DimensionSpec | FactSpec, merged: Callable[..., DataFrame]) -> Callable[[], None]:
         def step() -> None:
-            if states is not None:
-                states.publish(tx, spec.name, extracts[-1])
-                written(spec.name)
-                return
             segments, largest = changes.extent(spec.name, extracts)
             if segments:
                 rows = merged(spec, tx.read(spec.name, segments), changes.records(spec.name, extracts))
@@ -252,8 +259,14 @@ def apply_in_order(
         apply_in_order(store, staging, feed, extracts[half:], on_write)
         return
     states = States(changes, extracts)
-    for e in extracts:
-        apply_changes(changes, staging, feed, [e], on_write, states)
+    with closing(staging.replace_in_turn(feed.tables(), extracts)) as staged:
+        for e in staged:
+            tx = store.begin()
+            for table in WAREHOUSE_SCHEMAS:
+                states.publish(tx, table, e)
+                if on_write is not None:
+                    on_write(e, table)
+            tx.commit([e])
 
 
 def load_warehouse(
@@ -291,8 +304,7 @@ def _open(
     store, staging = WarehouseStore(spark, store_root, segment_keys), Staging(spark, staging_root)
     if segment_keys is None and not store.versions():
         store = WarehouseStore(spark, store_root, keys_of_an_extract(feed))
-    staging.create_missing()
-    store.create_missing()
+    _in_parallel([staging.create_missing, store.create_missing])
     return store, staging
 
 
@@ -331,23 +343,24 @@ def updated_rows(store: WarehouseStore, before: dict[str, Version], after: dict[
     Only folders that one state has and the other hasn't are compared: all
     other rows are the same ones.
     """
-    counts = []
+    compared = []
     for table, keys in NATURAL_KEYS.items():
         old, new = before[table], after[table]
         values = [F.col(c) for c in WAREHOUSE_SCHEMAS[table].fieldNames() if c not in keys]
         left = store.read_version(table, old.without(new)).select(*keys, F.struct(*values).alias("__old"))
         right = store.read_version(table, new.without(old)).select(*keys, F.struct(*values).alias("__new"))
         changed = left.join(right, list(keys)).filter(~F.col("__old").eqNullSafe(F.col("__new")))
-        counts.append((table, store.read_version(table, old).count(), store.read_version(table, new).count(), changed.count()))
-    return store.spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint, updated_rows bigint")
+        compared += [store.read_version(table, old), store.read_version(table, new), changed]
+    counts = count_rows(compared)
+    rows = [(t, *counts[3 * n : 3 * n + 3]) for n, t in enumerate(NATURAL_KEYS)]
+    return store.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, updated_rows bigint")
 
 
 def version_counts(store: WarehouseStore) -> DataFrame:
     """(extract_date, table_name, row_count) of every version that can still be read."""
-    rows = [
-        (e, table, store.read_version(table, version).count())
-        for e in store.kept_versions() for table, version in store.state_after(e).items()
-    ]
+    kept = [(e, table, v) for e in store.kept_versions() for table, v in store.state_after(e).items()]
+    counts = count_rows([store.read_version(table, v) for _, table, v in kept]) if kept else []
+    rows = [(e, table, n) for (e, table, _), n in zip(kept, counts)]
     return store.spark.createDataFrame(rows, "extract_date date, table_name string, row_count bigint")
 
 

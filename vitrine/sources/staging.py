@@ -10,14 +10,17 @@ Staging therefore holds only the latest extract: the only retention rule.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.schemas import EXTRACT, LOOKUP_TABLES, SOURCE_TABLES, feed_schema
+from vitrine.schemas import EXTRACT, EXTRACT_TABLES, LOOKUP_TABLES, SOURCE_TABLES, feed_schema
 from vitrine.sources.csv import read_source_csv
+from vitrine.sources.warehouse_store import Files
 
 
 def extract_file(root: str, table: str, extract_date) -> str:
@@ -40,6 +43,12 @@ def read_extract(spark: SparkSession, root: str, extract_date) -> dict[str, Data
     }
 
 
+def _together(step: Callable[[str], object], tables: Iterable[str]) -> list:
+    """Run a step for every table at the same time, as its Spark jobs do not depend on each other."""
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        return [f.result() for f in [pool.submit(step, t) for t in tables]]
+
+
 class Staging:
     """Typed staging tables stored as Parquet under one folder, one per source table."""
 
@@ -59,22 +68,54 @@ class Staging:
         def write(table: str) -> None:
             batch[table].write.mode("overwrite").parquet(self.path(table))
 
-        # The eight writes are independent jobs; run them concurrently.
-        with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
-            for f in [pool.submit(write, t) for t in SOURCE_TABLES]:
-                f.result()
+        _together(write, SOURCE_TABLES)
+
+    def replace_in_turn(self, tables: dict[str, DataFrame], extract_dates: list) -> Iterator[object]:
+        """Replace staging by one extract after another, yielding each once it is staged.
+
+        The first is written as ever. The batches of all others are written
+        beside it in one pass a table, and then only take its place.
+        """
+        first, *later = extract_dates
+        column = F.col(EXTRACT)
+        self.replace({t: df if t in LOOKUP_TABLES else df.filter(column == F.lit(first)) for t, df in tables.items()})
+        folder = f"{self.root}/batches-{uuid.uuid4().hex[:12]}"
+        files = Files(self.spark, self.root)
+
+        def write(table: str) -> set[str]:
+            rows = tables[table].filter(column.isin(*later)).withColumn("__batch", column)
+            rows.write.partitionBy("__batch").parquet(f"{folder}/{table}")
+            return set(files.folders(f"{folder}/{table}"))
+
+        try:
+            written = dict(zip(EXTRACT_TABLES, _together(write, EXTRACT_TABLES))) if later else {}
+            yield first
+            for e in later:
+                for table, batches in written.items():
+                    batch = f"{folder}/{table}/__batch={_iso(e)}"
+                    if batch in batches:
+                        # What stands there was written above: it is the batch before this one.
+                        files.delete(self.path(table))
+                        files.move(batch, self.path(table))
+                    else:
+                        self.spark.createDataFrame([], feed_schema(table)).write.mode("overwrite").parquet(self.path(table))
+                yield e
+        finally:
+            files.delete(folder)
 
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(feed_schema(table)).parquet(self.path(table))
 
     def create_missing(self) -> None:
         """Give every absent staging table an empty typed first state; present ones are untouched."""
-        for table in SOURCE_TABLES:
+        def create(table: str) -> None:
             try:
-                self.spark.read.schema(feed_schema(table)).parquet(self.path(table))
+                self.table(table)
             except AnalysisException:
                 self.spark.createDataFrame([], feed_schema(table)).write.parquet(self.path(table))
 
+        _together(create, SOURCE_TABLES)
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in SOURCE_TABLES}
 

@@ -27,7 +27,9 @@ import datetime as dt
 import threading
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -294,14 +296,27 @@ class WarehouseStore:
         rows.write.mode("errorifexists").partitionBy("__part").parquet(path)
         return {(e, s): f"{path}/__part={e}_{s}" for s, found in touched.items() for e in found}
 
+    def write_whole_states(self, table: str, rows: DataFrame, extracts: list) -> dict[tuple, str]:
+        """Write a small table whole, as each of several extracts leaves it; see ``write_states``.
+
+        ``rows`` have the extract that adds them, or NULL if they are stored already.
+        """
+        path = self.folder(table, f"states-{uuid.uuid4().hex[:12]}")
+        versions = F.array(*[F.lit(e) for e in extracts])
+        holds = F.filter(versions, lambda e: F.col(EXTRACT).isNull() | (e >= F.col(EXTRACT)))
+        columns = [F.col(f.name).cast(f.dataType) for f in WAREHOUSE_SCHEMAS[table].fields]
+        states = rows.select(*columns, F.explode(holds).alias("__part")).repartition("__part")
+        states.write.mode("errorifexists").partitionBy("__part").parquet(path)
+        return {(e, None): f"{path}/__part={e}" for e in extracts}
+
     def create_missing(self) -> None:
         """Give every absent table an empty first version."""
         have = self.versions()
         missing = [t for t in WAREHOUSE_SCHEMAS if t not in have]
         if missing:
             tx = self.begin()
-            for table in missing:
-                tx.write(table, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[table]), 0)
+            with ThreadPoolExecutor(max_workers=len(missing)) as pool:
+                list(pool.map(lambda t: tx.write(t, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[t]), 0), missing))
             tx.commit()
         if not any(r.table_name == self._SEGMENT_KEYS for r in self._entries()):
             self._publish([(self._SEGMENT_KEYS, 1, None, "", self.segment_keys, None, dt.datetime.now())])
@@ -361,8 +376,15 @@ class WarehouseStore:
         self._entries().extend(Row(**dict(zip(names, r))) for r in rows)
 
     def row_counts(self) -> DataFrame:
-        rows = [(t, self.read(t).count()) for t in WAREHOUSE_SCHEMAS]
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
+        counts = count_rows([self.read(t) for t in WAREHOUSE_SCHEMAS])
+        return self.spark.createDataFrame(list(zip(WAREHOUSE_SCHEMAS, counts)), "table_name string, row_count bigint")
+
+
+def count_rows(tables: Sequence[DataFrame]) -> list[int]:
+    """The row counts of several tables, all counted in one pass."""
+    rows = reduce(DataFrame.union, [df.select(F.lit(n).alias("n")) for n, df in enumerate(tables)])
+    found = {r[0]: r[1] for r in rows.groupBy("n").count().collect()}
+    return [found.get(n, 0) for n in range(len(tables))]
 
 
 # Version folders that this process wrote.
@@ -385,6 +407,11 @@ class Files:
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 
+    def move(self, folder: str, path: str) -> None:
+        """Give ``folder`` a new path, which must be free."""
+        if not self._fs.rename(self._path(folder), self._path(path)):
+            raise OSError(f"{folder} can't be moved to {path}")
+
 
 def _read_paths(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
     if not paths:
@@ -450,8 +477,8 @@ class Transaction:
         with self._lock:
             self.pending[table] = Version(version, high_water, merged)
 
-    def use_segments(self, table: str, folders: dict[int, str], high_water: int) -> None:
-        """Take written segments (see ``write_states``) into the table's next version."""
+    def use_segments(self, table: str, folders: dict[int | None, str], high_water: int) -> None:
+        """Take written segments, or a whole table as ``None``, into its next version; see ``write_states``."""
         base = self._state(table)
         with self._lock:
             self.pending[table] = Version(
