@@ -197,3 +197,9 @@ def test_rows_joined_to_their_orders_are_not_moved_again(spark, feed):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     # One for the payments and one for the orders.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_extracts_of_a_dimension_row_meet_in_one_shuffle(feed):
+    for spec in wh.DIMENSIONS:
+        plan = wh.fold_dimension(spec, feed)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1

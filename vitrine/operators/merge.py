@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.guards import fail_when
 
 _IN_SOURCE = "__in_source"
+BATCHES = "__batches"
 
 
 def _cols(names: Sequence[str]) -> list[Column]:
@@ -74,6 +75,32 @@ def reduce_batch(
     return grouped.select(*keys, batch_col, *[F.col("__lo")[a].alias(a) for a in attrs])
 
 
+def batches_by_key(df: DataFrame, keys: Sequence[str], batch_col: str, what: str) -> DataFrame:
+    """One row per key, with its row of each batch in ``BATCHES``, ascending.
+
+    Collapses and rejects rows as ``reduce_batch`` does. The batches of a key
+    come together in the only shuffle, so folding them needs no other.
+    """
+    keys = list(keys)
+    checked = fail_when(df, any_null(keys), f"{what}: NULL key in a load batch")
+    row = F.struct(batch_col, *[c for c in df.columns if c not in keys and c != batch_col])
+    # The set drops repeats before the shuffle too; two different rows of a batch both stay in it.
+    grouped = checked.groupBy(*keys).agg(F.sort_array(F.collect_set(row)).alias(BATCHES))
+    return fail_when(
+        grouped,
+        F.size(BATCHES) > F.size(F.array_distinct(F.col(BATCHES)[batch_col])),
+        F.concat(
+            F.lit(f"{what}: key has two different rows in one batch: "),
+            F.concat_ws("|", *[F.col(k).cast("string") for k in keys]),
+        ),
+    )
+
+
+def last_values(attrs: Sequence[str]) -> list[Column]:
+    """Each attribute as ``fold_coalesce`` leaves it, from the rows in ``BATCHES``."""
+    return [F.try_element_at(F.array_compact(F.col(BATCHES)[a]), F.lit(-1)).alias(a) for a in attrs]
+
+
 # ---------------------------------------------------------------- history form
 
 

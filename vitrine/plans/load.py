@@ -39,8 +39,9 @@ from vitrine.plans.warehouse import (
     DimensionSpec,
     FactSpec,
     Warehouse,
-    dimension_rows,
+    dimension_batches,
     dimension_states,
+    fact_batches,
     fact_states,
     item_rows,
     merged_dimension,
@@ -111,7 +112,7 @@ class Changes:
         require_no_null_keys(batch.raw_orders, ["order_id"], "raw_orders")
 
         def dimension(spec: DimensionSpec) -> Callable[[], None]:
-            return lambda: self._number(spec.name, (spec.key,), dimension_rows(spec, batch))
+            return lambda: self._number(spec.name, (spec.key,), dimension_batches(spec, batch))
 
         def dates() -> None:
             fresh = new_dates(store.read("dim_date"), batch)
@@ -121,13 +122,13 @@ class Changes:
         _in_parallel([
             dates,
             *[dimension(spec) for spec in DIMENSIONS],
-            lambda: self._number(PAYMENT_FACT.name, PAYMENT_FACT.keys, payment_rows(batch)),
+            lambda: self._number(PAYMENT_FACT.name, PAYMENT_FACT.keys, fact_batches(payment_rows(batch), PAYMENT_FACT.keys)),
         ])
-        self._number(ITEM_FACT.name, ITEM_FACT.keys, item_rows(batch, self._records))
+        self._number(ITEM_FACT.name, ITEM_FACT.keys, fact_batches(item_rows(batch, self._records), ITEM_FACT.keys))
 
-    def _number(self, table: str, keys: tuple[str, ...], rows: DataFrame) -> None:
+    def _number(self, table: str, keys: tuple[str, ...], by_key: DataFrame) -> None:
         sk, store = SURROGATE_KEYS[table], self.store
-        numbered = with_surrogate_keys(rows, store.read(table), keys, sk, store.high_water(table))
+        numbered = with_surrogate_keys(by_key, store.read(table), keys, sk, store.high_water(table))
         self._records[table] = records = store.keep_records(table, numbered, by=EXTRACT)
         extent = records.groupBy(EXTRACT).agg(
             F.collect_set(segment_of(F.col(sk), store.segment_keys)).alias("segments"), F.max(sk).alias("largest")

@@ -28,9 +28,12 @@ from pyspark.sql import functions as F
 from vitrine.functions.calendar import calendar_columns, to_date
 from vitrine.functions.guards import fail_when
 from vitrine.operators.merge import (
+    BATCHES,
     any_null,
+    batches_by_key,
     fold_coalesce,
     fold_update_columns,
+    last_values,
     new_keys,
     reduce_batch,
     running_coalesce,
@@ -152,17 +155,25 @@ def _dimension_source(spec: DimensionSpec, feed: Feed) -> DataFrame:
     return src
 
 
+def _attribute_rows(spec: DimensionSpec, feed: Feed) -> DataFrame:
+    src = _dimension_source(spec, feed)
+    return src.select(
+        spec.key, *[F.col(s).alias(a) for a, s in spec.attributes.items()], E
+    )
+
+
 def dimension_rows(spec: DimensionSpec, feed: Feed) -> DataFrame:
     """One row per (key, extract): the batch's distinct rows, checked.
 
     Identical repeats collapse; a NULL key, or a key with two different rows in
     one extract, fails the job.
     """
-    src = _dimension_source(spec, feed)
-    rows = src.select(
-        spec.key, *[F.col(s).alias(a) for a, s in spec.attributes.items()], E
-    )
-    return reduce_batch(rows, [spec.key], E, spec.name)
+    return reduce_batch(_attribute_rows(spec, feed), [spec.key], E, spec.name)
+
+
+def dimension_batches(spec: DimensionSpec, feed: Feed) -> DataFrame:
+    """The same rows and checks, with the extracts of a key together in ``BATCHES``."""
+    return batches_by_key(_attribute_rows(spec, feed), [spec.key], E, spec.name)
 
 
 def _finish_dimension(spec: DimensionSpec, df: DataFrame) -> DataFrame:
@@ -172,7 +183,8 @@ def _finish_dimension(spec: DimensionSpec, df: DataFrame) -> DataFrame:
 
 def fold_dimension(spec: DimensionSpec, feed: Feed) -> DataFrame:
     """Natural key and attributes after every extract of the feed, folded in one aggregation."""
-    return fold_coalesce(dimension_rows(spec, feed), [spec.key], list(spec.attributes), E, first_col=FIRST)
+    first = F.col(BATCHES)[0][E].alias(FIRST)
+    return dimension_batches(spec, feed).select(spec.key, first, *last_values(list(spec.attributes)))
 
 
 def build_dimension(spec: DimensionSpec, feed: Feed) -> DataFrame:
@@ -186,22 +198,27 @@ def _history(target: DataFrame, records: DataFrame) -> DataFrame:
     return target.withColumn(E, F.lit("0001-01-01").cast("date")).unionByName(records)
 
 
-def with_surrogate_keys(records: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int) -> DataFrame:
-    """Add each record's surrogate key: the stored one, or a new one after ``start``.
+def fact_batches(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a fact, with its records of all extracts in ``BATCHES``, ascending."""
+    record = F.struct(E, *[c for c in records.columns if c not in keys and c != E])
+    return records.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias(BATCHES))
+
+
+def with_surrogate_keys(by_key: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int) -> DataFrame:
+    """One record per key and extract with its surrogate key: the stored one, or a new one after ``start``.
 
     New keys are numbered by their first extract and then by natural key, as if
-    the extracts had been loaded one by one. A key's records, at most one per
-    extract, travel with it, so they need not be joined to the numbers.
+    the extracts had been loaded one by one. ``by_key`` has a key's records in
+    ``BATCHES``: they travel with it, so they need not be joined to the numbers.
     """
     keys = list(keys)
-    record = F.struct(*[F.col(c) for c in records.columns if c not in keys])
-    by_key = records.groupBy(*keys).agg(F.min(E).alias(FIRST), F.collect_list(record).alias("__records"))
-    found = by_key.join(target.select(*keys, sk), keys, "left")
+    found = by_key.withColumn(FIRST, F.col(BATCHES)[0][E])
+    found = found.join(target.select(*keys, sk), keys, "left")
     # Stored keys come first, so the positions of the new ones follow their number.
     placed = number_rows(found, [F.col(sk).isNull(), FIRST, *keys], "__position")
     stored = placed.agg(F.count(sk)).first()[0]
     number = F.coalesce(F.col(sk), F.col("__position") + F.lit(start - stored)).cast(target.schema[sk].dataType)
-    return placed.select(*keys, number.alias(sk), F.explode("__records").alias("__record")).select(*keys, sk, "__record.*")
+    return placed.select(*keys, number.alias(sk), F.explode(BATCHES).alias("__record")).select(*keys, sk, "__record.*")
 
 
 def merged_dimension(spec: DimensionSpec, target: DataFrame, records: DataFrame) -> DataFrame:
