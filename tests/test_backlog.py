@@ -203,3 +203,12 @@ def test_the_extracts_of_a_dimension_row_meet_in_one_shuffle(feed):
     for spec in wh.DIMENSIONS:
         plan = wh.fold_dimension(spec, feed)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_new_keys_of_a_backlog_are_merged_without_a_shuffle(spark, scratch, feed):
+    store = WarehouseStore(spark, f"{scratch}/wh", 3)
+    store.create_missing()
+    changes = load.Changes(store, feed, sorted(BATCHES))
+    merged = wh.merged_fact(wh.PAYMENT_FACT, store.read("fact_payment"), changes.by_key["fact_payment"], 0)
+    assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert rows(merged) == rows(wh.build_fact_payment(feed))

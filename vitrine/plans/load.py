@@ -48,6 +48,7 @@ from vitrine.plans.warehouse import (
     merged_fact,
     new_dates,
     payment_rows,
+    single_records,
     with_surrogate_keys,
 )
 from vitrine.schemas import EXTRACT, SOURCE_TABLES, WAREHOUSE_SCHEMAS
@@ -96,15 +97,16 @@ def _in_parallel(steps: list[Callable[[], None]]) -> None:
 class Changes:
     """What pending extracts change in the six tables, worked out for all of them in one pass.
 
-    Each keyed table gets one record per key and extract, in a folder per
-    extract. A record has its surrogate key, so that applying an extract needs
-    no look-up in the warehouse: its records name the segments they belong to.
+    Each keyed table gets one row per key, with its record of each extract. It
+    has its surrogate key, so that applying an extract needs no look-up in the
+    warehouse: its records name the segments they belong to.
     Raises if any of the extracts breaks a rule.
     """
 
     def __init__(self, store: WarehouseStore, feed: Feed, extracts: list):
         self.store = store
         self._records: dict[str, DataFrame] = {}
+        self.by_key: dict[str, DataFrame] = {}
         # Per table and extract: the segments touched and the largest surrogate key.
         self._extent: dict[str, dict] = {}
         batch = feed.where_extract(F.col(EXTRACT).isin(*extracts))
@@ -129,7 +131,8 @@ class Changes:
     def _number(self, table: str, keys: tuple[str, ...], by_key: DataFrame) -> None:
         sk, store = SURROGATE_KEYS[table], self.store
         numbered = with_surrogate_keys(by_key, store.read(table), keys, sk, store.high_water(table))
-        self._records[table] = records = store.keep_records(table, numbered, by=EXTRACT)
+        self.by_key[table] = store.keep_records(table, numbered)
+        self._records[table] = records = single_records(self.by_key[table])
         extent = records.groupBy(EXTRACT).agg(
             F.collect_set(segment_of(F.col(sk), store.segment_keys)).alias("segments"), F.max(sk).alias("largest")
         )
@@ -195,7 +198,7 @@ def apply_changes(
     extracts: list,
     on_write: WriteHook | None = None,
 ) -> None:
-    """Merge ``extracts`` (ascending) into the six warehouse tables as one batch.
+    """Merge ``extracts`` (ascending), which are those of ``changes``, into the six warehouse tables as one batch.
 
     The tables end up as if the extracts had been applied one by one: a row
     meets only orders, customers, sellers and products of its own extract, and
@@ -226,8 +229,9 @@ def apply_changes(
         def step() -> None:
             segments, largest = changes.extent(spec.name, extracts)
             if segments:
-                rows = merged(spec, tx.read(spec.name, segments), changes.records(spec.name, extracts))
-                tx.write_segments(spec.name, rows, max(largest, tx.high_water(spec.name)), segments)
+                start = tx.high_water(spec.name)
+                rows = merged(spec, tx.read(spec.name, segments), changes.by_key[spec.name], start)
+                tx.write_segments(spec.name, rows, max(largest, start), segments)
             written(spec.name)
         return step
 

@@ -31,13 +31,14 @@ from vitrine.operators.merge import (
     BATCHES,
     any_null,
     batches_by_key,
-    fold_coalesce,
+    coalesce_existing,
     fold_update_columns,
     last_values,
     new_keys,
     reduce_batch,
     running_coalesce,
     running_update_columns,
+    update_existing,
 )
 from vitrine.operators.sequence import number_rows
 from vitrine.schemas import EXTRACT, WAREHOUSE_SCHEMAS
@@ -205,7 +206,7 @@ def fact_batches(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_surrogate_keys(by_key: DataFrame, target: DataFrame, keys: Sequence[str], sk: str, start: int) -> DataFrame:
-    """One record per key and extract with its surrogate key: the stored one, or a new one after ``start``.
+    """Add each key's surrogate key: the stored one, or a new one after ``start``.
 
     New keys are numbered by their first extract and then by natural key, as if
     the extracts had been loaded one by one. ``by_key`` has a key's records in
@@ -218,13 +219,23 @@ def with_surrogate_keys(by_key: DataFrame, target: DataFrame, keys: Sequence[str
     placed = number_rows(found, [F.col(sk).isNull(), FIRST, *keys], "__position")
     stored = placed.agg(F.count(sk)).first()[0]
     number = F.coalesce(F.col(sk), F.col("__position") + F.lit(start - stored)).cast(target.schema[sk].dataType)
-    return placed.select(*keys, number.alias(sk), F.explode(BATCHES).alias("__record")).select(*keys, sk, "__record.*")
+    return placed.select(*keys, number.alias(sk), BATCHES)
 
 
-def merged_dimension(spec: DimensionSpec, target: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored rows of a dimension after the records of one or more extracts: a NULL never erases a value."""
-    folded = fold_coalesce(_history(target, records), [spec.sk, spec.key], list(spec.attributes), E, FIRST)
-    return _finish_dimension(spec, folded)
+def single_records(by_key: DataFrame) -> DataFrame:
+    """One row per key and extract from rows with their records in ``BATCHES``."""
+    return by_key.withColumn("__record", F.explode(BATCHES)).select(*[c for c in by_key.columns if c != BATCHES], "__record.*")
+
+
+def merged_dimension(spec: DimensionSpec, target: DataFrame, by_key: DataFrame, start: int) -> DataFrame:
+    """Stored rows of a dimension after the records of one or more extracts: a NULL never erases a value.
+
+    Only keys that were stored before, up to ``start``, have to meet their stored rows.
+    """
+    attrs = list(spec.attributes)
+    folded = by_key.select(spec.sk, spec.key, *last_values(attrs))
+    stored = coalesce_existing(target, folded.filter(F.col(spec.sk) <= start), [spec.sk], attrs)
+    return _finish_dimension(spec, stored.unionByName(folded.filter(F.col(spec.sk) > start)))
 
 
 def dimension_states(spec: DimensionSpec, target: DataFrame, records: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -432,12 +443,13 @@ ITEM_FACT = FactSpec("fact_order_item", ITEM_KEYS, "fact_id", ITEM_FROZEN_SK, IT
 PAYMENT_FACT = FactSpec("fact_payment", PAYMENT_KEYS, "payment_id", PAYMENT_FROZEN, PAYMENT_UPDATABLE)
 
 
-def merged_fact(spec: FactSpec, target: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored rows of a fact after the records of one or more extracts."""
-    folded = fold_update_columns(
-        _history(target, records), [spec.sk, *spec.keys], spec.frozen, spec.updatable, E, FIRST, LAST
-    )
-    return _finish(spec.name, folded)
+def merged_fact(spec: FactSpec, target: DataFrame, by_key: DataFrame, start: int) -> DataFrame:
+    """Stored rows of a fact after the records of one or more extracts; see ``merged_dimension``."""
+    first, last = F.element_at(BATCHES, 1), F.element_at(BATCHES, -1)
+    values = [*[first[c].alias(c) for c in spec.frozen], *[last[c].alias(c) for c in spec.updatable]]
+    folded = by_key.select(spec.sk, *spec.keys, *values)
+    stored = update_existing(target, folded.filter(F.col(spec.sk) <= start), [spec.sk], spec.updatable)
+    return _finish(spec.name, stored.unionByName(folded.filter(F.col(spec.sk) > start)))
 
 
 def fact_states(spec: FactSpec, target: DataFrame, records: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -261,14 +261,10 @@ class WarehouseStore:
         _WRITTEN.add(path)
         return path
 
-    def keep_records(self, table: str, records: DataFrame, by: str | None = None) -> DataFrame:
-        """Store what extracts change in ``table``, so that every use reads the same rows; never published.
-
-        ``by`` names a column whose values get a folder each, so that one of them is read alone.
-        """
+    def keep_records(self, table: str, records: DataFrame) -> DataFrame:
+        """Store what extracts change in ``table``, so that every use reads the same rows; never published."""
         path = self.folder(table, f"changes-{uuid.uuid4().hex[:12]}")
-        writer = records.write.mode("errorifexists")
-        (writer if by is None else writer.partitionBy(by)).parquet(path)
+        records.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(records.schema).parquet(path)
 
     def with_segment(self, table: str, rows: DataFrame) -> DataFrame:
