@@ -212,3 +212,18 @@ def test_new_keys_of_a_backlog_are_merged_without_a_shuffle(spark, scratch, feed
     merged = wh.merged_fact(wh.PAYMENT_FACT, store.read("fact_payment"), changes.by_key["fact_payment"], 0)
     assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
     assert rows(merged) == rows(wh.build_fact_payment(feed))
+
+
+def test_items_look_up_sellers_once_and_not_per_extract(spark, scratch, feed, monkeypatch):
+    looked_up = {}
+
+    def item_rows(batch, dims):
+        looked_up.update(dims)
+        return wh.item_rows(batch, dims)
+
+    monkeypatch.setattr(load, "item_rows", item_rows)
+    store = WarehouseStore(spark, f"{scratch}/wh", 3)
+    store.create_missing()
+    load.Changes(store, feed, sorted(BATCHES))
+    sellers = [r[0] for r in looked_up["dim_seller"].select("seller_id").collect()]
+    assert sorted(sellers) == ["s1", "s2", "s9"]

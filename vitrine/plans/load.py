@@ -126,7 +126,10 @@ class Changes:
             *[dimension(spec) for spec in DIMENSIONS],
             lambda: self._number(PAYMENT_FACT.name, PAYMENT_FACT.keys, fact_batches(payment_rows(batch), PAYMENT_FACT.keys)),
         ])
-        self._number(ITEM_FACT.name, ITEM_FACT.keys, fact_batches(item_rows(batch, self._records), ITEM_FACT.keys))
+        # Sellers come again in most extracts. Their records are far more rows than the planner expects when it
+        # chooses what to broadcast, so their surrogate keys are looked up once per seller.
+        numbered = self._records | {SELLER.name: self.by_key[SELLER.name]}
+        self._number(ITEM_FACT.name, ITEM_FACT.keys, fact_batches(item_rows(batch, numbered), ITEM_FACT.keys))
 
     def _number(self, table: str, keys: tuple[str, ...], by_key: DataFrame) -> None:
         sk, store = SURROGATE_KEYS[table], self.store
